@@ -35,3 +35,14 @@ def epoch_micros(instant: dt.datetime) -> int:
         instant = instant.replace(tzinfo=dt.timezone.utc)
     delta = instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def instant_literal(df: DataFrame, name: str, instant: dt.datetime) -> Column:
+    """``instant`` as a literal of the same type as column ``name``, so comparisons
+    need no cast and push down to the Parquet scan."""
+    if instant.tzinfo is not None:
+        instant = instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    text = instant.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        return F.expr(f"TIMESTAMP_NTZ'{text}'")
+    return F.expr(f"TIMESTAMP'{text}+00:00'")

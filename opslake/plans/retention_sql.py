@@ -1,0 +1,110 @@
+"""Reference SQL (DuckDB dialect) for the key-value, wide-column and metric jobs."""
+
+from opslake.functions.time import epoch_micros
+from opslake.operators.keyvalue import EXPIRE_BELOW_SECONDS
+from opslake.plans.keyvalue import STATS_AS_OF
+from opslake.plans.metrics import DENSITY_AS_OF
+
+_AS_OF_US = epoch_micros(STATS_AS_OF)
+_DAY = f"CAST(make_timestamp({_AS_OF_US} + ttl_seconds * 1000000) AS DATE)"
+
+KEYS_PER_GENERATION_SQL = """
+SELECT namespace, set_name, generation, CAST(count(*) AS BIGINT) AS records FROM kv_records GROUP BY ALL
+"""
+KEYS_PER_EXPIRY_DAY_SQL = f"""
+SELECT namespace, set_name, {_DAY} AS expiry_day, CAST(count(*) AS BIGINT) AS records FROM kv_records GROUP BY ALL
+"""
+KV_VERSION_STATISTICS_SQL = f"""
+SELECT 'generation' AS stat, namespace, set_name, CAST(generation AS VARCHAR) AS label,
+  CAST(count(*) AS BIGINT) AS records FROM kv_records GROUP BY ALL
+UNION ALL
+SELECT 'expiry_day', namespace, set_name, strftime({_DAY}, '%Y-%m-%d'), CAST(count(*) AS BIGINT)
+FROM kv_records GROUP BY ALL
+"""
+EXPIRY_SUMMARY_SQL = f"""
+SELECT namespace, set_name, CAST(count(*) AS BIGINT) AS processed,
+  CAST(count(*) FILTER (WHERE ttl_seconds < {EXPIRE_BELOW_SECONDS}) AS BIGINT) AS expired
+FROM kv_records GROUP BY ALL
+"""
+KV_EXPIRE_PLAN_SQL = f"""
+SELECT digest, namespace, set_name, ttl_seconds AS old_ttl, CAST(1 AS BIGINT) AS new_ttl
+FROM kv_records WHERE ttl_seconds < {EXPIRE_BELOW_SECONDS}
+"""
+KV_EXPIRE_JOB_SQL = f"""
+SELECT digest, namespace, set_name, user_key, generation,
+  CASE WHEN ttl_seconds < {EXPIRE_BELOW_SECONDS} THEN 1 ELSE ttl_seconds END AS ttl_seconds, last_update
+FROM kv_records
+"""
+
+LIVE_CELLS_SQL = """
+WITH m AS (SELECT DISTINCT seq, row_key, family, qualifier, value, op FROM cell_mutations),
+puts AS (SELECT row_key, family, qualifier, arg_max_null(value, seq) AS value, max(seq) AS seq
+         FROM m WHERE op = 'put' GROUP BY ALL),
+cd AS (SELECT row_key, family, qualifier, max(seq) AS s FROM m WHERE op = 'delete_cell' GROUP BY ALL),
+rd AS (SELECT row_key, max(seq) AS s FROM m WHERE op = 'delete_row' GROUP BY ALL)
+SELECT p.row_key, p.family, p.qualifier, p.value, p.seq
+FROM puts p
+LEFT JOIN cd ON cd.row_key = p.row_key AND cd.family IS NOT DISTINCT FROM p.family
+  AND cd.qualifier IS NOT DISTINCT FROM p.qualifier
+LEFT JOIN rd ON rd.row_key = p.row_key
+WHERE p.seq > coalesce(cd.s, -9223372036854775807) AND p.seq > coalesce(rd.s, -9223372036854775807)
+"""
+SCAN_ROWS_SQL = f"""
+WITH c AS ({LIVE_CELLS_SQL})
+SELECT row_key, map_from_entries(list(struct_pack(k := coalesce(family, '') || ':' || coalesce(qualifier, ''), v := value))) AS cells
+FROM c GROUP BY row_key
+"""
+CLASSIFY_ROW_KEYS_SQL = f"""
+WITH c AS ({LIVE_CELLS_SQL}), k AS (SELECT DISTINCT row_key FROM c)
+SELECT row_key, CASE WHEN regexp_matches(row_key, 'yyyymmddhh=201[0-5]\\d+$') THEN 'delete'
+                     WHEN NOT regexp_matches(row_key, 'yyyymmddhh=\\d{{10}}$') THEN 'suspect'
+                     ELSE 'keep' END AS class
+FROM k
+"""
+PURGE_SUMMARY_SQL = f"""
+WITH k AS ({CLASSIFY_ROW_KEYS_SQL})
+SELECT false AS delete_suspects, CAST(count(*) FILTER (WHERE class = 'delete') AS BIGINT) AS rows_deleted,
+  CAST(count(*) FILTER (WHERE class <> 'delete') AS BIGINT) AS rows_kept FROM k
+UNION ALL
+SELECT true, CAST(count(*) FILTER (WHERE class IN ('delete', 'suspect')) AS BIGINT),
+  CAST(count(*) FILTER (WHERE class = 'keep') AS BIGINT) FROM k
+"""
+CELL_PURGE_JOB_SQL = f"""
+WITH c AS ({LIVE_CELLS_SQL}), k AS ({CLASSIFY_ROW_KEYS_SQL})
+SELECT c.row_key, c.family, c.qualifier, c.value FROM c JOIN k USING (row_key) WHERE k.class <> 'delete'
+"""
+
+_END_US = epoch_micros(DENSITY_AS_OF)
+_START_US = _END_US - 7200 * 1_000_000
+_SERIES = """SELECT DISTINCT namespace, metric, d.name AS dim_name, d.value AS dim_value
+FROM (SELECT namespace, metric, unnest(dimensions) AS d FROM metric_listing)"""
+
+METRIC_SERIES_SQL = f"""
+WITH s AS ({_SERIES}),
+p AS (SELECT namespace, metric, dim_name, dim_value, count(*) AS n FROM metric_points
+      WHERE epoch_us(ts) >= {_START_US} AND epoch_us(ts) < {_END_US} GROUP BY ALL)
+SELECT s.namespace, s.metric, s.dim_name, s.dim_value, CAST(coalesce(p.n, 0) AS BIGINT) AS points
+FROM s LEFT JOIN p USING (namespace, metric, dim_name, dim_value)
+"""
+DENSITY_BY_DIMENSION_SQL = f"""
+WITH s AS ({_SERIES}),
+p AS (SELECT namespace, metric, dim_name, dim_value, count(DISTINCT floor(epoch_us(ts) / 1000000)) AS n
+      FROM metric_points
+      WHERE epoch_us(ts) >= {_START_US} AND epoch_us(ts) < {_END_US} AND value IS NOT NULL GROUP BY ALL)
+SELECT s.namespace, s.metric, s.dim_name, s.dim_value, CAST(coalesce(p.n, 0) AS BIGINT) AS datapoints
+FROM s LEFT JOIN p USING (namespace, metric, dim_name, dim_value)
+"""
+DENSITY_BY_METRIC_SQL = f"""
+WITH d AS ({DENSITY_BY_DIMENSION_SQL})
+SELECT namespace, metric, CAST(sum(datapoints) AS BIGINT) AS datapoints FROM d GROUP BY ALL
+"""
+DENSITY_BY_NAMESPACE_SQL = f"""
+WITH d AS ({DENSITY_BY_DIMENSION_SQL})
+SELECT namespace, CAST(sum(datapoints) AS BIGINT) AS datapoints FROM d GROUP BY ALL
+"""
+METRIC_DENSITY_REPORT_SQL = f"""
+WITH d AS ({DENSITY_BY_DIMENSION_SQL})
+SELECT 'dimension' AS level, namespace, metric, dim_name, dim_value, datapoints FROM d
+UNION ALL SELECT 'metric', namespace, metric, NULL, NULL, CAST(sum(datapoints) AS BIGINT) FROM d GROUP BY ALL
+UNION ALL SELECT 'namespace', namespace, NULL, NULL, NULL, CAST(sum(datapoints) AS BIGINT) FROM d GROUP BY ALL
+"""

@@ -1,0 +1,36 @@
+"""Key-value, wide-column and metric jobs agree with their reference SQL on whole tables."""
+
+import pytest
+
+from opslake.operators import cells as cell_ops
+from opslake.operators import keyvalue as kv_ops
+from opslake.plans import cells, keyvalue, metrics
+from opslake.plans import retention_sql as ref
+from tests.oracle import assert_same_rows, duck
+
+CASES = [
+    (keyvalue.keys_per_generation, ref.KEYS_PER_GENERATION_SQL),
+    (keyvalue.keys_per_expiry_day, ref.KEYS_PER_EXPIRY_DAY_SQL),
+    (keyvalue.version_statistics, ref.KV_VERSION_STATISTICS_SQL),
+    (keyvalue.expiry_summary, ref.EXPIRY_SUMMARY_SQL),
+    (keyvalue.expire_plan, ref.KV_EXPIRE_PLAN_SQL),
+    (lambda s, d: kv_ops.expire_records(keyvalue.records(s, d)), ref.KV_EXPIRE_JOB_SQL),
+    (cells.apply_cell_mutations, ref.LIVE_CELLS_SQL),
+    (cells.scan_rows, ref.SCAN_ROWS_SQL),
+    (cells.classify_row_keys, ref.CLASSIFY_ROW_KEYS_SQL),
+    (cells.purge_summary, ref.PURGE_SUMMARY_SQL),
+    (lambda s, d: cell_ops.purge_survivors(cells.apply_cell_mutations(s, d), cells.classify_row_keys(s, d)),
+     ref.CELL_PURGE_JOB_SQL),
+    (metrics.metric_series, ref.METRIC_SERIES_SQL),
+    (metrics.density_by_dimension, ref.DENSITY_BY_DIMENSION_SQL),
+    (metrics.density_by_metric, ref.DENSITY_BY_METRIC_SQL),
+    (metrics.density_by_namespace, ref.DENSITY_BY_NAMESPACE_SQL),
+    (metrics.density_long_form, ref.METRIC_DENSITY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"case{i}" for i in range(len(CASES))])
+def test_matches_reference_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

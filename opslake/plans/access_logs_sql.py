@@ -15,10 +15,12 @@ def _q(text: str) -> str:
 _LB_GROUPS = ", ".join(f"'g{i}'" for i in range(1, 20))
 _URL = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(\?[^#]*)?(?:#[\s\S]*)?$"
 
-LB_PARSE_LINES_SQL = f"""
+def lb_parse_sql(source: str = "lb_log_lines") -> str:
+    """Parsed load-balancer rows of ``source`` (a table or a parenthesised query)."""
+    return f"""
 WITH m AS (
   SELECT file_name, line_no, regexp_extract(line, '{_q(LB_LINE_GRAMMAR)}', [{_LB_GROUPS}]) AS g
-  FROM lb_log_lines WHERE regexp_matches(line, '{_q(LB_LINE_GRAMMAR)}')
+  FROM {source} WHERE regexp_matches(line, '{_q(LB_LINE_GRAMMAR)}')
 ), u AS (
   SELECT *, regexp_extract(g.g15, '{_q(_URL)}', ['scheme', 'auth', 'path', 'query']) AS url,
     regexp_full_match(g.g1, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{1,6}}Z')
@@ -48,6 +50,9 @@ SELECT file_name, line_no,
 FROM h
 """
 
+
+LB_PARSE_LINES_SQL = lb_parse_sql()
+
 LB_REJECTED_LINES_SQL = f"""
 WITH p AS ({LB_PARSE_LINES_SQL}), k AS (SELECT DISTINCT file_name, line_no, year IS NULL AS no_time FROM p)
 SELECT l.file_name, l.line_no, l.line,
@@ -108,10 +113,12 @@ LB_HOURLY_AGENT_URI_SQL = _with_lb(
 
 _CDN_GROUPS = ", ".join(f"'g{i}'" for i in range(1, 7))
 
-CDN_PARSE_LINES_SQL = f"""
+def cdn_parse_sql(source: str = "cdn_log_lines") -> str:
+    """Parsed CDN rows of ``source`` (a table or a parenthesised query)."""
+    return f"""
 WITH m AS (
   SELECT file_name, line_no, regexp_extract(line, '{_q(CDN_LINE_GRAMMAR)}', [{_CDN_GROUPS}]) AS g
-  FROM cdn_log_lines WHERE regexp_matches(line, '{_q(CDN_LINE_GRAMMAR)}')
+  FROM {source} WHERE regexp_matches(line, '{_q(CDN_LINE_GRAMMAR)}')
 ), t AS (
   SELECT *, regexp_full_match(g.g1, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
       AND try_strptime(substr(g.g1, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL AS ok_time
@@ -127,6 +134,9 @@ SELECT file_name, line_no,
 FROM t
 """
 
+
+CDN_PARSE_LINES_SQL = cdn_parse_sql()
+
 CDN_REJECTED_LINES_SQL = f"""
 WITH p AS ({CDN_PARSE_LINES_SQL}), k AS (SELECT DISTINCT file_name, line_no, year IS NULL AS no_time FROM p)
 SELECT l.file_name, l.line_no, l.line,
@@ -148,3 +158,64 @@ CDN_PER_DAY_AGENT_SQL = _with_cdn(
     f"SELECT {_DATE} AS date, user_agent, {_SUMS} FROM ok GROUP BY year, month, day, user_agent")
 CDN_BYTES_BY_BITRATE_SQL = _with_cdn(f"SELECT bitrate, {_SUMS} FROM ok GROUP BY bitrate")
 CDN_BYTES_BY_AGENT_SQL = _with_cdn(f"SELECT user_agent, {_SUMS} FROM ok GROUP BY user_agent")
+
+# Streams ingest each (file_name, line_no) once: repeated deliveries add nothing.
+LB_LOG_INGEST_STREAM_SQL = lb_parse_sql("(SELECT DISTINCT file_name, line_no, line FROM lb_log_lines)")
+CDN_LOG_INGEST_STREAM_SQL = cdn_parse_sql("(SELECT DISTINCT file_name, line_no, line FROM cdn_log_lines)")
+
+LB_DAILY_BACKFILL_SQL = f"""
+SELECT *, make_date(year, month, day) AS logdate FROM ({LB_PARSE_LINES_SQL})
+WHERE year IS NOT NULL AND make_date(year, month, day) BETWEEN DATE '2026-11-10' AND DATE '2026-11-20'
+"""
+
+
+def _section(number: int, keys: list[str], body: str, order: str, limit: str = "") -> str:
+    padded = keys + ["CAST(NULL AS VARCHAR)"] * (3 - len(keys))
+    cols = ", ".join(f"CAST({k} AS VARCHAR) AS key_{i + 1}" for i, k in enumerate(padded))
+    return (f"SELECT {number} AS section, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, "
+            f"{cols}, nbrcalls FROM (SELECT * FROM ({body}) ORDER BY {order} {limit})")
+
+
+def _top_section(number: int, sql: str, keys: list[str]) -> str:
+    order = "nbrcalls DESC, " + ", ".join(f"{k} ASC NULLS FIRST" for k in keys)
+    return _section(number, keys, sql, order)
+
+
+LB_REPORT_SQL = " UNION ALL ".join([
+    _section(1, ["date"], f"SELECT *, string_split(date, '-') AS p FROM ({LB_REQUESTS_PER_DAY_SQL})",
+             "CAST(p[1] AS INTEGER) ASC NULLS FIRST, CAST(p[2] AS INTEGER) ASC NULLS FIRST, "
+             "CAST(p[3] AS INTEGER) ASC NULLS FIRST"),
+    _top_section(2, LB_METHOD_SCHEME_SQL, ["method", "scheme"]),
+    _top_section(3, LB_RESPONSE_CODES_SQL, ["lb_status", "backend_status"]),
+    _top_section(4, LB_TOP_SOURCE_IPS_SQL, ["source_ip"]),
+    _top_section(5, LB_TOP_USER_AGENTS_SQL, ["user_agent"]),
+    _top_section(6, LB_TOP_SHORT_AGENTS_SQL, ["short_agent"]),
+    _top_section(7, LB_TOP_ROOT_URIS_SQL, ["root_uri"]),
+    _top_section(8, LB_TOP_SHORT_URIS_SQL, ["short_uri"]),
+    _top_section(9, LB_TOP_RAW_URIS_SQL, ["raw_uri"]),
+    _top_section(10, LB_TOP_IP_CODES_SQL, ["source_ip", "lb_status", "backend_status"]),
+    _top_section(11, LB_TOP_SHORT_URI_CODES_SQL, ["short_uri", "lb_status", "backend_status"]),
+    _top_section(12, LB_TOP_DOMAIN_CODES_SQL, ["domain", "lb_status", "backend_status"]),
+    _top_section(13, LB_OK_DOMAIN_URIS_SQL, ["domain", "uri"]),
+])
+
+
+def _cdn_section(number: int, keys: list[str], body: str, order: str) -> str:
+    padded = keys + ["CAST(NULL AS VARCHAR)"] * (2 - len(keys))
+    cols = ", ".join(f"CAST({k} AS VARCHAR) AS key_{i + 1}" for i, k in enumerate(padded))
+    return (f"SELECT {number} AS section, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, "
+            f"{cols}, total_bytes, nbrcalls FROM (SELECT *, string_split(coalesce(date, ''), '-') AS p "
+            f"FROM ({body}))" if "date" in keys else
+            f"SELECT {number} AS section, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, "
+            f"{cols}, total_bytes, nbrcalls FROM ({body})")
+
+
+_YMD = ("TRY_CAST(p[1] AS INTEGER) ASC NULLS FIRST, TRY_CAST(p[2] AS INTEGER) ASC NULLS FIRST, "
+        "TRY_CAST(p[3] AS INTEGER) ASC NULLS FIRST")
+CDN_REPORT_SQL = " UNION ALL ".join([
+    _cdn_section(1, ["date"], CDN_PER_DAY_SQL, _YMD),
+    _cdn_section(2, ["date", "user_agent"], CDN_PER_DAY_AGENT_SQL,
+                 _YMD + ", total_bytes ASC, user_agent ASC NULLS FIRST"),
+    _cdn_section(3, ["bitrate"], CDN_BYTES_BY_BITRATE_SQL, "total_bytes DESC, bitrate ASC NULLS FIRST"),
+    _cdn_section(4, ["user_agent"], CDN_BYTES_BY_AGENT_SQL, "total_bytes DESC, user_agent ASC NULLS FIRST"),
+])

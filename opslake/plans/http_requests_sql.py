@@ -66,3 +66,7 @@ SELECT call_id, {_span('dns_start', 'dns_done')} AS dns_ms, dns_shared,
   {_after('first_byte')} AS time_starttransfer, {_after('returned')} AS time_total, num_connects
 FROM (SELECT DISTINCT ON (call_id) * FROM call_traces)
 """
+
+# The capture stream decodes each (file_name, line_no) once: repeated deliveries add nothing.
+REQUEST_CAPTURE_INGEST_STREAM_SQL = DECODE_REQUESTS_SQL.replace(
+    "FROM request_captures", "FROM (SELECT DISTINCT file_name, line_no, line FROM request_captures)")

@@ -131,30 +131,35 @@ def _percent_encode_non_ascii(path: Column) -> Column:
     return F.when(ascii_only, path).otherwise(F.array_join(encoded, ""))
 
 
-def url_parts(url: Column) -> dict[str, Column]:
+def url_pieces(url: Column) -> Column:
+    """[scheme, authority, path, query-with-'?'] of a URL in one regex pass.
+
+    The pieces of a request-line URL hold no spaces, so they are joined and
+    split on spaces.  Keep the result in its own column: :func:`url_fields`
+    reads it several times.
+    """
+    return F.split(F.regexp_replace(url, _URL_PATTERN, "$1 $2 $3 $4"), " ", 4)
+
+
+def url_fields(url: Column, pieces: Column) -> dict[str, Column]:
     """Scheme (lower case), domain (host without port or brackets, case kept), raw path and query.
 
     A path holding ``%`` not followed by two hex digits makes the URL
     unparsable: scheme, domain and uri are all empty.  ``-`` gives uri ``-``.
     ``raw_path`` still needs :func:`request_uri` to become the stored uri.
     """
-    # One regex pass over the URL; the pieces hold no spaces, so join and split on them.
-    pieces = F.split(F.regexp_replace(url, _URL_PATTERN, "$1 $2 $3 $4"), " ", 4)
-    scheme = F.get(pieces, 0)
-    authority = F.get(pieces, 1)
-    path = F.get(pieces, 2)
-    query = F.get(pieces, 3)
+    scheme, authority, path, query = (F.get(pieces, i) for i in range(4))
     hostport = F.substring_index(authority, "@", -1)
     host = F.when(
         hostport.startswith("["), F.regexp_extract(hostport, r"\A\[([^\]]*)\]", 1)
     ).otherwise(F.regexp_replace(hostport, r":[0-9]*\z", ""))
-    bad = path.rlike(_BAD_ESCAPE)
-    dash = url == F.lit("-")
-    unusable = dash | bad
+    # Most paths hold no '%', so the escape check only runs its regex where one occurs.
+    bad_escape = F.when(F.instr(path, "%") > 0, path.rlike(_BAD_ESCAPE)).otherwise(F.lit(False))
+    unusable = (url == F.lit("-")) | bad_escape
     return {
         "domain": F.when(unusable, F.lit("")).otherwise(host),
         "scheme": F.when(unusable, F.lit("")).otherwise(F.lower(scheme)),
-        "raw_path": F.when(dash, F.lit("-")).when(bad, F.lit("")).otherwise(
+        "raw_path": F.when(url == F.lit("-"), F.lit("-")).when(unusable, F.lit("")).otherwise(
             F.when(path == "", F.lit("/")).otherwise(path)),
         "query": F.when(unusable, F.lit("")).otherwise(query),
     }
@@ -163,7 +168,7 @@ def url_parts(url: Column) -> dict[str, Column]:
 def request_uri(raw_path: Column, query: Column) -> Column:
     """Stored uri: path with non-ASCII characters percent-encoded, then the query.
 
-    Kept separate from :func:`url_parts` so the rarely needed per-character
+    Kept separate from :func:`url_fields` so the rarely needed per-character
     encoding sits in its own projection and the parse stays in generated code.
     """
     return F.concat(_percent_encode_non_ascii(raw_path), query)

@@ -49,42 +49,47 @@ def _rewrite_once(lines: DataFrame, pattern: str, replacement: str) -> DataFrame
 
 
 def classify_lb_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``matched`` and, when it matched, the twelve request columns."""
-    staged = _rewrite_once(lines, _LB_JAVA, "$1 $3 $10 $11 $14 $15 $17")
-    parts = F.split(F.col("_packed"), " ", 7)
-    matched = F.col("_packed") != F.col("line")
-
-    def g(i: int) -> Column:
-        return F.when(matched, F.get(parts, i))
+    """Every line with ``matched`` and the twelve request columns.
 
-    url = AL.url_parts(g(5))
-    time = AL.lb_time_parts(g(0))
-    split_up = staged.select(
-        "file_name", "line_no", "line", matched.alias("matched"),
+    The request columns are only meaningful where ``matched`` is true.  The
+    work is staged in projections that each read the previous one's columns
+    (the split line, then the URL pieces), so every regex and split runs once
+    per row; Catalyst keeps such projections apart rather than repeat them.
+    """
+    staged = _rewrite_once(lines, _LB_JAVA, "$1 $3 $10 $11 $14 $15 $17")
+    fields = staged.select("file_name", "line_no", "line", (F.col("_packed") != F.col("line")).alias("matched"),
+                           F.split(F.col("_packed"), " ", 7).alias("_g"))
+    g = [F.get(F.col("_g"), i) for i in range(7)]
+    with_url = fields.select("file_name", "line_no", "line", "matched", *[c.alias(f"_g{i}") for i, c in enumerate(g)],
+                             AL.url_pieces(g[5]).alias("_url"))
+    url = AL.url_fields(F.col("_g5"), F.col("_url"))
+    time = AL.lb_time_parts(F.col("_g0"))
+    split_up = with_url.select(
+        "file_name", "line_no", "line", "matched",
         *[c.alias(n) for n, c in time.items()],
-        g(1).alias("source_ip"), g(4).alias("method"),
+        F.col("_g1").alias("source_ip"), F.col("_g4").alias("method"),
         url["domain"].alias("domain"), url["scheme"].alias("scheme"),
         url["raw_path"].alias("_path"), url["query"].alias("_query"),
-        AL.clip(g(6)).alias("user_agent"), g(2).alias("lb_status"), g(3).alias("backend_status"),
+        AL.clip(F.col("_g6")).alias("user_agent"), F.col("_g2").alias("lb_status"),
+        F.col("_g3").alias("backend_status"),
     )
     return split_up.withColumn("uri", AL.clip(AL.request_uri(F.col("_path"), F.col("_query")))).select(
         "file_name", "line_no", "line", "matched", *LB_COLUMNS[2:])
 
 
 def classify_cdn_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``matched`` and, when it matched, the parsed CDN columns."""
+    """Every line with ``matched`` and the parsed CDN columns (meaningful where it matched)."""
     staged = _rewrite_once(lines, _CDN_JAVA, "$2 $3 $4 $5 $1 $6")
-    parts = F.split(F.col("_packed"), " ", 6)
-    matched = F.col("_packed") != F.col("line")
+    fields = staged.select("file_name", "line_no", "line", "_packed", F.split(F.col("_packed"), " ", 6).alias("_g"))
 
     def g(i: int) -> Column:
-        return F.when(matched, F.get(parts, i))
+        return F.get(F.col("_g"), i)
 
     time = AL.cdn_time_parts(g(4))
-    return staged.select(
-        "file_name", "line_no", "line", matched.alias("matched"),
+    return fields.select(
+        "file_name", "line_no", "line", (F.col("_packed") != F.col("line")).alias("matched"),
         *[c.alias(n) for n, c in time.items()],
-        F.when(matched, AL.int_or_zero(g(3))).alias("bytes"),
+        AL.int_or_zero(g(3)).alias("bytes"),
         g(0).alias("hls_version"), g(1).alias("bitrate"), g(2).alias("status"), g(5).alias("user_agent"),
     )
 

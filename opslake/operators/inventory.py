@@ -119,16 +119,21 @@ def _gid(cols: Sequence[str]) -> int:
     return sum(1 << (len(_DIMS) - 1 - i) for i, c in enumerate(_DIMS) if c not in cols)
 
 
-def _unpivot(df: DataFrame, section: str, labels: Sequence[str], columns: Sequence[str], with_gb: bool,
-             root: Column) -> DataFrame:
-    """One row per label (zeros kept) plus an ``all`` row carrying files and, for sizes, total GB."""
-    no_gb = F.lit(None).cast("double")
-    entries = [F.struct(F.lit(lab).alias("label"), F.col(c).alias("files"), no_gb.alias("total_gb"))
+def _entry(section: str, root: Column, label: Column, files: Column, total_gb: Column) -> Column:
+    return F.struct(F.lit(section).alias("section"), root.cast("string").alias("root"),
+                    label.cast("string").alias("label"), files.cast("bigint").alias("files"),
+                    total_gb.cast("double").alias("total_gb"))
+
+
+def _range_entries(section: str, labels: Sequence[str], columns: Sequence[str], with_gb: bool,
+                   root: Column) -> list[Column]:
+    """One entry per range label (zeros kept) plus ``all`` with files and, for sizes, total GB."""
+    none = F.lit(None)
+    entries = [_entry(section, root, F.lit(lab), F.coalesce(F.col(c), F.lit(0)), none)
                for lab, c in zip(labels, columns)]
-    entries.append(F.struct(F.lit("all").alias("label"), F.col("files").alias("files"),
-                            (INV.gib(F.col("_bytes")) if with_gb else no_gb).alias("total_gb")))
-    return df.select(F.lit(section).alias("section"), "bucket", root.alias("root"),
-                     F.inline(F.array(*entries)))
+    total = INV.gib(F.coalesce(F.col("_bytes"), F.lit(0))) if with_gb else none
+    entries.append(_entry(section, root, F.lit("all"), F.coalesce(F.col("files"), F.lit(0)), total))
+    return entries
 
 
 def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -137,27 +142,29 @@ def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
     ``size``, ``age`` and ``root_size`` have a row per range label plus an
     ``all`` row; listed buckets without objects appear, with zeros, only in
     ``size`` and ``age``.  ``storage_class``, ``extension`` and ``month`` have
-    a row per group present.
+    a row per group present.  One grouping-sets aggregation feeds one
+    projection that fans each aggregate row out to its section rows, so the
+    objects are read and shuffled once.
     """
     sets = [[F.col(c) for c in cols] for cols in _SETS.values()]
     agg = attributed.groupingSets(sets, *[F.col(c) for c in _DIMS]).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").alias("_bytes"), *_size_counts(), *_age_counts(),
-        F.grouping_id(*[F.col(c) for c in _DIMS]).alias("_gid"))
+        F.grouping_id().alias("_gid"))
+    per_bucket = _gid(_SETS["bucket"])
+    listed = buckets.select("bucket").distinct().withColumn("_gid", F.lit(per_bucket).cast(agg.schema["_gid"].dataType))
+    rows = agg.join(listed, ["bucket", "_gid"], "full_outer")
     no_root = F.lit(None).cast("string")
-    per_bucket = _with_listed_buckets(agg.where(F.col("_gid") == _gid(_SETS["bucket"])), buckets,
-                                      ["files", "_bytes", *INV.SIZE_COLUMNS, *INV.AGE_COLUMNS])
-    per_root = agg.where(F.col("_gid") == _gid(_SETS["root"]))
-    parts = [
-        _unpivot(per_bucket, "size", INV.SIZE_LABELS, INV.SIZE_COLUMNS, True, no_root),
-        _unpivot(per_bucket, "age", INV.AGE_LABELS, INV.AGE_COLUMNS, False, no_root),
-        _unpivot(per_root, "root_size", INV.SIZE_LABELS, INV.SIZE_COLUMNS, True, F.col("root")),
-    ]
-    for section in ("storage_class", "extension", "month"):
-        label = F.date_format(F.col("month"), "yyyy-MM-dd") if section == "month" else F.col(section)
-        parts.append(agg.where(F.col("_gid") == _gid(_SETS[section])).select(
-            F.lit(section).alias("section"), "bucket", no_root.alias("root"), label.alias("label"),
-            "files", F.lit(None).cast("double").alias("total_gb")))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
+    no_gb = F.lit(None).cast("double")
+    fan_out = (
+        F.when(F.col("_gid") == per_bucket, F.array(
+            *_range_entries("size", INV.SIZE_LABELS, INV.SIZE_COLUMNS, True, no_root),
+            *_range_entries("age", INV.AGE_LABELS, INV.AGE_COLUMNS, False, no_root)))
+        .when(F.col("_gid") == _gid(_SETS["root"]), F.array(
+            *_range_entries("root_size", INV.SIZE_LABELS, INV.SIZE_COLUMNS, True, F.col("root"))))
+        .when(F.col("_gid") == _gid(_SETS["storage_class"]), F.array(
+            _entry("storage_class", no_root, F.col("storage_class"), F.col("files"), no_gb)))
+        .when(F.col("_gid") == _gid(_SETS["extension"]), F.array(
+            _entry("extension", no_root, F.col("extension"), F.col("files"), no_gb)))
+        .otherwise(F.array(
+            _entry("month", no_root, F.date_format(F.col("month"), "yyyy-MM-dd"), F.col("files"), no_gb))))
+    return rows.select("bucket", F.inline(fan_out)).select(*REPORT_COLUMNS)

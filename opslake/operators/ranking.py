@@ -25,29 +25,24 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above b
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                   group: str | None = None) -> DataFrame:
-    """Add the 1-based place of each row in ``order`` (optionally restarted per ``group``).
+    """Add the 1-based place of each row in ``order`` (restarted per ``group`` when given).
 
     A window without a partition key would pull every row into one task, so
     instead the rows are range-partitioned by the sort, numbered inside each
     partition, and shifted by the row counts of the earlier partitions.  The
-    per-partition counts are one row per partition, so broadcasting them is safe.
-    ``group`` restarts the numbering; it is meant for a handful of sections.
-    ``order`` must be total (include the key columns) for positions to be stable.
+    offsets table has one row per (group, partition): a few hundred rows per
+    group, so it is broadcast; ``group`` is meant for a bounded set of report
+    sections.  ``order`` must be total (include the key columns).
     """
     shared_dir(df.sparkSession)  # checkpoint() writes to the cluster's shared folder
-    sort = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
+    keys = [group] if group else []
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     numbered = df.orderBy(*sort).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     numbered = numbered.withColumn("_part", F.shiftright("_mid", _PART_BITS)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_BITS))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    placed = numbered.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_offset") + F.col("_local"))
-    if group:
-        starts = placed.groupBy(group).agg(F.min("_global").alias("_start"))
-        placed = placed.join(starts, [group])
-        pos = F.col("_global") - F.col("_start") + 1
-    else:
-        pos = F.col("_global") + 1
-    return placed.withColumn(name, pos.cast("int")).drop("_mid", "_part", "_local", "_offset", "_global", "_start")
+    counts = numbered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part") if keys else Window.orderBy("_part")
+    offsets = counts.select(*keys, "_part", "_first", (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"))
+    placed = numbered.join(F.broadcast(offsets), [*keys, "_part"])
+    position = F.col("_offset") + F.col("_local") - F.col("_first") + 1
+    return placed.withColumn(name, position.cast("int")).drop("_mid", "_part", "_local", "_offset", "_first")

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import access_logs as AL
-from opslake.operators.ranking import top_n, with_position
+from opslake.operators.ranking import with_position
 
 # CSV text as a standard CSV writer produces it: quotes doubled, empty and NULL
 # fields left empty, surrounding spaces kept.
@@ -59,31 +60,40 @@ CDN_SECTIONS = [
     Section(4, "Bytes by user agent", ("user_agent", "total_bytes", "nbrcalls")),
 ]
 
-_ORDER_SLOTS = 4
+_ORDER_SLOTS = 3
 _KEY_SLOTS = 3
 
 
-def _branch(df: DataFrame, section: int, order: Sequence[Column], keys: Sequence[Column],
-            measures: Sequence[str], line: Column) -> DataFrame:
-    """Normalise one section to (section, o1..o4, key_1..key_3, measures, line)."""
-    orders = list(order) + [F.lit(None)] * (_ORDER_SLOTS - len(order))
-    ks = list(keys) + [F.lit(None)] * (_KEY_SLOTS - len(keys))
-    return df.select(F.lit(section).alias("section"),
-                     *[o.cast("bigint").alias(f"_o{i + 1}") for i, o in enumerate(orders)],
-                     *[k.cast("string").alias(f"key_{i + 1}") for i, k in enumerate(ks)],
-                     *measures, line.alias("line"))
+def _case(section: Column, choices: dict[int, Column]) -> Column:
+    """Pick a per-section expression; sections not listed give NULL."""
+    expr = None
+    for number, value in choices.items():
+        expr = F.when(section == number, value) if expr is None else expr.when(section == number, value)
+    return expr
 
 
-def _positioned(branches: list[DataFrame]) -> DataFrame:
-    rows = branches[0]
-    for b in branches[1:]:
-        rows = rows.unionByName(b)
+def _positioned(rows: DataFrame) -> DataFrame:
+    """Place rows within their section by (_o1.._o3, key_1..key_3)."""
     order = ([F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)]
              + [F.col(f"key_{i + 1}").asc_nulls_first() for i in range(_KEY_SLOTS)])
     return with_position(rows, order, "position", group="section").drop(
         *[f"_o{i + 1}" for i in range(_ORDER_SLOTS)])
 
 
+def _keep_top(rows: DataFrame, sections: Sequence[int], n: int) -> DataFrame:
+    """Keep the best ``n`` rows of each listed section (others untouched).
+
+    ``row_number() <= n`` per section is planned with a per-task group limit
+    before the shuffle, so only ``n`` rows per task and section move.
+    """
+    ranked = rows.withColumn("_rank", F.when(
+        F.col("section").isin(list(sections)),
+        F.row_number().over(Window.partitionBy("section").orderBy(
+            *[F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)],
+            *[F.col(f"key_{i + 1}").asc_nulls_first() for i in range(_KEY_SLOTS)]))))
+    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= n)).drop("_rank")
+
+
 def _lb_keys() -> dict[str, Column]:
     return {
         "year": F.col("year"), "month": F.col("month"), "day": F.col("day"),
@@ -109,31 +119,44 @@ def _gid(dims: Sequence[str], grouped: Sequence[str]) -> int:
     return sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in grouped)
 
 
+def _section_of(dims: Sequence[str], sets: dict[int, list[str]]) -> Column:
+    return _case(F.col("_gid"), {_gid(dims, cols): F.lit(number) for number, cols in sets.items()})
+
+
 def lb_report(lb: DataFrame, top: int = 10) -> DataFrame:
-    """All thirteen load-balancer sections as (section, position, key_1..3, nbrcalls, line)."""
+    """All thirteen load-balancer sections as (section, position, key_1..3, nbrcalls, line).
+
+    One grouping-sets aggregation computes every section; one projection turns
+    each aggregate row into its section's row; the top-10 sections are cut
+    with a per-section row limit; positions come from the distributed
+    numbering, whose checkpoint materialises the result.
+    """
     keys = _lb_keys()
     dims = list(keys)
     staged = lb.where(AL.not_bot(F.col("user_agent"))).select(
         *[c.alias(n) for n, c in keys.items()], (F.col("backend_status") == F.lit("200")).alias("_ok"))
+    # Persisted: both the top-k part and the rest read this aggregate, and Catalyst
+    # would otherwise push each part's section filter below it and rescan the input.
     agg = staged.groupingSets([[F.col(c) for c in cols] for cols in _LB_SETS.values()], *dims).agg(
-        F.count(F.lit(1)).alias("nbrcalls"), F.count_if(F.col("_ok")).alias("_ok200"),
-        F.grouping_id().alias("_gid"))
-    branches = []
-    for number, cols in _LB_SETS.items():
-        part = agg.where(F.col("_gid") == _gid(dims, cols))
-        if number == 13:
-            part = part.where(F.col("_ok200") > 0).withColumn("nbrcalls", F.col("_ok200"))
-        if 4 <= number <= 12:
-            part = top_n(part, "nbrcalls", cols, top)
-        if number == 1:
-            date = AL.date_label(F.col("year"), F.col("month"), F.col("day"))
-            branches.append(_branch(part, number, [F.col("year"), F.col("month"), F.col("day")], [date],
-                                    ["nbrcalls"], csv_line(date, F.col("nbrcalls"))))
-        else:
-            keys = [F.col(c) for c in cols]
-            branches.append(_branch(part, number, [-F.col("nbrcalls")], keys, ["nbrcalls"],
-                                    csv_line(*keys, F.col("nbrcalls"))))
-    return _positioned(branches)
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("_ok")).alias("_ok200"),
+        F.grouping_id().alias("_gid")).persist(StorageLevel.MEMORY_AND_DISK)
+    with_section = agg.withColumn("section", _section_of(dims, _LB_SETS))
+    sec = F.col("section")
+    n = F.when(sec == 13, F.col("_ok200")).otherwise(F.col("_all"))
+    date = AL.date_label(F.col("year"), F.col("month"), F.col("day"))
+    key_cols = {number: ([date] if number == 1 else [F.col(c) for c in cols]) for number, cols in _LB_SETS.items()}
+    rows = with_section.where((sec != 13) | (F.col("_ok200") > 0)).select(
+        sec.alias("section"),
+        F.when(sec == 1, F.col("year")).otherwise(-n).cast("bigint").alias("_o1"),
+        F.when(sec == 1, F.col("month")).cast("bigint").alias("_o2"),
+        F.when(sec == 1, F.col("day")).cast("bigint").alias("_o3"),
+        *[_case(sec, {num: ks[i] for num, ks in key_cols.items() if len(ks) > i}).cast("string").alias(f"key_{i + 1}")
+          for i in range(_KEY_SLOTS)],
+        n.alias("nbrcalls"),
+        _case(sec, {num: csv_line(*ks, n) for num, ks in key_cols.items()}).alias("line"))
+    positioned = _positioned(_keep_top(rows, range(4, 13), top))
+    agg.unpersist()
+    return positioned
 
 
 def cdn_report(cdn: DataFrame) -> DataFrame:
@@ -145,18 +168,23 @@ def cdn_report(cdn: DataFrame) -> DataFrame:
     agg = served.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *dims).agg(
         F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("nbrcalls"),
         F.grouping_id().alias("_gid"))
+    sec = F.col("section")
     date = AL.date_label(F.col("year"), F.col("month"), F.col("day"))
-    ymd = [F.col("year"), F.col("month"), F.col("day")]
-    m = ["total_bytes", "nbrcalls"]
-    tb, nc = F.col("total_bytes"), F.col("nbrcalls")
-
-    def part(n):
-        return agg.where(F.col("_gid") == _gid(dims, sets[n]))
-
-    branches = [
-        _branch(part(1), 1, ymd, [date], m, csv_line(date, tb, nc)),
-        _branch(part(2), 2, ymd + [tb], [date, F.col("user_agent")], m, csv_line(date, F.col("user_agent"), tb, nc)),
-        _branch(part(3), 3, [-tb], [F.col("bitrate")], m, csv_line(F.col("bitrate"), tb, nc)),
-        _branch(part(4), 4, [-tb], [F.col("user_agent")], m, csv_line(F.col("user_agent"), tb, nc)),
-    ]
-    return _positioned(branches).drop("key_3")
+    tb, nc, ua = F.col("total_bytes"), F.col("nbrcalls"), F.col("user_agent")
+    by_day = sec.isin(1, 2)
+    rows = agg.withColumn("section", _section_of(dims, sets)).select(
+        "section",
+        F.when(by_day, F.col("year")).otherwise(-tb).cast("bigint").alias("_o1"),
+        F.when(by_day, F.col("month")).cast("bigint").alias("_o2"),
+        F.when(by_day, F.col("day")).cast("bigint").alias("_o3"),
+        _case(sec, {1: date, 2: date, 3: F.col("bitrate"), 4: ua}).alias("key_1"),
+        _case(sec, {2: ua}).alias("key_2"),
+        tb.alias("total_bytes"), nc.alias("nbrcalls"),
+        _case(sec, {1: csv_line(date, tb, nc), 2: csv_line(date, ua, tb, nc), 3: csv_line(F.col("bitrate"), tb, nc),
+                    4: csv_line(ua, tb, nc)}).alias("line"))
+    # Section 2 orders by total bytes within a day before the agent.
+    order = ([F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)]
+             + [F.when(sec == 2, tb).asc_nulls_first(), F.col("key_1").asc_nulls_first(),
+                F.col("key_2").asc_nulls_first()])
+    positioned = with_position(rows, order, "position", group="section")
+    return positioned.drop(*[f"_o{i + 1}" for i in range(_ORDER_SLOTS)])

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators import access_logs as ops
-from opslake.sources.tables import read_table
+from opslake.sources.tables import read_table, spread_small_input
 
 
 def lb_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lb_log_lines").select("file_name", "line_no", "line")
+    return spread_small_input(read_table(spark, data_dir, "lb_log_lines").select("file_name", "line_no", "line"))
 
 
 def cdn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cdn_log_lines").select("file_name", "line_no", "line")
+    return spread_small_input(read_table(spark, data_dir, "cdn_log_lines").select("file_name", "line_no", "line"))
 
 
 def lb_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:

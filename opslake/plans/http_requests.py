@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators import http_requests as ops
-from opslake.sources.tables import read_table
+from opslake.sources.tables import read_table, spread_small_input
 
 # Defaults of the replay jobs: the marker a request must contain, the headers
 # kept, and the host the plan replays against.
@@ -15,7 +15,8 @@ REPLAY_TARGET = "replay.example.net:8080"
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_captures").select("file_name", "line_no", "line")
+    return spread_small_input(
+        read_table(spark, data_dir, "request_captures").select("file_name", "line_no", "line"))
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:

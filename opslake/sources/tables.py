@@ -12,3 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load table ``name`` from ``data_dir``; column pruning and filters push into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a small input over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before CPU-heavy per-row work such as log parsing.
+
+    Large inputs already arrive in many splits and pass through untouched, so
+    this adds a shuffle only where the input is a handful of splits.  Only the
+    scan is planned to count the splits; no job runs.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

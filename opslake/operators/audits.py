@@ -32,9 +32,13 @@ class UnknownTeamError(LookupError):
 def export_status(exports: DataFrame) -> DataFrame:
     """Per document: ``invalid`` (not one complete JSON object), ``duplicate`` (a lower
     doc_id of the same kind has exactly the same text) or ``loaded``."""
-    staged = exports.select("doc_id", "kind", "doc", parsed_json(F.col("doc")).isNotNull().alias("_ok"))
-    firsts = staged.where("_ok").groupBy("kind", "doc").agg(F.min("doc_id").alias("_first"))
-    joined = staged.join(firsts, ["kind", "doc"], "left")
+    # Documents are compared by their SHA-256, so only fixed-size digests are shuffled,
+    # never the document text; the grouping combines map-side, so a document exported
+    # many times costs no skew.
+    staged = exports.select("doc_id", "kind", F.sha2(F.col("doc"), 256).alias("_digest"),
+                            parsed_json(F.col("doc")).isNotNull().alias("_ok"))
+    firsts = staged.where("_ok").groupBy("kind", "_digest").agg(F.min("doc_id").alias("_first"))
+    joined = staged.join(firsts, ["kind", "_digest"], "left")
     status = (F.when(~F.col("_ok"), F.lit("invalid"))
               .when(F.col("doc_id") > F.col("_first"), F.lit("duplicate")).otherwise(F.lit("loaded")))
     return joined.select("doc_id", "kind", status.alias("status"))

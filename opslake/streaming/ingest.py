@@ -5,8 +5,8 @@ file source records in its checkpoint which files were processed, so a restart
 resumes where it stopped.  Each micro-batch:
 
 * drops repeated (file_name, line_no) rows inside the batch,
-* drops file names already ingested by *earlier* batches (a re-delivered
-  file adds nothing),
+* drops file names already ingested by *earlier* batches, kept in a small
+  per-batch file index beside the table (a re-delivered file adds nothing),
 * writes its output under its own ``batch_id`` partition with dynamic
   overwrite, so a batch replayed after a crash replaces its own rows instead
   of appending them twice.
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 LINE_FILE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _seen_files(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
+def _seen_files(spark: SparkSession, index: str, batch_id: int) -> DataFrame | None:
+    """File names ingested by earlier batches, from the small per-batch file index."""
     try:
-        table = spark.read.parquet(target)
-    except Exception:  # nothing written yet
+        table = spark.read.parquet(index)
+    except Exception:  # no batch has committed a file yet
         return None
-    return table.where(F.col("batch_id") < batch_id).select("file_name").distinct()
+    return table.where(F.col("batch_id") < batch_id).select("file_name")
 
 
 def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarantine: str, checkpoint: str,
@@ -48,9 +49,11 @@ def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarant
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
+    index = f"{target}_files"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["file_name", "line_no"])
-        seen = _seen_files(batch.sparkSession, target, batch_id)
+        seen = _seen_files(batch.sparkSession, index, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, "file_name", "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,6 +64,9 @@ def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarant
             if rejected is not None:
                 (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+            # Written last: a batch counts as done for later batches only once its rows are in.
+            (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index))
         finally:
             fresh.unpersist()
 

@@ -98,8 +98,11 @@ def with_parsed(exports: DataFrame) -> DataFrame:
 def documents_of_kind(exports: DataFrame, kind: str) -> DataFrame:
     """Typed rows of every parsable document of ``kind``, with doc_id, account and fetched_at."""
     fields = KIND_FIELDS[kind]
+    # The one-element explode keeps the parse in a single place: Catalyst would
+    # otherwise copy it into the NULL filter and parse every document twice.
     docs = exports.where(F.col("kind") == F.lit(kind)).select(
-        "doc_id", "account", "fetched_at", parsed_json(F.col("doc")).alias("_v")).where(F.col("_v").isNotNull())
+        "doc_id", "account", "fetched_at", F.explode(F.array(parsed_json(F.col("doc")))).alias("_v")).where(
+        F.col("_v").isNotNull())
     return docs.select("doc_id", "account", "fetched_at",
                        *[F.try_variant_get(F.col("_v"), path, dtype).alias(name)
                          for name, (path, dtype) in fields.items()])

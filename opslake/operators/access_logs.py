@@ -268,3 +268,15 @@ def cdn_bytes_by_bitrate(cdn: DataFrame) -> DataFrame:
 def cdn_bytes_by_agent(cdn: DataFrame) -> DataFrame:
     sums = _bytes_by(served(cdn), {"user_agent": F.col("user_agent")})
     return sums.orderBy(F.col("total_bytes").desc(), F.col("user_agent").asc_nulls_first())
+
+
+def file_deliveries(lines: DataFrame) -> DataFrame:
+    """Per delivered log file: distinct lines and how many times the file was delivered.
+
+    A re-delivered file repeats every (file_name, line_no) row, so the number of
+    deliveries is the largest repeat count of any of its lines.  Two partial
+    aggregations; a huge or often repeated file is combined map-side.
+    """
+    per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("_copies").alias("deliveries"))

@@ -105,3 +105,19 @@ def http_phase_timings(traces: DataFrame) -> DataFrame:
 def _truncated_ms(micros):
     """Microseconds to whole milliseconds, truncated toward zero (the remainder keeps the sign)."""
     return ((micros - micros % F.lit(1000)) / F.lit(1000)).cast("bigint")
+
+
+def target_latency(timings: DataFrame, traces: DataFrame) -> DataFrame:
+    """Per call target: calls, and the minimum, median and maximum total time in milliseconds.
+
+    The median is exact (interpolated between the two middle calls when their
+    number is even); calls that never returned are counted but have no time.
+    Percentiles keep one count per distinct millisecond value, so the state
+    per target stays small however many calls it has.
+    """
+    targets = traces.select("call_id", "target").dropDuplicates(["call_id"])
+    joined = timings.select("call_id", "time_total").join(targets, "call_id")
+    return joined.groupBy("target").agg(
+        F.count(F.lit(1)).alias("calls"), F.min("time_total").alias("min_total_ms"),
+        F.percentile(F.col("time_total"), F.lit(0.5)).alias("median_total_ms"),
+        F.max("time_total").alias("max_total_ms"))

@@ -133,3 +133,8 @@ def cdn_bytes_by_bitrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdn_bytes_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cdn_bytes_by_agent(_cdn(spark, data_dir))
+
+
+def lb_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load-balancer log file: its lines and how many times it was delivered."""
+    return ops.file_deliveries(read_table(spark, data_dir, "lb_log_lines").select("file_name", "line_no"))

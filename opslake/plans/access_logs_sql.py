@@ -219,3 +219,8 @@ CDN_REPORT_SQL = " UNION ALL ".join([
     _cdn_section(3, ["bitrate"], CDN_BYTES_BY_BITRATE_SQL, "total_bytes DESC, bitrate ASC NULLS FIRST"),
     _cdn_section(4, ["user_agent"], CDN_BYTES_BY_AGENT_SQL, "total_bytes DESC, user_agent ASC NULLS FIRST"),
 ])
+
+LB_FILE_DELIVERIES_SQL = """
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines, CAST(max(copies) AS BIGINT) AS deliveries
+FROM (SELECT file_name, line_no, count(*) AS copies FROM lb_log_lines GROUP BY ALL) GROUP BY file_name
+"""

@@ -70,3 +70,10 @@ FROM (SELECT DISTINCT ON (call_id) * FROM call_traces)
 # The capture stream decodes each (file_name, line_no) once: repeated deliveries add nothing.
 REQUEST_CAPTURE_INGEST_STREAM_SQL = DECODE_REQUESTS_SQL.replace(
     "FROM request_captures", "FROM (SELECT DISTINCT file_name, line_no, line FROM request_captures)")
+
+HTTP_TARGET_LATENCY_SQL = f"""
+WITH t AS ({HTTP_PHASE_TIMINGS_SQL}), c AS (SELECT DISTINCT ON (call_id) call_id, target FROM call_traces)
+SELECT target, CAST(count(*) AS BIGINT) AS calls, min(time_total) AS min_total_ms,
+  quantile_cont(time_total, 0.5) AS median_total_ms, max(time_total) AS max_total_ms
+FROM t JOIN c USING (call_id) GROUP BY target
+"""

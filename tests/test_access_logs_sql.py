@@ -32,6 +32,7 @@ CASES = [
     ("cdn_per_day_agent", ref.CDN_PER_DAY_AGENT_SQL),
     ("cdn_bytes_by_bitrate", ref.CDN_BYTES_BY_BITRATE_SQL),
     ("cdn_bytes_by_agent", ref.CDN_BYTES_BY_AGENT_SQL),
+    ("lb_file_deliveries", ref.LB_FILE_DELIVERIES_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     ("select_headers", ref.SELECT_HEADERS_SQL),
     ("replay_plan", ref.REPLAY_PLAN_SQL),
     ("http_phase_timings", ref.HTTP_PHASE_TIMINGS_SQL),
+    ("http_target_latency", ref.HTTP_TARGET_LATENCY_SQL),
 ]
 
 

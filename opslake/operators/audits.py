@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import audits as AU
+from opslake.operators.joins import broadcast_if_small
 from opslake.sources.api_exports import current_documents, parsed_json
 
 LIVE_STATES = ["pending", "running", "stopping", "stopped"]
@@ -168,14 +169,16 @@ def add_topic_plan(exports: DataFrame, org: str, topic: str, new_topic: str) ->
 
 def topic_grants(exports: DataFrame, org: str, topic: str, team: str, permission: str) -> DataFrame:
     """The permission for the team on every repository carrying the topic."""
-    team_row = resolve_team(exports, org, team).select("org", "team_id")
+    # The team lookup is one (org, name): broadcast once counted, so the repositories of
+    # one organisation never meet in a single task.
+    team_row = broadcast_if_small(resolve_team(exports, org, team).select("org", "team_id"))
     return repos_with_topic(exports, org, topic).join(team_row, "org").select(
         "org", "repo", "team_id", F.lit(permission).alias("permission"))
 
 
 def missing_team_grants(exports: DataFrame, org: str, team: str, permission: str = "push") -> DataFrame:
     """Private repositories where the team has no grant at all; an existing grant is left alone."""
-    team_row = resolve_team(exports, org, team).select("org", "team_id")
+    team_row = broadcast_if_small(resolve_team(exports, org, team).select("org", "team_id"))
     grants = current_documents(exports, "repo_team").select("org", "repo", "team_id")
     candidates = private_repos(exports, org).select("org", "repo").join(team_row, "org")
     return candidates.join(grants, ["org", "repo", "team_id"], "left_anti").select(
@@ -206,7 +209,7 @@ def permission_sanitize_plan(exports: DataFrame, org: str, required_team: str, a
 
 def zone_records(exports: DataFrame) -> DataFrame:
     """Flat record sets of every listed zone with resource name and quoted data."""
-    zones = current_documents(exports, "zone").select("zone").distinct()
+    zones = broadcast_if_small(current_documents(exports, "zone").select("zone").distinct())
     sets = current_documents(exports, "rrset").withColumn("rrtype", AU.dns_type(F.col("rrtype")))
     latest = sets.groupBy("zone", "owner_name", "rrtype").agg(
         F.max_by(F.struct("ttl", "rdata"), F.col("doc_id")).alias("_s"))

@@ -3,8 +3,7 @@
 A cell is live when its latest put is newer (higher ``seq``) than every
 delete of that cell and every delete of its row.  Everything is computed with
 map-side combined max-aggregations -- replayed (repeated) mutations change
-nothing -- and one join of cells to row deletes, whose hot rows adaptive
-execution splits.
+nothing -- and one join of cells to the per-row deletes.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslake.operators.joins import broadcast_if_small
+
 CELL_KEYS = ["row_key", "family", "qualifier"]
 
 # Row-key classes for the purge: keys whose date stamp falls in 2010-2015 are
@@ -32,7 +33,10 @@ def live_cells(mutations: DataFrame) -> DataFrame:
         F.max(F.when(F.col("op") == "delete_cell", F.col("seq"))).alias("_cell_del"))
     row_deletes = mutations.where(F.col("op") == "delete_row").groupBy("row_key").agg(
         F.max("seq").alias("_row_del"))
-    cells = per_cell.where(F.col("_put").isNotNull()).join(row_deletes, "row_key", "left")
+    # Row deletes are usually few: broadcast once counted, so the cells of a hot row are
+    # never gathered for the join; past the bound the join shuffles and adaptive
+    # execution splits hot rows.
+    cells = per_cell.where(F.col("_put").isNotNull()).join(broadcast_if_small(row_deletes), "row_key", "left")
     newest_delete = F.greatest(F.col("_cell_del"), F.col("_row_del"))
     live = cells.where(newest_delete.isNull() | (F.col("_put.seq") > newest_delete))
     return live.select(*CELL_KEYS, F.col("_put.value").alias("value"), F.col("_put.seq").alias("seq"))

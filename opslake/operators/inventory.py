@@ -142,17 +142,26 @@ def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
     ``size``, ``age`` and ``root_size`` have a row per range label plus an
     ``all`` row; listed buckets without objects appear, with zeros, only in
     ``size`` and ``age``.  ``storage_class``, ``extension`` and ``month`` have
-    a row per group present.  One grouping-sets aggregation feeds one
-    projection that fans each aggregate row out to its section rows, so the
-    objects are read and shuffled once.
+    a row per group present.
+
+    One grouping-sets aggregation feeds one projection that fans each
+    aggregate row out to its section rows, so the objects are read and
+    shuffled once.  Listed buckets enter the aggregation as weightless marker
+    rows instead of being joined afterwards: a join on the bucket would send
+    every detail row of a bucket holding a third of all objects to one task.
     """
+    real = attributed.select(*_DIMS, "size", "size_range", "age_range", F.lit(1).alias("_weight"))
+    markers = buckets.select("bucket").distinct().select(
+        "bucket", *[F.lit(None).cast(real.schema[c].dataType).alias(c) for c in _DIMS[1:]],
+        F.lit(None).cast("bigint").alias("size"), F.lit(None).cast("string").alias("size_range"),
+        F.lit(None).cast("string").alias("age_range"), F.lit(0).alias("_weight"))
     sets = [[F.col(c) for c in cols] for cols in _SETS.values()]
-    agg = attributed.groupingSets(sets, *[F.col(c) for c in _DIMS]).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("_bytes"), *_size_counts(), *_age_counts(),
-        F.grouping_id().alias("_gid"))
+    agg = real.unionByName(markers).groupingSets(sets, *[F.col(c) for c in _DIMS]).agg(
+        F.sum("_weight").cast("bigint").alias("files"), F.sum("size").alias("_bytes"), *_size_counts(),
+        *_age_counts(), F.grouping_id().alias("_gid"))
     per_bucket = _gid(_SETS["bucket"])
-    listed = buckets.select("bucket").distinct().withColumn("_gid", F.lit(per_bucket).cast(agg.schema["_gid"].dataType))
-    rows = agg.join(listed, ["bucket", "_gid"], "full_outer")
+    # Marker rows also fall into detail groups with NULL keys; a real group holds a file.
+    rows = agg.where((F.col("_gid") == per_bucket) | (F.col("files") > 0))
     no_root = F.lit(None).cast("string")
     no_gb = F.lit(None).cast("double")
     fan_out = (

@@ -74,55 +74,51 @@ def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     the distributed numbering, so no step gathers the report in one task.
     """
     out = _out(spark, "inventory_report", out_dir)
-    rows = inventory.inventory_long_form(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        is_summary = F.col("section").isin("size", "age")
-        group = F.when(F.col("section") == "size", 0).when(F.col("section") == "age", 1).otherwise(2)
-        detail = (F.when(is_summary, 0).when(F.col("section") == "root_size", 1)
-                  .when(F.col("section") == "storage_class", 2).when(F.col("section") == "extension", 3)
-                  .otherwise(4))
-        owner = F.when(is_summary, F.lit("")).otherwise(F.col("bucket"))
-        keyed = rows.select("*", group.alias("_group"), owner.alias("_owner"), detail.alias("_detail"))
-        keys = ["_group", "_owner", "_detail"]
-        numbered = keyed.select(*keys, "section").distinct().withColumn(
-            "_number", F.dense_rank().over(Window.orderBy(*keys)))
-        titles = F.create_map(*[x for k, v in _SECTION_TITLES.items() for x in (F.lit(k), F.lit(v))])
-        sections = numbered.select(
-            F.col("_number").alias("section"),
-            F.concat(F.element_at(titles, F.col("section")),
-                     F.when(F.col("_owner") != "", F.concat(F.lit(" for bucket "), F.col("_owner")))
-                     .otherwise(F.lit(""))).alias("title"),
-            F.array(*[F.lit(h) for h in inv_ops.REPORT_COLUMNS[1:]]).alias("header"))
-        body = keyed.join(numbered.drop("section"), keys).select(
-            F.col("_number").alias("section"), "bucket", "root", "label", "files", "total_gb")
-        order = [F.col(c).asc_nulls_first() for c in ("bucket", "root", "label")]
-        positioned = with_position(body, order, "position", group="section")
-        line = report_ops.csv_line(*[F.col(c) for c in inv_ops.REPORT_COLUMNS[1:]])
-        write_sectioned_csv(positioned.select("section", "position", line.alias("line")), sections,
-                            f"{out}/report.csv", keep_empty=False)
-    finally:
-        rows.unpersist()
-    return inventory.inventory_long_form(spark, data_dir)
+    # The long form is written once as a table; the CSV and the result read it back.
+    inventory.inventory_long_form(spark, data_dir).write.parquet(f"{out}/long_form")
+    rows = spark.read.parquet(f"{out}/long_form")
+    is_summary = F.col("section").isin("size", "age")
+    group = F.when(F.col("section") == "size", 0).when(F.col("section") == "age", 1).otherwise(2)
+    detail = (F.when(is_summary, 0).when(F.col("section") == "root_size", 1)
+              .when(F.col("section") == "storage_class", 2).when(F.col("section") == "extension", 3)
+              .otherwise(4))
+    owner = F.when(is_summary, F.lit("")).otherwise(F.col("bucket"))
+    keyed = rows.select("*", group.alias("_group"), owner.alias("_owner"), detail.alias("_detail"))
+    keys = ["_group", "_owner", "_detail"]
+    numbered = keyed.select(*keys, "section").distinct().withColumn(
+        "_number", F.dense_rank().over(Window.orderBy(*keys)))
+    titles = F.create_map(*[x for k, v in _SECTION_TITLES.items() for x in (F.lit(k), F.lit(v))])
+    sections = numbered.select(
+        F.col("_number").alias("section"),
+        F.concat(F.element_at(titles, F.col("section")),
+                 F.when(F.col("_owner") != "", F.concat(F.lit(" for bucket "), F.col("_owner")))
+                 .otherwise(F.lit(""))).alias("title"),
+        F.array(*[F.lit(h) for h in inv_ops.REPORT_COLUMNS[1:]]).alias("header"))
+    body = keyed.join(numbered.drop("section"), keys).select(
+        F.col("_number").alias("section"), "bucket", "root", "label", "files", "total_gb")
+    order = [F.col(c).asc_nulls_first() for c in ("bucket", "root", "label")]
+    positioned = with_position(body, order, "position", group="section")
+    line = report_ops.csv_line(*[F.col(c) for c in inv_ops.REPORT_COLUMNS[1:]])
+    write_sectioned_csv(positioned.select("section", "position", line.alias("line")), sections,
+                        f"{out}/report.csv", keep_empty=False)
+    return rows
 
 
 def metric_density_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Density per dimension, metric and namespace in long form, and three headed CSVs."""
     out = _out(spark, "metric_density", out_dir)
-    long_form = metric_ops.density_long_form(metrics.density_by_dimension(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        level = F.col("level")
-        write_headed_csv(long_form.where(level == "namespace").select("namespace", "datapoints")
-                         .orderBy("namespace"), f"{out}/namespaces.csv", ["Namespace", "Datapoints"])
-        write_headed_csv(long_form.where(level == "metric").select("namespace", "metric", "datapoints")
-                         .orderBy("namespace", "metric"), f"{out}/metrics.csv", ["Namespace", "Metric", "Datapoints"])
-        write_headed_csv(long_form.where(level == "dimension")
-                         .select("namespace", "metric", "dim_name", "dim_value", "datapoints")
-                         .orderBy("namespace", "metric", "dim_name", "dim_value"), f"{out}/dimensions.csv",
-                         ["Namespace", "Metric", "DimensionName", "DimensionValue", "Datapoints"])
-    finally:
-        long_form.unpersist()
-    return metric_ops.density_long_form(metrics.density_by_dimension(spark, data_dir))
+    metric_ops.density_long_form(metrics.density_by_dimension(spark, data_dir)).write.parquet(f"{out}/long_form")
+    long_form = spark.read.parquet(f"{out}/long_form")
+    level = F.col("level")
+    write_headed_csv(long_form.where(level == "namespace").select("namespace", "datapoints")
+                     .orderBy("namespace"), f"{out}/namespaces.csv", ["Namespace", "Datapoints"])
+    write_headed_csv(long_form.where(level == "metric").select("namespace", "metric", "datapoints")
+                     .orderBy("namespace", "metric"), f"{out}/metrics.csv", ["Namespace", "Metric", "Datapoints"])
+    write_headed_csv(long_form.where(level == "dimension")
+                     .select("namespace", "metric", "dim_name", "dim_value", "datapoints")
+                     .orderBy("namespace", "metric", "dim_name", "dim_value"), f"{out}/dimensions.csv",
+                     ["Namespace", "Metric", "DimensionName", "DimensionValue", "Datapoints"])
+    return long_form
 
 
 # ---------------------------------------------------------------------------
@@ -132,17 +128,15 @@ def metric_density_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 def kv_version_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generation and expiry-day counts per set in long form, and two headed CSVs per set."""
     out = _out(spark, "kv_statistics", out_dir)
-    stats = keyvalue.version_statistics(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for stat, header, name in (("generation", "Generation", "generations"),
-                                   ("expiry_day", "Expiration day", "expirations")):
-            part = stats.where(F.col("stat") == stat).select(
-                "namespace", "set_name", F.col("label").alias(header), F.col("records").alias("Number of keys"))
-            write_headed_csv(part.orderBy("namespace", "set_name", header), f"{out}/{name}",
-                             partition_by=("namespace", "set_name"))
-    finally:
-        stats.unpersist()
-    return keyvalue.version_statistics(spark, data_dir)
+    keyvalue.version_statistics(spark, data_dir).write.parquet(f"{out}/long_form")
+    stats = spark.read.parquet(f"{out}/long_form")
+    for stat, header, name in (("generation", "Generation", "generations"),
+                               ("expiry_day", "Expiration day", "expirations")):
+        part = stats.where(F.col("stat") == stat).select(
+            "namespace", "set_name", F.col("label").alias(header), F.col("records").alias("Number of keys"))
+        write_headed_csv(part.orderBy("namespace", "set_name", header), f"{out}/{name}",
+                         partition_by=("namespace", "set_name"))
+    return stats
 
 
 def kv_expire_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

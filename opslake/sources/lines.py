@@ -15,10 +15,11 @@ def read_log_files(spark: SparkSession, path: str | list[str], recursive: bool =
                    name_glob: str | None = None) -> DataFrame:
     """Lines of every file under ``path`` with the file's path and the 1-based line number.
 
-    Line numbers follow the position in the file: a file split over several
-    tasks is ordered by the split's byte offset, then by read order inside
-    the split.  Numbering is one window per file, so it is bounded by the
-    largest single file, never by the whole input.
+    A file may be split over several tasks.  Each split is numbered in read
+    order, and shifted by the line counts of the file's earlier splits.  The
+    counts table holds one row per split; adaptive execution broadcasts it
+    once its measured size is small, and shuffles it otherwise.  No file is
+    ever gathered into one task, however large.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     if name_glob:
@@ -27,5 +28,10 @@ def read_log_files(spark: SparkSession, path: str | list[str], recursive: bool =
     staged = raw.select(F.col("_metadata.file_path").alias("file_name"),
                         F.col("_metadata.file_block_start").alias("_start"),
                         F.monotonically_increasing_id().alias("_read"), F.col("value").alias("line"))
-    order = Window.partitionBy("file_name").orderBy("_start", "_read")
-    return staged.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    splits = staged.groupBy("file_name", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_read").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_start")
+    offsets = splits.select("file_name", "_start", "_first",
+                            (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"))
+    numbered = staged.join(offsets, ["file_name", "_start"])
+    line_no = F.col("_offset") + F.col("_read") - F.col("_first") + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")

@@ -164,3 +164,19 @@ def test_team_plans(spark):
 
 def test_lb_lines_spread_keeps_rows(spark, sf001):
     assert lb_lines(spark, sf001).count() == spark.read.parquet(sf001 + "/lb_log_lines.parquet").count()
+
+
+def test_line_numbers_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="opslake-split-")
+    with open(os.path.join(root, "big.log"), "w") as f:
+        for i in range(1, 20001):
+            f.write(f"line {i:06d} " + "x" * 40 + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024))
+    try:
+        lines = read_log_files(spark, root)
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r.line == f"line {r.line_no:06d} " + "x" * 40 for r in rows)

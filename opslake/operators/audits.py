@@ -118,9 +118,11 @@ def security_group_rules(exports: DataFrame, cidr: str = OPEN_CIDR) -> DataFrame
         _is_open(F.col("rule"), cidr).alias("is_open"))
 
 
-def access_key_owners(exports: DataFrame) -> DataFrame:
-    """Owner of every access key among the listed users of the same account."""
+def access_key_owners(exports: DataFrame, key_id: str | None = None) -> DataFrame:
+    """Owner of every access key (or of ``key_id`` only) among the listed users of the same account."""
     keys = current_documents(exports, "access_key")
+    if key_id is not None:
+        keys = keys.where(F.col("key_id") == F.lit(key_id))
     users = current_documents(exports, "user").select("account", "user_name")
     return keys.join(users, ["account", "user_name"], "left_semi").select("key_id", "user_name", "status", "account")
 

@@ -42,8 +42,10 @@ def live_cells(mutations: DataFrame) -> DataFrame:
     return live.select(*CELL_KEYS, F.col("_put.value").alias("value"), F.col("_put.seq").alias("seq"))
 
 
-def scan_rows(cells: DataFrame) -> DataFrame:
-    """One row per live row key with a ``family:qualifier`` -> value map."""
+def scan_rows(cells: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per live row key (or per key of ``keys``) with a ``family:qualifier`` -> value map."""
+    if keys is not None:
+        cells = cells.join(keys.select("row_key"), "row_key", "left_semi")
     # A missing family or qualifier reads as empty text, so every name keeps its ':'.
     column = F.concat(F.coalesce(F.col("family"), F.lit("")), F.lit(":"), F.coalesce(F.col("qualifier"), F.lit("")))
     named = cells.select("row_key", column.alias("column"), "value", "seq")

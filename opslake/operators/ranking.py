@@ -20,6 +20,16 @@ def top_n(df: DataFrame, measure: str, keys: Sequence[str], n: int = 10) -> Data
     return df.orderBy(*order).limit(n)
 
 
+def latest_by_key(df: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+    """The row with the highest ``seq`` per key: last write wins.
+
+    ``max_by`` combines map-side, so a key written many times costs no skew.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(seq)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.operators.ranking import latest_by_key
+
 # Fixed schema per document kind: output column -> (JSON path, Spark type).
 KIND_FIELDS: dict[str, dict[str, tuple[str, str]]] = {
     "instance": {
@@ -109,13 +111,8 @@ def documents_of_kind(exports: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_by_identity(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per identity: the document with the highest doc_id.
-
-    ``max_by`` combines map-side, so an identity exported many times costs no skew.
-    """
-    rest = [c for c in docs.columns if c not in keys]
-    latest = docs.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("doc_id")).alias("_doc"))
-    return latest.select(*keys, *[F.col("_doc")[c].alias(c) for c in rest]).select(*docs.columns)
+    """One row per identity: the document with the highest doc_id."""
+    return latest_by_key(docs, keys, "doc_id")
 
 
 def current_documents(exports: DataFrame, kind: str) -> DataFrame:

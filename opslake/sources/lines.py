@@ -35,3 +35,16 @@ def read_log_files(spark: SparkSession, path: str | list[str], recursive: bool =
     numbered = staged.join(offsets, ["file_name", "_start"])
     line_no = F.col("_offset") + F.col("_read") - F.col("_first") + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
+
+
+def list_files(spark: SparkSession, root: str, recursive: bool = True, name_glob: str | None = None) -> DataFrame:
+    """A file listing as a table: path, size in bytes and modification time.
+
+    Only file metadata is read (the content column is never selected, so it is
+    pruned).  Spark skips names starting with ``_`` or ``.`` and omits empty
+    files; an inventory export gives exact counts where that matters.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    return reader.load(root).select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))

@@ -180,3 +180,22 @@ def test_line_numbers_across_splits(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.line == f"line {r.line_no:06d} " + "x" * 40 for r in rows)
+
+
+def test_list_files_and_key_filters(spark):
+    from opslake.operators import cells as cell_ops
+    from opslake.operators.ranking import latest_by_key
+    from opslake.sources.lines import list_files
+    root = tempfile.mkdtemp(prefix="opslake-list-")
+    os.makedirs(os.path.join(root, "a"))
+    for name, body in (("a/one.txt", "abc"), ("two.bin", "hello")):
+        with open(os.path.join(root, name), "w") as f:
+            f.write(body)
+    listing = {os.path.basename(r.path): r.size for r in list_files(spark, root).collect()}
+    assert listing == {"one.txt": 3, "two.bin": 5}
+    df = spark.createDataFrame([("k", 1, "old"), ("k", 3, "new"), ("j", 2, "only")], "key string, seq int, v string")
+    assert {r.key: r.v for r in latest_by_key(df, ["key"], "seq").collect()} == {"k": "new", "j": "only"}
+    cells = spark.createDataFrame([("r1", "f", "q", "v", 1), ("r2", "f", "q", "w", 2)],
+                                  "row_key string, family string, qualifier string, value string, seq bigint")
+    picked = cell_ops.scan_rows(cells, spark.createDataFrame([("r2",)], "row_key string")).collect()
+    assert [(r.row_key, r.cells) for r in picked] == [("r2", {"f:q": "w"})]

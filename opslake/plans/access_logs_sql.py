@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the access-log jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the access-log jobs return.
 
 Each constant reads the raw line tables registered as views under their own
 names and computes a job's result directly from the grammars, without any of

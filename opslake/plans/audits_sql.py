@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit jobs over exported API documents."""
+"""Expected-result SQL (DuckDB dialect) for the audit jobs over exported API documents."""
 
 from opslake.plans.audits import (ADMIN_TEAM, NEW_TOPIC, REQUIRED_TEAM, SANITIZE_ORG, TOPIC, TOPIC_ORG,
                                   TOPIC_PERMISSION, TOPIC_TEAM)

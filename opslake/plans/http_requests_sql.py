@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the captured-request and call-timing jobs."""
+"""Expected-result SQL (DuckDB dialect) for the captured-request and call-timing jobs."""
 
 from opslake.plans.http_requests import ALLOWED_HEADERS, REPLAY_MARKER, REPLAY_TARGET
 

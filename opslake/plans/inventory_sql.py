@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the inventory jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the inventory jobs return."""
 
 from opslake.functions.inventory import (AGE_COLUMNS, AGE_LABELS, SIZE_BOUNDS, SIZE_COLUMNS, SIZE_LABELS,
                                          age_cuts)

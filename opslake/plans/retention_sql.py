@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the key-value, wide-column and metric jobs."""
+"""Expected-result SQL (DuckDB dialect) for the key-value, wide-column and metric jobs."""
 
 from opslake.functions.time import epoch_micros
 from opslake.operators.keyvalue import EXPIRE_BELOW_SECONDS

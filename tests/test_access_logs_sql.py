@@ -1,4 +1,4 @@
-"""Every access-log job agrees with its reference SQL on the whole sf0.01 tables and the odd tables."""
+"""Every access-log job agrees with its expected-result SQL on the whole sf0.01 tables and the odd tables."""
 
 import pytest
 
@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, sql):
+def test_matches_expected_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duck(data_dir), sql)

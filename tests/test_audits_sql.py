@@ -1,4 +1,4 @@
-"""Audit jobs agree with their reference SQL on whole tables."""
+"""Audit jobs agree with their expected-result SQL on whole tables."""
 
 import pytest
 
@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, sql):
+def test_matches_expected_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duck(data_dir), sql)

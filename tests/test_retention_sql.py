@@ -1,4 +1,4 @@
-"""Key-value, wide-column and metric jobs agree with their reference SQL on whole tables."""
+"""Key-value, wide-column and metric jobs agree with their expected-result SQL on whole tables."""
 
 import pytest
 
@@ -31,6 +31,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"case{i}" for i in range(len(CASES))])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

@@ -95,7 +95,7 @@ def test_cdn_grammar(spark):
 
 
 def test_size_ranges(spark):
-    # Reference vectors: bytes -> label.
+    # Known vectors: bytes -> label.
     cases = [(512, "<1KB"), (1500, "1KB-10KB"), (10240, "10KB-100KB"), (102450, "100KB-1MB"),
              (1048577, "1MB-10MB"), (104857599, "10MB-100MB"), (104857600, "100MB-1GB"),
              (1073741855, "1GB-10GB"), (10737418245, "10GB-100GB"), (207374182400, "100GB+")]

@@ -289,3 +289,28 @@ def test_unmonitored_and_rules(spark):
     assert missing == {"i-2": "hostname: h2 (i-2)"}
     rules = security_group_rules(exports).orderBy("rule_no").collect()
     assert [(r.group_id, r.rule_no, r.is_open) for r in rules] == [("sg-1", 1, True), ("sg-1", 2, False)]
+
+
+def test_long_uri_is_clipped_after_encoding(spark):
+    # Made-up line with a very long, partly non-ASCII path.
+    path = "/" + "é" * 300
+    line = ('2024-01-05T01:02:03.5Z lb1 192.0.2.1:1 10.0.0.1:80 0.1 0.1 0.1 200 200 1 1 '
+            f'"GET http://h.example{path}?q=1 HTTP/1.1" "a" - -')
+    uri = logs.parse_lb_lines(_lines(spark, [line])).first().uri
+    assert len(uri) == 511 and uri == ("/" + "%C3%A9" * 300 + "?q=1")[:511]
+
+
+def test_top_ten_ties_break_on_keys(spark):
+    from opslake.operators.ranking import top_n
+    counts = spark.createDataFrame([(k, 5) for k in "lkjihgfedcba"] + [(None, 5), ("z", 9)],
+                                   "source_ip string, nbrcalls bigint")
+    got = [r.source_ip for r in top_n(counts, "nbrcalls", ["source_ip"], 10).collect()]
+    assert got == ["z", None, "a", "b", "c", "d", "e", "f", "g", "h"]
+
+
+def test_expiry_days_in_utc(spark):
+    records = spark.createDataFrame([("a", 0), ("b", 86399), ("c", 86400), ("d", None)],
+                                    "digest string, ttl_seconds bigint").withColumn("namespace", F.lit("n")).withColumn(
+        "set_name", F.lit(None).cast("string"))
+    days = {r.expiry_day: r.records for r in kv.keys_per_expiry_day(records, dt.datetime(2026, 12, 1, tzinfo=UTC)).collect()}
+    assert days == {dt.date(2026, 12, 1): 2, dt.date(2026, 12, 2): 1, None: 1}

@@ -104,20 +104,25 @@ def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return rows
 
 
+# Headers of the three density CSV files: per namespace, per metric, per dimension.
+NAMESPACE_DENSITY_HEADER = ["Namespace", "Number of datapoints"]
+METRIC_DENSITY_HEADER = ["Namespace", "Metric", "Number of datapoints"]
+DIMENSION_DENSITY_HEADER = ["Namespace", "Metric", "Dimension Name", "Dimension Value", "Number of datapoints"]
+
+
 def metric_density_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Density per dimension, metric and namespace in long form, and three headed CSVs."""
     out = _out(spark, "metric_density", out_dir)
     metric_ops.density_long_form(metrics.density_by_dimension(spark, data_dir)).write.parquet(f"{out}/long_form")
     long_form = spark.read.parquet(f"{out}/long_form")
     level = F.col("level")
-    write_headed_csv(long_form.where(level == "namespace").select("namespace", "datapoints")
-                     .orderBy("namespace"), f"{out}/namespaces.csv", ["Namespace", "Datapoints"])
-    write_headed_csv(long_form.where(level == "metric").select("namespace", "metric", "datapoints")
-                     .orderBy("namespace", "metric"), f"{out}/metrics.csv", ["Namespace", "Metric", "Datapoints"])
-    write_headed_csv(long_form.where(level == "dimension")
-                     .select("namespace", "metric", "dim_name", "dim_value", "datapoints")
-                     .orderBy("namespace", "metric", "dim_name", "dim_value"), f"{out}/dimensions.csv",
-                     ["Namespace", "Metric", "DimensionName", "DimensionValue", "Datapoints"])
+    write_headed_csv(long_form.where(level == "namespace").select("namespace", "datapoints"),
+                     f"{out}/namespaces.csv", NAMESPACE_DENSITY_HEADER, ["namespace"])
+    write_headed_csv(long_form.where(level == "metric").select("namespace", "metric", "datapoints"),
+                     f"{out}/metrics.csv", METRIC_DENSITY_HEADER, ["namespace", "metric"])
+    dims = ["namespace", "metric", "dim_name", "dim_value"]
+    write_headed_csv(long_form.where(level == "dimension").select(*dims, "datapoints"), f"{out}/dimensions.csv",
+                     DIMENSION_DENSITY_HEADER, dims)
     return long_form
 
 
@@ -195,6 +200,22 @@ def request_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/plan")
 
 
+# Header of the per-call timing CSV, one name per timing column in order.
+HTTP_PHASE_HEADER = ["DNS step duration", "DNS connection shared", "time_namelookup", "Connect step duration",
+                     "time_connect", "TLS step duration", "Headers sent after", "Full request sent after",
+                     "time_pretransfer", "First byte received after", "time_starttransfer", "time_total",
+                     "num_connects"]
+
+
+def http_phase_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-call phase timings, also written as a headed CSV in call order."""
+    out = _out(spark, "http_phases", out_dir)
+    timings = http_requests.http_phase_timings(spark, data_dir)
+    # The call id orders the rows; the CSV holds the timing columns only.
+    write_headed_csv(timings, f"{out}/timings.csv", HTTP_PHASE_HEADER, ["call_id"], columns=timings.columns[1:])
+    return timings
+
+
 # ---------------------------------------------------------------------------
 # Audits with outputs.
 
@@ -221,7 +242,7 @@ def unmonitored_instances_report(spark: SparkSession, data_dir: str, out_dir: st
     """Live instances without a monitoring client, written as a headed CSV."""
     out = _out(spark, "unmonitored", out_dir)
     report = audits.unmonitored_instances(spark, data_dir)
-    write_headed_csv(report.orderBy("instance_id"), f"{out}/report.csv")
+    write_headed_csv(report, f"{out}/report.csv", order_by=["instance_id"])
     return report
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.operators.reports import CSV_OPTIONS, Section, csv_line
+from opslake.operators.reports import Section, csv_line
 
 _TITLE, _HEADER, _ROWS, _BLANK = 0, 1, 2, 3
 
@@ -45,11 +45,32 @@ def write_sectioned_csv(rows: DataFrame, sections: DataFrame, path: str, keep_em
 
 
 def write_headed_csv(df: DataFrame, path: str, header: Sequence[str] | None = None,
-                     partition_by: Sequence[str] = ()) -> str:
-    """A headed CSV (one folder; per partition value with ``partition_by``)."""
-    out = df.toDF(*header) if header else df
-    writer = out.write.mode("overwrite").option("header", True).options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+                     order_by: Sequence[str] = (), partition_by: Sequence[str] = (),
+                     columns: Sequence[str] | None = None) -> str:
+    """A headed CSV as an ordered folder of part files: one header line, then the rows
+    sorted by ``order_by``; with ``partition_by``, one such folder per partition value.
+    ``columns`` are the CSV fields (default: every column but the partition ones).
+
+    Spark's own CSV writer repeats the header in every part file, so the lines are
+    built with ``to_csv`` and written as text instead.
+    """
+    parts = list(partition_by)
+    values = list(columns) if columns else [c for c in df.columns if c not in parts]
+    names = list(header) if header else values
+    body = df.select(*parts, F.lit(1).alias("_kind"), *[F.col(c) for c in order_by],
+                     csv_line(*[F.col(c) for c in values]).alias("value"))
+    head_line = F.lit(",".join(names)).alias("value")
+    if parts:
+        heads = df.select(*parts).distinct().select(*parts, F.lit(0).alias("_kind"),
+                                                    *[F.lit(None).alias(c) for c in order_by], head_line)
+    else:
+        heads = df.sparkSession.range(1).select(F.lit(0).alias("_kind"), *[F.lit(None).alias(c) for c in order_by],
+                                                head_line)
+    rows = heads.unionByName(body.select(*heads.columns))
+    ordered = rows.orderBy(*[F.col(c).asc_nulls_first() for c in parts], "_kind",
+                           *[F.col(c).asc_nulls_first() for c in order_by])
+    writer = ordered.select(*parts, "value").write.mode("overwrite")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.text(path)
     return path

@@ -199,3 +199,27 @@ def test_list_files_and_key_filters(spark):
                                   "row_key string, family string, qualifier string, value string, seq bigint")
     picked = cell_ops.scan_rows(cells, spark.createDataFrame([("r2",)], "row_key string")).collect()
     assert [(r.row_key, r.cells) for r in picked] == [("r2", {"f:q": "w"})]
+
+
+def test_headed_csv_outputs(spark, sf001):
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-headed-")
+    jobs.http_phase_report(spark, sf001, out)
+    first = _read_text(out + "/timings.csv").split("\n")[0]
+    assert first == ",".join(jobs.HTTP_PHASE_HEADER)
+    jobs.metric_density_report(spark, sf001, out + "/m")
+    assert _read_text(out + "/m/namespaces.csv").split("\n")[0] == "Namespace,Number of datapoints"
+
+
+def test_headed_csv_has_one_header(spark):
+    from opslake.plans.reports import write_headed_csv
+    out = tempfile.mkdtemp(prefix="opslake-one-header-")
+    df = spark.range(0, 2000).select(F.col("id"), (F.col("id") % 3).alias("g")).repartition(6)
+    write_headed_csv(df, out + "/a", ["Id", "Group"], ["id"])
+    lines = _read_text(out + "/a").splitlines()
+    assert lines[0] == "Id,Group" and lines.count("Id,Group") == 1
+    assert [int(x.split(",")[0]) for x in lines[1:]] == list(range(2000))
+    write_headed_csv(df, out + "/b", ["Id"], ["id"], partition_by=["g"])
+    for g in range(3):
+        part = _read_text(f"{out}/b/g={g}").splitlines()
+        assert part[0] == "Id" and part.count("Id") == 1 and len(part) == 1 + len([i for i in range(2000) if i % 3 == g])

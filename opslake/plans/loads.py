@@ -54,6 +54,13 @@ def read_log_table(spark: SparkSession, target: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
+def register_log_table(spark: SparkSession, target: str, schema: StructType, view: str) -> DataFrame:
+    """Expose a loaded log table as a temporary view for ad-hoc SQL with ``spark.sql``."""
+    table = read_log_table(spark, target, schema)
+    table.createOrReplaceTempView(view)
+    return table
+
+
 def load_lb_log_files(spark: SparkSession, input_dir: str, target: str, quarantine: str) -> None:
     """Load every load-balancer log file under ``input_dir`` (recursively)."""
     load_lines(read_log_files(spark, input_dir), ops.classify_lb_lines, ops.LB_COLUMNS, target, quarantine)

@@ -223,3 +223,13 @@ def test_headed_csv_has_one_header(spark):
     for g in range(3):
         part = _read_text(f"{out}/b/g={g}").splitlines()
         assert part[0] == "Id" and part.count("Id") == 1 and len(part) == 1 + len([i for i in range(2000) if i % 3 == g])
+
+
+def test_ad_hoc_sql_on_loaded_table(spark, sf001):
+    out = tempfile.mkdtemp(prefix="opslake-adhoc-")
+    loads.load_lines(lb_lines(spark, sf001), logs.classify_lb_lines, logs.LB_COLUMNS, out + "/t", out + "/q")
+    loads.register_log_table(spark, out + "/t", loads.LB_TABLE_SCHEMA, "lb_requests")
+    per_day_ip = spark.sql("SELECT year, month, day, source_ip, count(*) AS n FROM lb_requests "
+                           "GROUP BY year, month, day, source_ip ORDER BY n")
+    from opslake.plans.access_logs import lb_day_ip
+    assert sorted(map(tuple, per_day_ip.collect()), key=repr) == sorted(map(tuple, lb_day_ip(spark, sf001).collect()), key=repr)

@@ -1,9 +1,11 @@
 """Log loading jobs: parse line tables into date-partitioned request tables.
 
-The parse runs once per line: the classified lines are persisted while the
-parsed rows are appended to the log table (partitioned by year, month, day)
-and the rejected lines to the quarantine, then released.  A lost executor
-only means its persisted blocks are recomputed from the source.
+A load is one pass and one write: every line is parsed once, and each output
+row is routed by a ``dest`` partition value -- ``table`` for parsed requests
+(partitioned further by year, month and day) and ``quarantine`` for rejected
+lines (a line whose time is unreadable goes to both).  So under a load folder
+``<root>/dest=table`` is the log table and ``<root>/dest=quarantine`` the
+quarantine; nothing is cached and no line is parsed twice.
 """
 
 from __future__ import annotations
@@ -34,19 +36,36 @@ CDN_TABLE_SCHEMA = _schema(ops.CDN_COLUMNS, ["year", "month", "day", "hour"], ["
 QUARANTINE_SCHEMA = _schema(ops.REJECT_COLUMNS, [], ["line_no"])
 
 
+TABLE_DIR = "dest=table"
+QUARANTINE_DIR = "dest=quarantine"
+
+
 def load_lines(lines: DataFrame, classify: Callable[[DataFrame], DataFrame], columns: Sequence[str],
-               target: str, quarantine: str) -> None:
-    """Append parsed rows to ``target`` (created when absent) and rejected lines to ``quarantine``.
+               root: str) -> None:
+    """Append parsed rows to the log table and rejected lines to the quarantine under ``root``.
 
-    The table has no key, so loading the same lines twice appends them twice.
+    Both are created when absent.  The table has no key, so loading the same
+    lines twice appends them twice.
     """
-    classified = classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (ops.parsed_rows(classified, columns).write.mode("append").partitionBy(*DATE_PARTITIONS)
-         .parquet(target))
-        ops.rejected_rows(classified).write.mode("append").parquet(quarantine)
-    finally:
-        classified.unpersist()
+    classified = classify(lines)
+    in_table = F.col("matched")
+    in_quarantine = ~F.col("matched") | F.col("year").isNull()
+    dest = F.filter(F.array(F.when(in_table, F.lit("table")), F.when(in_quarantine, F.lit("quarantine"))),
+                    lambda d: d.isNotNull())
+    reason = F.when(~F.col("matched"), F.lit("grammar")).otherwise(F.lit("timestamp"))
+    routed = classified.select("*", reason.alias("_reason"), F.explode(dest).alias("dest"))
+    for_table = F.col("dest") == F.lit("table")
+    out = routed.select(
+        *[F.when(for_table, F.col(c)).alias(c) if c not in ("file_name", "line_no") else F.col(c) for c in columns],
+        F.when(~for_table, F.col("line")).alias("line"), F.when(~for_table, F.col("_reason")).alias("reason"),
+        "dest")
+    out.write.mode("append").partitionBy("dest", *DATE_PARTITIONS).parquet(root)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of the loads under ``root``: file_name, line_no, line, reason."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/{QUARANTINE_DIR}").select(
+        *QUARANTINE_SCHEMA.fieldNames())
 
 
 def read_log_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
@@ -61,30 +80,28 @@ def register_log_table(spark: SparkSession, target: str, schema: StructType, vie
     return table
 
 
-def load_lb_log_files(spark: SparkSession, input_dir: str, target: str, quarantine: str) -> None:
-    """Load every load-balancer log file under ``input_dir`` (recursively)."""
-    load_lines(read_log_files(spark, input_dir), ops.classify_lb_lines, ops.LB_COLUMNS, target, quarantine)
+def load_lb_log_files(spark: SparkSession, input_dir: str, root: str) -> None:
+    """Load every load-balancer log file under ``input_dir`` (recursively) into ``root``."""
+    load_lines(read_log_files(spark, input_dir), ops.classify_lb_lines, ops.LB_COLUMNS, root)
 
 
-def load_cdn_log_files(spark: SparkSession, input_dir: str, target: str, quarantine: str) -> None:
-    """Load every gzipped CDN log file under ``input_dir`` (recursively)."""
-    load_lines(read_log_files(spark, input_dir, name_glob="*.gz"), ops.classify_cdn_lines, ops.CDN_COLUMNS,
-               target, quarantine)
+def load_cdn_log_files(spark: SparkSession, input_dir: str, root: str) -> None:
+    """Load every gzipped CDN log file under ``input_dir`` (recursively) into ``root``."""
+    load_lines(read_log_files(spark, input_dir, name_glob="*.gz"), ops.classify_cdn_lines, ops.CDN_COLUMNS, root)
 
 
 def lb_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the load-balancer line table into a new partitioned table; returns what was written."""
-    out = fresh_dir(spark, "lb_log_load")
-    load_lines(lb_lines(spark, data_dir), ops.classify_lb_lines, ops.LB_COLUMNS, f"{out}/table", f"{out}/quarantine")
-    return read_log_table(spark, f"{out}/table", LB_TABLE_SCHEMA)
+    root = fresh_dir(spark, "lb_log_load")
+    load_lines(lb_lines(spark, data_dir), ops.classify_lb_lines, ops.LB_COLUMNS, root)
+    return read_log_table(spark, f"{root}/{TABLE_DIR}", LB_TABLE_SCHEMA)
 
 
 def cdn_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CDN line table into a new partitioned table; returns what was written."""
-    out = fresh_dir(spark, "cdn_log_load")
-    load_lines(cdn_lines(spark, data_dir), ops.classify_cdn_lines, ops.CDN_COLUMNS, f"{out}/table",
-               f"{out}/quarantine")
-    return read_log_table(spark, f"{out}/table", CDN_TABLE_SCHEMA)
+    root = fresh_dir(spark, "cdn_log_load")
+    load_lines(cdn_lines(spark, data_dir), ops.classify_cdn_lines, ops.CDN_COLUMNS, root)
+    return read_log_table(spark, f"{root}/{TABLE_DIR}", CDN_TABLE_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -58,13 +58,16 @@ def test_read_log_files_recursive_gzip(spark):
     lines = read_log_files(spark, root)
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
     assert [(n, i) for n, i, _ in got] == [("nested.log.gz", i) for i in range(1, 5)] + [("top.log", i) for i in range(1, 4)]
-    target, quarantine = root + "/out/table", root + "/out/quarantine"
-    loads.load_lb_log_files(spark, root + "/2024", target, quarantine)
-    loads.load_lb_log_files(spark, root + "/2024", target, quarantine)
-    table = loads.read_log_table(spark, target, loads.LB_TABLE_SCHEMA)
+    out = root + "/out"
+    loads.load_lb_log_files(spark, root + "/2024", out)
+    loads.load_lb_log_files(spark, root + "/2024", out)
+    table = loads.read_log_table(spark, out + "/" + loads.TABLE_DIR, loads.LB_TABLE_SCHEMA)
     # No key: loading the same files twice appends them twice.
     assert table.count() == 2 * 3
-    assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["grammar", "grammar", "timestamp", "timestamp"]
+    quarantine = loads.read_quarantine(spark, out).collect()
+    assert sorted(r.reason for r in quarantine) == ["grammar", "grammar", "timestamp", "timestamp"]
+    assert all(r.line for r in quarantine)
+    assert table.where("year IS NULL").count() == 2
 
 
 def test_cdn_files_need_gz(spark):
@@ -73,8 +76,8 @@ def test_cdn_files_need_gz(spark):
         f.write("\n".join(CDN_LINES) + "\n")
     with open(os.path.join(root, "ignored.log"), "w") as f:
         f.write(CDN_LINES[0] + "\n")
-    loads.load_cdn_log_files(spark, root, root + "/t", root + "/q")
-    assert loads.read_log_table(spark, root + "/t", loads.CDN_TABLE_SCHEMA).count() == 3
+    loads.load_cdn_log_files(spark, root, root + "/out")
+    assert loads.read_log_table(spark, root + "/out/" + loads.TABLE_DIR, loads.CDN_TABLE_SCHEMA).count() == 3
 
 
 def _dated(spark, days):
@@ -227,8 +230,11 @@ def test_headed_csv_has_one_header(spark):
 
 def test_ad_hoc_sql_on_loaded_table(spark, sf001):
     out = tempfile.mkdtemp(prefix="opslake-adhoc-")
-    loads.load_lines(lb_lines(spark, sf001), logs.classify_lb_lines, logs.LB_COLUMNS, out + "/t", out + "/q")
-    loads.register_log_table(spark, out + "/t", loads.LB_TABLE_SCHEMA, "lb_requests")
+    loads.load_lines(lb_lines(spark, sf001), logs.classify_lb_lines, logs.LB_COLUMNS, out)
+    loads.register_log_table(spark, out + "/" + loads.TABLE_DIR, loads.LB_TABLE_SCHEMA, "lb_requests")
+    rejected = loads.read_quarantine(spark, out)
+    assert rejected.exceptAll(logs.lb_rejected_lines(lb_lines(spark, sf001))).count() == 0
+    assert logs.lb_rejected_lines(lb_lines(spark, sf001)).exceptAll(rejected).count() == 0
     per_day_ip = spark.sql("SELECT year, month, day, source_ip, count(*) AS n FROM lb_requests "
                            "GROUP BY year, month, day, source_ip ORDER BY n")
     from opslake.plans.access_logs import lb_day_ip

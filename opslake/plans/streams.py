@@ -10,39 +10,41 @@ from opslake.session import fresh_dir
 from opslake.streaming.ingest import ingest_line_files, read_ingested
 
 
-def _lb_transform(lines: DataFrame):
-    classified = ops.classify_lb_lines(lines)
+def _lb_outputs(classified: DataFrame):
     return ops.parsed_rows(classified, ops.LB_COLUMNS), ops.rejected_rows(classified)
 
 
-def _cdn_transform(lines: DataFrame):
-    classified = ops.classify_cdn_lines(lines)
+def _cdn_outputs(classified: DataFrame):
     return ops.parsed_rows(classified, ops.CDN_COLUMNS), ops.rejected_rows(classified)
 
 
-def _capture_transform(lines: DataFrame):
+def _capture_outputs(lines: DataFrame):
     return req.decode_requests(lines), req.rejected_captures(lines)
 
 
+def _lines_as_they_are(lines: DataFrame) -> DataFrame:
+    return lines
+
+
 def ingest_lb_logs(spark: SparkSession, source_dir: str, out_dir: str, name_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest new load-balancer line files under ``source_dir`` into ``out_dir``; returns all ingested rows."""
     ingest_line_files(spark, source_dir, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
-                      _lb_transform, name_glob, max_files_per_trigger, ("year", "month", "day"))
+                      ops.classify_lb_lines, _lb_outputs, name_glob, max_files_per_trigger, ("year", "month", "day"))
     return read_ingested(spark, f"{out_dir}/table", ops.LB_COLUMNS)
 
 
 def ingest_cdn_logs(spark: SparkSession, source_dir: str, out_dir: str, name_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     ingest_line_files(spark, source_dir, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
-                      _cdn_transform, name_glob, max_files_per_trigger, ("year", "month", "day"))
+                      ops.classify_cdn_lines, _cdn_outputs, name_glob, max_files_per_trigger, ("year", "month", "day"))
     return read_ingested(spark, f"{out_dir}/table", ops.CDN_COLUMNS)
 
 
 def ingest_captures(spark: SparkSession, source_dir: str, out_dir: str, name_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     ingest_line_files(spark, source_dir, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
-                      _capture_transform, name_glob, max_files_per_trigger)
+                      _lines_as_they_are, _capture_outputs, name_glob, max_files_per_trigger)
     return read_ingested(spark, f"{out_dir}/table", req.DECODED_COLUMNS)
 
 

@@ -33,14 +33,16 @@ def _seen_files(spark: SparkSession, index: str, batch_id: int) -> DataFrame | N
 
 
 def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarantine: str, checkpoint: str,
-                      transform: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
+                      prepare: Callable[[DataFrame], DataFrame],
+                      outputs: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
                       name_glob: str | None = None, max_files_per_trigger: int | None = None,
                       partition_by: tuple[str, ...] = ()) -> None:
     """Process every not yet processed file under ``source_dir`` and stop.
 
-    ``transform`` turns the new lines into (rows for ``target``, rejected rows
-    for ``quarantine`` or None).  Rows are written under ``batch_id`` and then
-    ``partition_by``.
+    ``prepare`` turns the batch's new lines into one intermediate table (kept
+    for the batch, so each line is processed once); ``outputs`` splits it into
+    (rows for ``target``, rejected rows for ``quarantine``).  Rows are written
+    under ``batch_id`` and then ``partition_by``.
     """
     reader = spark.readStream.schema(LINE_FILE_SCHEMA)
     if name_glob:
@@ -56,19 +58,18 @@ def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarant
         seen = _seen_files(batch.sparkSession, index, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, "file_name", "left_anti")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = prepare(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows, rejected = transform(fresh)
+            rows, rejected = outputs(prepared)
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partition_by).parquet(target))
-            if rejected is not None:
-                (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+            (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
             # Written last: a batch counts as done for later batches only once its rows are in.
-            (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            (prepared.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index))
         finally:
-            fresh.unpersist()
+            prepared.unpersist()
 
     query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -280,3 +280,8 @@ def file_deliveries(lines: DataFrame) -> DataFrame:
     per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
     return per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.max("_copies").alias("deliveries"))
+
+
+def reject_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected lines per (file_name, reason), repeats counted."""
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -74,3 +74,13 @@ def density_long_form(by_dimension: DataFrame) -> DataFrame:
         F.col("_gid") == 3, F.lit("namespace"))
     return agg.select(level.alias("level"), "namespace", "metric", F.col("_dim.dim_name").alias("dim_name"),
                       F.col("_dim.dim_value").alias("dim_value"), "datapoints").where(F.col("level").isNotNull())
+
+
+def unlisted_series_points(listing: DataFrame, points: DataFrame) -> DataFrame:
+    """Points of series that no listed metric names, per series: the density reports ignore them.
+
+    The series list is joined with an anti join, so listed series never move
+    past their map-side de-duplication.
+    """
+    counts = points.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("points"))
+    return counts.join(metric_series_list(listing), SERIES_KEYS, "left_anti")

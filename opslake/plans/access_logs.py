@@ -138,3 +138,18 @@ def cdn_bytes_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 def lb_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load-balancer log file: its lines and how many times it was delivered."""
     return ops.file_deliveries(read_table(spark, data_dir, "lb_log_lines").select("file_name", "line_no"))
+
+
+def cdn_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CDN log file: its lines and how many times it was delivered."""
+    return ops.file_deliveries(read_table(spark, data_dir, "cdn_log_lines").select("file_name", "line_no"))
+
+
+def capture_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request-capture file: its lines and how many times it was delivered."""
+    return ops.file_deliveries(read_table(spark, data_dir, "request_captures").select("file_name", "line_no"))
+
+
+def lb_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected load-balancer lines per file and reason, to find broken or truncated files."""
+    return ops.reject_summary(ops.lb_rejected_lines(lb_lines(spark, data_dir)))

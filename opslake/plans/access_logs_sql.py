@@ -224,3 +224,9 @@ LB_FILE_DELIVERIES_SQL = """
 SELECT file_name, CAST(count(*) AS BIGINT) AS lines, CAST(max(copies) AS BIGINT) AS deliveries
 FROM (SELECT file_name, line_no, count(*) AS copies FROM lb_log_lines GROUP BY ALL) GROUP BY file_name
 """
+
+CDN_FILE_DELIVERIES_SQL = LB_FILE_DELIVERIES_SQL.replace("lb_log_lines", "cdn_log_lines")
+CAPTURE_FILE_DELIVERIES_SQL = LB_FILE_DELIVERIES_SQL.replace("lb_log_lines", "request_captures")
+LB_REJECT_SUMMARY_SQL = f"""
+SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines FROM ({LB_REJECTED_LINES_SQL}) GROUP BY ALL
+"""

@@ -39,3 +39,8 @@ def density_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.density_long_form(density_by_dimension(spark, data_dir))
+
+
+def metric_unlisted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with points but no listed metric, with their number of points."""
+    return ops.unlisted_series_points(_listing(spark, data_dir), _points(spark, data_dir))

@@ -108,3 +108,12 @@ SELECT 'dimension' AS level, namespace, metric, dim_name, dim_value, datapoints
 UNION ALL SELECT 'metric', namespace, metric, NULL, NULL, CAST(sum(datapoints) AS BIGINT) FROM d GROUP BY ALL
 UNION ALL SELECT 'namespace', namespace, NULL, NULL, NULL, CAST(sum(datapoints) AS BIGINT) FROM d GROUP BY ALL
 """
+
+METRIC_UNLISTED_SERIES_SQL = f"""
+WITH s AS ({_SERIES})
+SELECT namespace, metric, dim_name, dim_value, CAST(count(*) AS BIGINT) AS points
+FROM metric_points p
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.namespace = p.namespace AND s.metric = p.metric
+                  AND s.dim_name = p.dim_name AND s.dim_value = p.dim_value)
+GROUP BY ALL
+"""

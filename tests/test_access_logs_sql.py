@@ -33,6 +33,9 @@ CASES = [
     ("cdn_bytes_by_bitrate", ref.CDN_BYTES_BY_BITRATE_SQL),
     ("cdn_bytes_by_agent", ref.CDN_BYTES_BY_AGENT_SQL),
     ("lb_file_deliveries", ref.LB_FILE_DELIVERIES_SQL),
+    ("cdn_file_deliveries", ref.CDN_FILE_DELIVERIES_SQL),
+    ("capture_file_deliveries", ref.CAPTURE_FILE_DELIVERIES_SQL),
+    ("lb_reject_summary", ref.LB_REJECT_SUMMARY_SQL),
 ]
 
 

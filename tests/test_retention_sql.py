@@ -26,6 +26,7 @@ CASES = [
     (metrics.density_by_metric, ref.DENSITY_BY_METRIC_SQL),
     (metrics.density_by_namespace, ref.DENSITY_BY_NAMESPACE_SQL),
     (metrics.density_long_form, ref.METRIC_DENSITY_REPORT_SQL),
+    (metrics.metric_unlisted_series, ref.METRIC_UNLISTED_SERIES_SQL),
 ]
 
 

@@ -81,17 +81,18 @@ def _positioned(rows: DataFrame) -> DataFrame:
 
 
 def _keep_top(rows: DataFrame, sections: Sequence[int], n: int) -> DataFrame:
-    """Keep the best ``n`` rows of each listed section (others untouched).
+    """Keep the best ``n`` rows of each listed section; other sections pass untouched.
 
-    ``row_number() <= n`` per section is planned with a per-task group limit
-    before the shuffle, so only ``n`` rows per task and section move.
+    Only the listed sections go through the per-section window, and
+    ``row_number() <= n`` is planned with a per-task group limit before the
+    shuffle, so at most ``n`` rows per task and section move.  The unlimited
+    sections never meet a window, so none of them lands in one task.
     """
-    ranked = rows.withColumn("_rank", F.when(
-        F.col("section").isin(list(sections)),
-        F.row_number().over(Window.partitionBy("section").orderBy(
-            *[F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)],
-            *[F.col(f"key_{i + 1}").asc_nulls_first() for i in range(_KEY_SLOTS)]))))
-    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= n)).drop("_rank")
+    listed = F.col("section").isin(list(sections))
+    order = ([F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)]
+             + [F.col(f"key_{i + 1}").asc_nulls_first() for i in range(_KEY_SLOTS)])
+    ranked = rows.where(listed).withColumn("_rank", F.row_number().over(Window.partitionBy("section").orderBy(*order)))
+    return rows.where(~listed).unionByName(ranked.where(F.col("_rank") <= n).drop("_rank"))
 
 
 def _lb_keys() -> dict[str, Column]:

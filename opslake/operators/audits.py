@@ -193,7 +193,9 @@ def admin_downgrades(exports: DataFrame, org: str, admin_team: str, permission:
     if not admin_team:
         return grants.limit(0).select("org", "repo", "team_id", F.lit(permission).alias("permission"))
     on_private = grants.join(private_repos(exports, org).select("org", "repo"), ["org", "repo"], "left_semi")
-    names = _teams(exports).select("team_id", F.col("team").alias("_team_name"))
+    # A few teams hold most grants: broadcast the (counted) team names so their
+    # grants are not gathered by team id.
+    names = broadcast_if_small(_teams(exports).select("team_id", F.col("team").alias("_team_name")))
     named = on_private.join(names, "team_id", "left")
     others = named.where(F.col("_team_name").isNull() | (F.col("_team_name") != F.lit(admin_team)))
     return others.select("org", "repo", "team_id", F.lit(permission).alias("permission"))

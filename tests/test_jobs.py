@@ -239,3 +239,51 @@ def test_ad_hoc_sql_on_loaded_table(spark, sf001):
                            "GROUP BY year, month, day, source_ip ORDER BY n")
     from opslake.plans.access_logs import lb_day_ip
     assert sorted(map(tuple, per_day_ip.collect()), key=repr) == sorted(map(tuple, lb_day_ip(spark, sf001).collect()), key=repr)
+
+
+def _sections(text):
+    """Split a sectioned CSV into (title, header, rows) triples."""
+    out = []
+    for block in text.split("\n\n"):
+        if block.strip("\n"):
+            lines = block.strip("\n").split("\n")
+            out.append((lines[0], lines[1], lines[2:]))
+    return out
+
+
+def test_lb_report_csv_layout(spark, sf001):
+    from opslake.operators.reports import LB_SECTIONS
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-lbcsv-")
+    table = jobs.lb_report(spark, sf001, out)
+    sections = _sections(_read_text(out + "/report.csv"))
+    assert [t for t, _, _ in sections] == [s.title for s in LB_SECTIONS]
+    assert [h for _, h, _ in sections] == [",".join(s.header) for s in LB_SECTIONS]
+    counts = {r.section: r.n for r in table.groupBy("section").count().withColumnRenamed("count", "n").collect()}
+    assert [len(rows) for _, _, rows in sections] == [counts.get(s.number, 0) for s in LB_SECTIONS]
+    assert all(counts.get(n, 0) <= 10 for n in range(4, 13))
+
+
+def test_empty_sections_are_kept(spark):
+    from opslake.operators.reports import LB_SECTIONS, lb_report
+    from opslake.plans.reports import section_frame, write_sectioned_csv
+    out = tempfile.mkdtemp(prefix="opslake-empty-")
+    # Made-up lines: only bot traffic, so every section is empty.
+    bots = [LB_LINES[1]]
+    parsed = logs.parse_lb_lines(spark.createDataFrame([("f", 1, bots[0])], "file_name string, line_no bigint, line string"))
+    report = lb_report(parsed)
+    write_sectioned_csv(report.select("section", "position", "line"), section_frame(spark, LB_SECTIONS), out + "/r")
+    sections = _sections(_read_text(out + "/r"))
+    assert len(sections) == 13 and all(not rows for _, _, rows in sections)
+
+
+def test_inventory_csv_order(spark, sf001):
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-invcsv-")
+    jobs.inventory_report(spark, sf001, out)
+    titles = [t for t, _, rows in _sections(_read_text(out + "/report.csv"))]
+    assert titles[:2] == ["Repartition of file sizes by buckets", "Repartition of file ages by buckets"]
+    details = titles[2:]
+    buckets = [t.split(" for bucket ")[1] for t in details]
+    assert buckets == sorted(buckets)
+    assert all(" for bucket " in t for t in details)

@@ -20,10 +20,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "opslake", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "opslake", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the library's defaults (``master=None`` keeps the environment's)."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

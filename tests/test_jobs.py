@@ -287,3 +287,13 @@ def test_inventory_csv_order(spark, sf001):
     buckets = [t.split(" for bucket ")[1] for t in details]
     assert buckets == sorted(buckets)
     assert all(" for bucket " in t for t in details)
+
+
+def test_command_line(spark, sf0001, capsys):
+    from opslake.__main__ import JOBS, main
+    assert main(["list"]) == 0
+    assert "lb_report" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="opslake-cli-") + "/r"
+    assert main(["run", "lb_top_short_uris", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["short_uri", "nbrcalls"]
+    assert len(JOBS) >= 90

@@ -13,10 +13,12 @@ from opslake.sources.tables import read_table, spread_small_input
 
 
 def lb_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load-balancer line table (file, line number, text), spread over the cluster for parsing."""
     return spread_small_input(read_table(spark, data_dir, "lb_log_lines").select("file_name", "line_no", "line"))
 
 
 def cdn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CDN line table (file, line number, text), spread over the cluster for parsing."""
     return spread_small_input(read_table(spark, data_dir, "cdn_log_lines").select("file_name", "line_no", "line"))
 
 
@@ -36,6 +38,7 @@ def cdn_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdn_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CDN lines failing the grammar or carrying an unreadable time, with the reason."""
     return ops.cdn_rejected_lines(cdn_lines(spark, data_dir))
 
 
@@ -63,18 +66,22 @@ def lb_response_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lb_top_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten client addresses sending the most non-bot requests."""
     return ops.lb_top_source_ips(_lb(spark, data_dir))
 
 
 def lb_top_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten full user agents with the most non-bot requests."""
     return ops.lb_top_user_agents(_lb(spark, data_dir))
 
 
 def lb_top_short_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product tokens (agent before its first space, then its first '(') with the most non-bot requests."""
     return ops.lb_top_short_agents(_lb(spark, data_dir))
 
 
 def lb_top_root_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten root paths (first segment, doubled slashes collapsed once) with the most non-bot requests."""
     return ops.lb_top_root_uris(_lb(spark, data_dir))
 
 
@@ -84,54 +91,67 @@ def lb_top_short_uris(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lb_top_raw_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten paths without query with the most non-bot requests."""
     return ops.lb_top_raw_uris(_lb(spark, data_dir))
 
 
 def lb_top_ip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten (client, balancer status, backend status) triples with the most non-bot requests."""
     return ops.lb_top_ip_codes(_lb(spark, data_dir))
 
 
 def lb_top_short_uri_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten (short path, balancer status, backend status) triples with the most non-bot requests."""
     return ops.lb_top_short_uri_codes(_lb(spark, data_dir))
 
 
 def lb_top_domain_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten (domain, balancer status, backend status) triples with the most non-bot requests."""
     return ops.lb_top_domain_codes(_lb(spark, data_dir))
 
 
 def lb_ok_domain_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (domain, full URI) the backend answered with 200, with its non-bot request count."""
     return ops.lb_ok_domain_uris(_lb(spark, data_dir))
 
 
 def lb_day_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per day and client address, bots included, fewest first."""
     return ops.lb_day_ip(_lb(spark, data_dir))
 
 
 def lb_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per path without query, bots included, fewest first."""
     return ops.lb_by_uri(_lb(spark, data_dir))
 
 
 def lb_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per agent prefix (text before ' ('), bots included, fewest first."""
     return ops.lb_by_agent(_lb(spark, data_dir))
 
 
 def lb_hourly_agent_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-bot requests per hour, agent prefix and path without query."""
     return ops.lb_hourly_agent_uri(_lb(spark, data_dir))
 
 
 def cdn_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and requests per day for successful non-bot video requests."""
     return ops.cdn_per_day(_cdn(spark, data_dir))
 
 
 def cdn_per_day_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and requests per day and user agent for successful non-bot video requests."""
     return ops.cdn_per_day_agent(_cdn(spark, data_dir))
 
 
 def cdn_bytes_by_bitrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and requests per rendition for successful non-bot video requests."""
     return ops.cdn_bytes_by_bitrate(_cdn(spark, data_dir))
 
 
 def cdn_bytes_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and requests per user agent for successful non-bot video requests."""
     return ops.cdn_bytes_by_agent(_cdn(spark, data_dir))
 
 

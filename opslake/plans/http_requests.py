@@ -15,15 +15,18 @@ REPLAY_TARGET = "replay.example.net:8080"
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request-capture line table, spread over the cluster for decoding."""
     return spread_small_input(
         read_table(spark, data_dir, "request_captures").select("file_name", "line_no", "line"))
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request URI and headers of every decodable capture line."""
     return ops.decode_requests(capture_lines(spark, data_dir))
 
 
 def rejected_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture lines whose payload cannot be decoded, with the reason."""
     return ops.rejected_captures(capture_lines(spark, data_dir))
 
 
@@ -39,10 +42,12 @@ def select_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GET calls replaying the captured requests against the replay host."""
     return ops.replay_plan(decode_requests(spark, data_dir), REPLAY_TARGET)
 
 
 def http_phase_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phase durations and offsets from the start of every timed call, in milliseconds."""
     return ops.http_phase_timings(read_table(spark, data_dir, "call_traces"))
 
 

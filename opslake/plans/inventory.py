@@ -31,30 +31,37 @@ def object_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bucket (listed buckets included): files, total GB and one count per size range."""
     return ops.size_histogram(_attributed(spark, data_dir), _buckets(spark, data_dir))
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bucket (listed buckets included): files and one count per age range at the report instant."""
     return ops.age_histogram(_attributed(spark, data_dir), _buckets(spark, data_dir))
 
 
 def root_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bucket and root folder: files, total GB and one count per size range."""
     return ops.root_size_histogram(_attributed(spark, data_dir))
 
 
 def files_by_storage_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects per bucket and storage class."""
     return ops.files_by_storage_class(_attributed(spark, data_dir))
 
 
 def files_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects per bucket and file extension."""
     return ops.files_by_extension(_attributed(spark, data_dir))
 
 
 def files_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects per bucket and month of last modification."""
     return ops.files_by_month(_attributed(spark, data_dir))
 
 
 def select_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets chosen by the include and exclude lists."""
     return ops.select_buckets(_buckets(spark, data_dir), INCLUDE_BUCKETS, EXCLUDE_BUCKETS)
 
 

@@ -22,22 +22,27 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed single-dimension series with its number of points in the look-back window."""
     return ops.series_point_counts(_listing(spark, data_dir), _points(spark, data_dir), DENSITY_AS_OF)
 
 
 def density_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Populated one-second periods in the look-back window per series."""
     return ops.density_by_dimension(_listing(spark, data_dir), _points(spark, data_dir), DENSITY_AS_OF)
 
 
 def density_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Populated periods summed per namespace and metric."""
     return ops.density_by_metric(density_by_dimension(spark, data_dir))
 
 
 def density_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Populated periods summed per namespace."""
     return ops.density_by_namespace(density_by_dimension(spark, data_dir))
 
 
 def density_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density per dimension, metric and namespace in one long table."""
     return ops.density_long_form(density_by_dimension(spark, data_dir))
 
 

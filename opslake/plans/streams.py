@@ -36,6 +36,7 @@ def ingest_lb_logs(spark: SparkSession, source_dir: str, out_dir: str, name_glob
 
 def ingest_cdn_logs(spark: SparkSession, source_dir: str, out_dir: str, name_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest new CDN line files under ``source_dir`` into ``out_dir``; returns all ingested rows."""
     ingest_line_files(spark, source_dir, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
                       ops.classify_cdn_lines, _cdn_outputs, name_glob, max_files_per_trigger, ("year", "month", "day"))
     return read_ingested(spark, f"{out_dir}/table", ops.CDN_COLUMNS)
@@ -43,6 +44,7 @@ def ingest_cdn_logs(spark: SparkSession, source_dir: str, out_dir: str, name_glo
 
 def ingest_captures(spark: SparkSession, source_dir: str, out_dir: str, name_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decode new capture line files under ``source_dir`` into ``out_dir``; returns all decoded rows."""
     ingest_line_files(spark, source_dir, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
                       _lines_as_they_are, _capture_outputs, name_glob, max_files_per_trigger)
     return read_ingested(spark, f"{out_dir}/table", req.DECODED_COLUMNS)
@@ -54,8 +56,10 @@ def lb_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdn_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the CDN line table into a new partitioned table."""
     return ingest_cdn_logs(spark, data_dir, fresh_dir(spark, "cdn_ingest"), name_glob="cdn_log_lines.parquet")
 
 
 def request_capture_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the capture line table into a new table of decoded requests."""
     return ingest_captures(spark, data_dir, fresh_dir(spark, "capture_ingest"), name_glob="request_captures.parquet")

@@ -314,3 +314,10 @@ def test_expiry_days_in_utc(spark):
         "set_name", F.lit(None).cast("string"))
     days = {r.expiry_day: r.records for r in kv.keys_per_expiry_day(records, dt.datetime(2026, 12, 1, tzinfo=UTC)).collect()}
     assert days == {dt.date(2026, 12, 1): 2, dt.date(2026, 12, 2): 1, None: 1}
+
+
+def test_huge_ttl_does_not_fail(spark):
+    records = spark.createDataFrame([("a", 9_000_000_000_000_000_000), ("b", -86400)], "digest string, ttl_seconds bigint")
+    records = records.withColumn("namespace", F.lit("n")).withColumn("set_name", F.lit("s"))
+    days = {r.digest: r.d for r in records.select("digest", kv.expiry_day(F.col("ttl_seconds"), dt.datetime(2026, 12, 1)).alias("d")).collect()}
+    assert days["b"] == dt.date(2026, 11, 30) and days["a"] is None

@@ -112,7 +112,7 @@ def security_group_rules(exports: DataFrame, cidr: str = OPEN_CIDR) -> DataFrame
     ipv6_empty = F.array().cast("array<struct<CidrIpv6:string>>")
     return rules.select(
         "group_id", (F.col("_pos") + 1).cast("int").alias("rule_no"),
-        F.col("rule.IpProtocol").alias("protocol"), F.col("rule.ToPort").cast("int").alias("to_port"),
+        F.col("rule.IpProtocol").alias("protocol"), F.col("rule.ToPort").try_cast("int").alias("to_port"),
         _ipv4(F.col("rule")).alias("ipv4"),
         F.transform(F.coalesce(F.col("rule.Ipv6Ranges"), ipv6_empty), lambda r: r["CidrIpv6"]).alias("ipv6"),
         _is_open(F.col("rule"), cidr).alias("is_open"))

@@ -55,4 +55,4 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     offsets = counts.select(*keys, "_part", "_first", (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"))
     placed = numbered.join(F.broadcast(offsets), [*keys, "_part"])
     position = F.col("_offset") + F.col("_local") - F.col("_first") + 1
-    return placed.withColumn(name, position.cast("int")).drop("_mid", "_part", "_local", "_offset", "_first")
+    return placed.withColumn(name, position.cast("bigint")).drop("_mid", "_part", "_local", "_offset", "_first")

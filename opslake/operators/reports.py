@@ -76,7 +76,9 @@ def _positioned(rows: DataFrame) -> DataFrame:
     """Place rows within their section by (_o1.._o3, key_1..key_3)."""
     order = ([F.col(f"_o{i + 1}").asc_nulls_first() for i in range(_ORDER_SLOTS)]
              + [F.col(f"key_{i + 1}").asc_nulls_first() for i in range(_KEY_SLOTS)])
-    return with_position(rows, order, "position", group="section").drop(
+    positioned = with_position(rows, order, "position", group="section")
+    # Report positions are int; a section past 2^31 rows fails loudly rather than wrapping.
+    return positioned.withColumn("position", F.col("position").cast("int")).drop(
         *[f"_o{i + 1}" for i in range(_ORDER_SLOTS)])
 
 
@@ -188,4 +190,5 @@ def cdn_report(cdn: DataFrame) -> DataFrame:
              + [F.when(sec == 2, tb).asc_nulls_first(), F.col("key_1").asc_nulls_first(),
                 F.col("key_2").asc_nulls_first()])
     positioned = with_position(rows, order, "position", group="section")
-    return positioned.drop(*[f"_o{i + 1}" for i in range(_ORDER_SLOTS)])
+    return positioned.withColumn("position", F.col("position").cast("int")).drop(
+        *[f"_o{i + 1}" for i in range(_ORDER_SLOTS)])

@@ -40,9 +40,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     A window without a partition key would pull every row into one task, so
     instead the rows are range-partitioned by the sort, numbered inside each
     partition, and shifted by the row counts of the earlier partitions.  The
-    offsets table has one row per (group, partition): a few hundred rows per
-    group, so it is broadcast; ``group`` is meant for a bounded set of report
-    sections.  ``order`` must be total (include the key columns).
+    offsets table has one row per (group, partition) pair that occurs; as each
+    partition holds one contiguous range of the sort, that is at most the
+    number of partitions plus the number of groups, so it is broadcast.
+    ``order`` must be total (include the key columns).
     """
     shared_dir(df.sparkSession)  # checkpoint() writes to the cluster's shared folder
     keys = [group] if group else []

@@ -139,8 +139,7 @@ def kv_version_statistics(spark: SparkSession, data_dir: str, out_dir: str | Non
                                ("expiry_day", "Expiration day", "expirations")):
         part = stats.where(F.col("stat") == stat).select(
             "namespace", "set_name", F.col("label").alias(header), F.col("records").alias("Number of keys"))
-        write_headed_csv(part.orderBy("namespace", "set_name", header), f"{out}/{name}",
-                         partition_by=("namespace", "set_name"))
+        write_headed_csv(part, f"{out}/{name}", order_by=[header], partition_by=("namespace", "set_name"))
     return stats
 
 

@@ -297,3 +297,16 @@ def test_command_line(spark, sf0001, capsys):
     assert main(["run", "lb_top_short_uris", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["short_uri", "nbrcalls"]
     assert len(JOBS) >= 90
+
+
+def test_kv_statistics_files(spark, sf001):
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-kvcsv-")
+    jobs.kv_version_statistics(spark, sf001, out)
+    folders = glob.glob(out + "/generations/namespace=*/set_name=*")
+    assert folders
+    for folder in folders:
+        lines = _read_text(folder).splitlines()
+        assert lines[0] == "Generation,Number of keys" and lines.count(lines[0]) == 1
+        gens = [l.split(",")[0] for l in lines[1:]]
+        assert gens == sorted(gens)

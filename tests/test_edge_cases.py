@@ -321,3 +321,21 @@ def test_huge_ttl_does_not_fail(spark):
     records = records.withColumn("namespace", F.lit("n")).withColumn("set_name", F.lit("s"))
     days = {r.digest: r.d for r in records.select("digest", kv.expiry_day(F.col("ttl_seconds"), dt.datetime(2026, 12, 1)).alias("d")).collect()}
     assert days["b"] == dt.date(2026, 11, 30) and days["a"] is None
+
+
+def test_long_junk_lines_parse_quickly(spark):
+    import time
+    # Made-up junk lines, long and full of the grammars' separators.
+    head = '<134>2024-01-05T01:02:03Z cache-1 s3//video-logs[42]: 192.0.2.1 "-" "-" [05/Jan/2024:01:02:03 +0000] "GET /v3/'
+    junk = [head + "a/" * 10000 + ' HTTP/1.1" 200 5 "-" "x', head + "_1x1" * 5000 + ' HTTP/1.1"',
+            head + "[x] " * 5000, head + "x/1280x720/" * 2000 + ' HTTP/1.1" 200 5 "-" "' + '"' * 5000,
+            ":" * 30000, " " * 30000, '"' * 30000]
+    import re
+    df = _lines(spark, junk)
+    start = time.time()
+    cdn = {r.line_no for r in logs.parse_cdn_lines(df).collect()}
+    lb = logs.parse_lb_lines(df).count()
+    assert time.time() - start < 60
+    # Python's engine agrees with the grammar on these lines (no CR, LF or vertical tab in them).
+    assert cdn == {i + 1 for i, line in enumerate(junk) if re.match(logs.CDN_LINE_GRAMMAR, line)}
+    assert lb == sum(1 for line in junk if re.fullmatch(logs.LB_LINE_GRAMMAR[1:-1], line))

@@ -43,3 +43,15 @@ def test_scan_pruning_and_pushdown(spark, sf001):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in points
     kv = plan_text(keyvalue.keys_per_generation(spark, sf001))
     assert "ReadSchema: struct<namespace:string,set_name:string,generation:bigint>" in kv
+
+
+def test_broadcast_only_after_a_count(spark):
+    from opslake.operators.joins import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_small(small), "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(broadcast_if_small(small, max_rows=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

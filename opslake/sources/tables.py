@@ -14,15 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a small input over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) before CPU-heavy per-row work such as log parsing.
-
-    Large inputs already arrive in many splits and pass through untouched, so
-    this adds a shuffle only where the input is a handful of splits.  Only the
-    scan is planned to count the splits; no job runs.
+def spread_small_input(df: DataFrame, min_partitions: int | None = None, few: int = 32) -> DataFrame:
+    """Round-robin an input of only a few splits over ``min_partitions`` tasks (default:
+    the cluster's parallelism) before CPU-heavy per-row work such as log parsing.
+
+    Only inputs arriving in fewer than ``few`` splits (and fewer than the
+    target) are spread, so the extra shuffle moves at most a few splits' worth
+    of data; a large input already arrives in many splits and passes through
+    untouched.  Only the scan is planned to count the splits; no job runs.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(few, wanted):
         return df.repartition(wanted)
     return df

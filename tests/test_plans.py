@@ -55,3 +55,10 @@ def test_broadcast_only_after_a_count(spark):
         assert "BroadcastHashJoin" not in plan_text(big.join(broadcast_if_small(small, max_rows=5), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_small_inputs(spark, sf001):
+    from opslake.sources.tables import read_table, spread_small_input
+    lines = read_table(spark, sf001, "lb_log_lines")
+    assert spread_small_input(lines).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread_small_input(lines, few=1).rdd.getNumPartitions() == lines.rdd.getNumPartitions()

@@ -85,6 +85,8 @@ def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     owner = F.when(is_summary, F.lit("")).otherwise(F.col("bucket"))
     keyed = rows.select("*", group.alias("_group"), owner.alias("_owner"), detail.alias("_detail"))
     keys = ["_group", "_owner", "_detail"]
+    # One row per section (two summaries plus four details per bucket), so numbering
+    # them in a single window is bounded by the number of buckets, not by the objects.
     numbered = keyed.select(*keys, "section").distinct().withColumn(
         "_number", F.dense_rank().over(Window.orderBy(*keys)))
     titles = F.create_map(*[x for k, v in _SECTION_TITLES.items() for x in (F.lit(k), F.lit(v))])

@@ -310,3 +310,17 @@ def test_kv_statistics_files(spark, sf001):
         assert lines[0] == "Generation,Number of keys" and lines.count(lines[0]) == 1
         gens = [l.split(",")[0] for l in lines[1:]]
         assert gens == sorted(gens)
+
+
+def test_replay_job_options(spark, sf001):
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-replay-")
+    everything = jobs.request_replay_job(spark, sf001, out + "/all")
+    dated = jobs.request_replay_job(spark, sf001, out + "/day", file_date="2026-11-02")
+    marked = jobs.request_replay_job(spark, sf001, out + "/marked", marker="X-Replay-Marker: blue",
+                                     headers=("Host",))
+    assert 0 < dated.count() < everything.count()
+    assert all("2026-11-02" in r.file_name for r in dated.select("file_name").distinct().collect())
+    assert 0 < marked.count() < everything.count()
+    assert all(set(r.headers) <= {"Host"} for r in marked.collect())
+    assert spark.read.parquet(out + "/all/quarantine").count() > 0

@@ -324,3 +324,21 @@ def test_replay_job_options(spark, sf001):
     assert 0 < marked.count() < everything.count()
     assert all(set(r.headers) <= {"Host"} for r in marked.collect())
     assert spark.read.parquet(out + "/all/quarantine").count() > 0
+
+
+def test_expire_and_purge_jobs_write_their_plans(spark, sf001):
+    from opslake.plans import cells as cell_jobs
+    from opslake.plans import jobs
+    out = tempfile.mkdtemp(prefix="opslake-plans-")
+    snapshot = jobs.kv_expire_job(spark, sf001, out + "/kv")
+    plan = spark.read.parquet(out + "/kv/plan")
+    assert plan.count() == snapshot.where("ttl_seconds = 1").count() - kv_jobs.records(spark, sf001).where(
+        "ttl_seconds = 1").count()
+    totals = spark.read.parquet(out + "/kv/summary").agg(F.sum("expired")).first()[0]
+    assert totals == plan.count()
+    survivors = jobs.cell_purge_job(spark, sf001, out + "/cells")
+    deleted = spark.read.parquet(out + "/cells/plan")
+    summary = {r.delete_suspects: r.rows_deleted for r in spark.read.parquet(out + "/cells/summary").collect()}
+    assert deleted.count() == summary[False]
+    assert survivors.join(deleted, "row_key", "left_semi").count() == 0
+    assert survivors.select("row_key").distinct().count() == cell_jobs.classify_row_keys(spark, sf001).count() - summary[False]

@@ -102,7 +102,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.max("n_words").alias("n_words"), F.collect_set(F.when(F.col("known"), F.col("print"))).alias("shared")),
         "shared-fingerprints")
     # Few documents share a fingerprint with the benchmark; only they are read again, and compared word by word.
-    suspects = _with_grams(texts.join(shared.where(F.size("shared") > 0).select("doc_id", "shared"), "doc_id"), windows)
+    # Their table is written by itself, so that its own size decides whether it is broadcast or the texts are shuffled.
+    found = staged(shared.where(F.size("shared") > 0).select("doc_id", "shared"), "suspects")
+    suspects = _with_grams(texts.join(found, "doc_id"), windows)
     hits = suspects.select("doc_id", exploded(F.concat(*map(_near_matches, windows))).alias("p")).where("p is not null").select("doc_id", "p.*").join(
         passages.drop("print"), ["window", "passage"]).groupBy("doc_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("window") - 1)))))

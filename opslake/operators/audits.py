@@ -34,14 +34,15 @@ def export_status(exports: DataFrame) -> DataFrame:
     """Per document: ``invalid`` (not one complete JSON object), ``duplicate`` (a lower
     doc_id of the same kind has exactly the same text) or ``loaded``."""
     # Documents are compared by their SHA-256, so only fixed-size digests are shuffled,
-    # never the document text; the grouping combines map-side, so a document exported
-    # many times costs no skew.
+    # never the document text.  The first of each group is found by its own id, which is
+    # unique, so a document exported many times never meets in one task.
     staged = exports.select("doc_id", "kind", F.sha2(F.col("doc"), 256).alias("_digest"),
                             parsed_json(F.col("doc")).isNotNull().alias("_ok"))
-    firsts = staged.where("_ok").groupBy("kind", "_digest").agg(F.min("doc_id").alias("_first"))
-    joined = staged.join(firsts, ["kind", "_digest"], "left")
+    firsts = staged.where("_ok").groupBy("kind", "_digest").agg(F.min("doc_id").alias("doc_id")).select(
+        "doc_id", F.lit(True).alias("_first"))
+    joined = staged.join(firsts, "doc_id", "left")
     status = (F.when(~F.col("_ok"), F.lit("invalid"))
-              .when(F.col("doc_id") > F.col("_first"), F.lit("duplicate")).otherwise(F.lit("loaded")))
+              .when(F.col("_first").isNull(), F.lit("duplicate")).otherwise(F.lit("loaded")))
     return joined.select("doc_id", "kind", status.alias("status"))
 
 
@@ -95,7 +96,7 @@ def _ipv4(rule):
 
 
 def _is_open(rule, cidr: str):
-    return F.array_contains(_ipv4(rule), cidr)
+    return F.coalesce(F.array_contains(_ipv4(rule), cidr), F.lit(False))  # a range may lack its address
 
 
 def open_security_groups(exports: DataFrame, cidr: str = OPEN_CIDR) -> DataFrame:
@@ -170,17 +171,19 @@ def add_topic_plan(exports: DataFrame, org: str, topic: str, new_topic: str) ->
 
 
 def topic_grants(exports: DataFrame, org: str, topic: str, team: str, permission: str) -> DataFrame:
-    """The permission for the team on every repository carrying the topic."""
+    """The permission for the team on every repository carrying the topic; fails when the team is unknown."""
     # The team lookup is one (org, name): broadcast once counted, so the repositories of
     # one organisation never meet in a single task.
-    team_row = broadcast_if_small(resolve_team(exports, org, team).select("org", "team_id"))
+    found = require_team(resolve_team(exports, org, team), org, team)
+    team_row = broadcast_if_small(found.select("org", "team_id"))
     return repos_with_topic(exports, org, topic).join(team_row, "org").select(
         "org", "repo", "team_id", F.lit(permission).alias("permission"))
 
 
 def missing_team_grants(exports: DataFrame, org: str, team: str, permission: str = "push") -> DataFrame:
     """Private repositories where the team has no grant at all; an existing grant is left alone."""
-    team_row = broadcast_if_small(resolve_team(exports, org, team).select("org", "team_id"))
+    found = require_team(resolve_team(exports, org, team), org, team)
+    team_row = broadcast_if_small(found.select("org", "team_id"))
     grants = current_documents(exports, "repo_team").select("org", "repo", "team_id")
     candidates = private_repos(exports, org).select("org", "repo").join(team_row, "org")
     return candidates.join(grants, ["org", "repo", "team_id"], "left_anti").select(

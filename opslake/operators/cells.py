@@ -8,11 +8,11 @@ nothing -- and one join of cells to the per-row deletes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.joins import broadcast_if_small
-
+# Join keys that the cells of one row are spread over.
+ROW_PARTS = 32
 CELL_KEYS = ["row_key", "family", "qualifier"]
 
 # Row-key classes for the purge: keys whose date stamp falls in 2010-2015 are
@@ -33,10 +33,11 @@ def live_cells(mutations: DataFrame) -> DataFrame:
         F.max(F.when(F.col("op") == "delete_cell", F.col("seq"))).alias("_cell_del"))
     row_deletes = mutations.where(F.col("op") == "delete_row").groupBy("row_key").agg(
         F.max("seq").alias("_row_del"))
-    # Row deletes are usually few: broadcast once counted, so the cells of a hot row are
-    # never gathered for the join; past the bound the join shuffles and adaptive
-    # execution splits hot rows.
-    cells = per_cell.where(F.col("_put").isNotNull()).join(broadcast_if_small(row_deletes), "row_key", "left")
+    # The cells of one row may be very many: they are spread over ROW_PARTS keys by their
+    # name, and the few row deletes are repeated for each.
+    part = F.pmod(F.xxhash64("family", "qualifier"), F.lit(ROW_PARTS))
+    repeated = row_deletes.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ROW_PARTS - 1)).cast("array<bigint>")))
+    cells = per_cell.where(F.col("_put").isNotNull()).withColumn("_part", part).join(repeated, ["row_key", "_part"], "left")
     newest_delete = F.greatest(F.col("_cell_del"), F.col("_row_del"))
     live = cells.where(newest_delete.isNull() | (F.col("_put.seq") > newest_delete))
     return live.select(*CELL_KEYS, F.col("_put.value").alias("value"), F.col("_put.seq").alias("seq"))
@@ -59,11 +60,15 @@ def classify_row_keys(cells: DataFrame, delete_pattern: str = PURGE_DELETE_PATTE
                       valid_pattern: str = PURGE_VALID_PATTERN) -> DataFrame:
     """Class each live row key: ``delete`` if it matches ``delete_pattern`` (unanchored
     search); else ``suspect`` if ``valid_pattern`` is set and does not match; else ``keep``."""
-    keys = cells.select("row_key").distinct()
+    return cells.select("row_key").distinct().select("row_key", row_class(delete_pattern, valid_pattern).alias("class"))
+
+
+def row_class(delete_pattern: str = PURGE_DELETE_PATTERN, valid_pattern: str = PURGE_VALID_PATTERN) -> Column:
+    """The class of a row, which depends on its key alone."""
     klass = F.when(F.col("row_key").rlike(_java_end(delete_pattern)), F.lit("delete"))
     if valid_pattern:
         klass = klass.when(~F.col("row_key").rlike(_java_end(valid_pattern)), F.lit("suspect"))
-    return keys.select("row_key", klass.otherwise(F.lit("keep")).alias("class"))
+    return klass.otherwise(F.lit("keep"))
 
 
 def purge_summary(classes: DataFrame) -> DataFrame:
@@ -78,11 +83,10 @@ def purge_summary(classes: DataFrame) -> DataFrame:
     return no.unionByName(yes)
 
 
-def purge_survivors(cells: DataFrame, classes: DataFrame, delete_suspects: bool = False) -> DataFrame:
+def purge_survivors(cells: DataFrame, delete_suspects: bool = False) -> DataFrame:
     """Live cells of the rows the purge keeps."""
     gone = ["delete", "suspect"] if delete_suspects else ["delete"]
-    kept = classes.where(~F.col("class").isin(gone)).select("row_key")
-    return cells.join(kept, "row_key", "left_semi").select(*CELL_KEYS, "value")
+    return cells.where(~row_class().isin(gone)).select(*CELL_KEYS, "value")
 
 
 def purge_plan(classes: DataFrame, delete_suspects: bool = False) -> DataFrame:

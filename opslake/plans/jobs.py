@@ -171,7 +171,7 @@ def cell_purge_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     live = cell_ops.live_cells(cells.mutations(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classes = cell_ops.classify_row_keys(live).persist(StorageLevel.MEMORY_AND_DISK)
-        cell_ops.purge_survivors(live, classes, delete_suspects).write.parquet(f"{out}/survivors")
+        cell_ops.purge_survivors(live, delete_suspects).write.parquet(f"{out}/survivors")
         cell_ops.purge_plan(classes, delete_suspects).write.parquet(f"{out}/plan")
         cell_ops.purge_summary(classes).write.parquet(f"{out}/summary")
         classes.unpersist()

@@ -50,16 +50,21 @@ def ingest_captures(spark: SparkSession, source_dir: str, out_dir: str, name_glo
     return read_ingested(spark, f"{out_dir}/table", req.DECODED_COLUMNS)
 
 
+def _table_files(data_dir: str, name: str) -> str:
+    """A pattern for the table's files, whether it is one file or a folder of parts (a stream accepts no plain file)."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def lb_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the load-balancer line table into a new partitioned table."""
-    return ingest_lb_logs(spark, data_dir, fresh_dir(spark, "lb_ingest"), name_glob="lb_log_lines.parquet")
+    return ingest_lb_logs(spark, _table_files(data_dir, "lb_log_lines"), fresh_dir(spark, "lb_ingest"))
 
 
 def cdn_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CDN line table into a new partitioned table."""
-    return ingest_cdn_logs(spark, data_dir, fresh_dir(spark, "cdn_ingest"), name_glob="cdn_log_lines.parquet")
+    return ingest_cdn_logs(spark, _table_files(data_dir, "cdn_log_lines"), fresh_dir(spark, "cdn_ingest"))
 
 
 def request_capture_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the capture line table into a new table of decoded requests."""
-    return ingest_captures(spark, data_dir, fresh_dir(spark, "capture_ingest"), name_glob="request_captures.parquet")
+    return ingest_captures(spark, _table_files(data_dir, "request_captures"), fresh_dir(spark, "capture_ingest"))

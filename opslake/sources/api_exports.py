@@ -87,10 +87,15 @@ KIND_IDENTITY: dict[str, list[str]] = {
 
 
 def parsed_json(doc: Column) -> Column:
-    """The document as a VARIANT when it is one complete JSON object, else NULL."""
-    value = F.try_parse_json(doc)
-    whole = F.rtrim(doc).endswith("}")
-    return F.when(F.schema_of_variant(value).startswith("OBJECT") & whole, value)
+    """The document as a VARIANT when it is one complete JSON object, else NULL.
+
+    The parser stops after the first value and ignores what follows.  Inside an
+    array and inside an object, anything left over breaks at least one of them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"doc":'), doc, F.lit("}")))
+    value = F.try_variant_get(named, "$.doc", "variant")
+    return F.when(listed.isNotNull() & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def with_parsed(exports: DataFrame) -> DataFrame:

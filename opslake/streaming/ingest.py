@@ -5,8 +5,9 @@ file source records in its checkpoint which files were processed, so a restart
 resumes where it stopped.  Each micro-batch:
 
 * drops repeated (file_name, line_no) rows inside the batch,
-* drops file names already ingested by *earlier* batches, kept in a small
-  per-batch file index beside the table (a re-delivered file adds nothing),
+* drops lines already ingested by *earlier* batches, known by (file_name,
+  line_no) from an index beside the table: a re-delivered file adds nothing,
+  while the lines of a file that arrives in several parts are all kept,
 * writes its output under its own ``batch_id`` partition with dynamic
   overwrite, so a batch replayed after a crash replaces its own rows instead
   of appending them twice.
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 LINE_FILE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _seen_files(spark: SparkSession, index: str, batch_id: int) -> DataFrame | None:
-    """File names ingested by earlier batches, from the small per-batch file index."""
-    try:
-        table = spark.read.parquet(index)
-    except Exception:  # no batch has committed a file yet
+def _seen_lines(spark: SparkSession, index: str, batch_id: int) -> DataFrame | None:
+    """Lines ingested by earlier batches; none before the first batch.  A failing read stops the job."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(index)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return None
-    return table.where(F.col("batch_id") < batch_id).select("file_name")
+    table = spark.read.schema("file_name string, line_no bigint, batch_id bigint").parquet(index)
+    return table.where(F.col("batch_id") < batch_id).select("file_name", "line_no")
 
 
 def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarantine: str, checkpoint: str,
@@ -51,13 +52,13 @@ def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarant
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
-    index = f"{target}_files"
+    index = f"{target}_lines"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["file_name", "line_no"])
-        seen = _seen_files(batch.sparkSession, index, batch_id)
+        seen = _seen_lines(batch.sparkSession, index, batch_id)
         if seen is not None:
-            fresh = fresh.join(seen, "file_name", "left_anti")
+            fresh = fresh.join(seen, ["file_name", "line_no"], "left_anti")
         prepared = prepare(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows, rejected = outputs(prepared)
@@ -66,7 +67,7 @@ def ingest_line_files(spark: SparkSession, source_dir: str, target: str, quarant
             (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
             # Written last: a batch counts as done for later batches only once its rows are in.
-            (prepared.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            (prepared.select("file_name", "line_no").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index))
         finally:
             prepared.unpersist()

@@ -186,35 +186,33 @@ def test_row_key_classes(spark):
 
 
 def test_cell_mutations_replay(spark):
-    # A small band table: nine puts over two rows, then one cell delete (made up for the test).
-    puts = [("AC/DC", "1st brother", "Malcom Young"), ("AC/DC", "2nd brother", "Angus Young"),
-            ("AC/DC", "profession", "Rhythm giver"), ("AC/DC", "country", "Australia"),
-            ("Aerosmith", "bigvoice", "Steven Tyler"), ("Aerosmith", "goldfingers", "Joe Perry"),
-            ("Aerosmith", "profession", "Rythm giver"), ("Aerosmith", "country", "USA"),
-            ("Aerosmith", "cell", "to delete")]
+    # Shelves of a tool shed, made up for the test: nine puts over two rows, then one cell delete.
+    puts = [("north", "top", "planes"), ("north", "middle", "chisels"), ("north", "colour", "green"),
+            ("north", "width", "120"), ("south", "top", "saws"), ("south", "middle", "drills"),
+            ("south", "colour", "grey"), ("south", "width", "90"), ("south", "label", "to remove")]
     rows = [(i + 1, r, "testfamily", q, v, "put") for i, (r, q, v) in enumerate(puts)]
-    rows.append((10, "Aerosmith", "testfamily", "cell", None, "delete_cell"))
-    rows.append((10, "Aerosmith", "testfamily", "cell", None, "delete_cell"))  # replayed
+    rows.append((10, "south", "testfamily", "label", None, "delete_cell"))
+    rows.append((10, "south", "testfamily", "label", None, "delete_cell"))  # replayed
     rows += [(11, "Gone", "testfamily", "x", "1", "put"), (12, "Gone", None, None, None, "delete_row"),
              (13, "Back", "testfamily", "x", "1", "put"), (14, "Back", None, None, None, "delete_row"),
              (15, "Back", "testfamily", "y", "2", "put")]
     mutations = spark.createDataFrame(rows, "seq bigint, row_key string, family string, qualifier string, value string, op string")
     live = cells.live_cells(mutations)
     per_row = {r.row_key: r.cells for r in cells.scan_rows(live).collect()}
-    assert len(per_row["AC/DC"]) == 4 and len(per_row["Aerosmith"]) == 4
-    assert "testfamily:cell" not in per_row["Aerosmith"]
+    assert len(per_row["north"]) == 4 and len(per_row["south"]) == 4
+    assert "testfamily:label" not in per_row["south"]
     assert "Gone" not in per_row and per_row["Back"] == {"testfamily:y": "2"}
 
 
 def test_rows_to_cells(spark):
-    songs = spark.createDataFrame([("Astronomy Domine", "The Piper at the Gates of Dawn", "04:12", None),
-                                   ("Bike", "The Piper at the Gates of Dawn", "03:23", None),
-                                   ("Money", "The Dark Side of the Moon", None, 5)],
-                                  "title string, album string, duration string, rating int")
-    out = cells.rows_to_cells(songs, "title", "d", {"album": F.col("album"), "duration": F.col("duration"),
+    # Made-up walking routes.
+    routes = spark.createDataFrame([("Mill loop", "valley", "01:10", None), ("Ridge path", "hills", "03:40", None),
+                                    ("Lake shore", "valley", None, 5)],
+                                   "title string, area string, duration string, rating int")
+    out = cells.rows_to_cells(routes, "title", "d", {"area": F.col("area"), "duration": F.col("duration"),
                                                     "rating": F.col("rating")})
     got = sorted((r.row_key, r.qualifier, r.value) for r in out.collect())
-    assert len(got) == 6 and ("Money", "rating", "5") in got
+    assert len(got) == 6 and ("Lake shore", "rating", "5") in got
 
 
 def _capture(text: str) -> str:
@@ -339,3 +337,20 @@ def test_long_junk_lines_parse_quickly(spark):
     # Python's engine agrees with the grammar on these lines (no CR, LF or vertical tab in them).
     assert cdn == {i + 1 for i, line in enumerate(junk) if re.match(logs.CDN_LINE_GRAMMAR, line)}
     assert lb == sum(1 for line in junk if re.fullmatch(logs.LB_LINE_GRAMMAR[1:-1], line))
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    from opslake.sources.api_exports import parsed_json
+
+    docs = {'{"a":1}': True, '{"a":1}\n': True, ' {"a":{"b":[1]}}': True, '{"a":1}{"b":2}': False, '{"a":1} x}': False,
+            '{"a":1}}': False, '{"a":1},{"b":2}': False, '{"a":1}] {"b":2}': False, '[1]': False, "": False}
+    rows = spark.createDataFrame([(d,) for d in docs], "doc string").select("doc", parsed_json(F.col("doc")).isNotNull().alias("ok"))
+    assert {r.doc: r.ok for r in rows.collect()} == docs
+
+
+def test_cells_of_a_hot_row_are_spread_for_the_join(spark):
+    rows = [(i, "hot", "f", str(i), "v", "put") for i in range(1, 400)] + [(200, "hot", None, None, None, "delete_row")]
+    table = spark.createDataFrame(rows, "seq bigint, row_key string, family string, qualifier string, value string, op string")
+    live = cells.live_cells(table)
+    assert live.count() == 199
+    assert "_part" in live._jdf.queryExecution().optimizedPlan().toString()

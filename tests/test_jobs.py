@@ -104,6 +104,25 @@ def _deliver(spark, folder, name, rows):
         os.path.join(folder, name))
 
 
+def test_stream_keeps_all_lines_of_a_file_that_arrives_in_parts(spark):
+    base = tempfile.mkdtemp(prefix="opslake-stream-")
+    landing, out = base + "/lb_log_lines.parquet", base + "/out"
+    lines = [("a.log", i + 1, l) for i, l in enumerate(LB_LINES)]
+    whole = logs.parse_lb_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    for name, part in (("p1", lines[:3]), ("p2", lines[3:]), ("p3", lines[:3])):
+        _deliver(spark, landing, name, part)
+        got = streams.ingest_lb_logs(spark, landing + "/*", out, max_files_per_trigger=1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark):
+    base = tempfile.mkdtemp(prefix="opslake-stream-")
+    lines = [("a.log", i + 1, l) for i, l in enumerate(LB_LINES)]
+    table = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    table.repartition(3).write.parquet(base + "/lb_log_lines.parquet")
+    assert streams.lb_log_ingest_stream(spark, base).count() == logs.parse_lb_lines(table).count()
+
+
 def test_stream_ingests_each_file_once_across_restarts(spark):
     base = tempfile.mkdtemp(prefix="opslake-stream-")
     landing, out = base + "/landing", base + "/out"

@@ -17,7 +17,7 @@ from opslake.llm.frames import in_fold, labelled_sample, per_text
 FOLDS, HELD_OUT = 4, 2
 ACCEPTED_SCORE = 0.7
 # Labelled documents the trees are fitted on, at most.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 TREES, DEPTH, BINS, RATE, SMOOTHING = 80, 4, 32, 0.15, 5.0
 
 _GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" ", b"\n", b".,;:", b"!?",

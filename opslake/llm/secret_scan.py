@@ -95,7 +95,7 @@ def redact_secrets(docs: DataFrame, ratio: float = RANDOM_RATIO) -> DataFrame:
     Overlapping spans are replaced as one.  A null text stays null.
     """
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    carried = docs.select(F.struct("doc_id", *rest).alias("doc_id"), "text")
+    carried = docs.select(F.struct("doc_id", *rest, F.col("text").isNull().alias("_no_text")).alias("doc_id"), "text")
     cut = find_spans(carried, ratio).withColumn("all", F.array_sort(F.concat("base", "added")))
 
     def step(done: Column, s: Column) -> Column:
@@ -106,4 +106,4 @@ def redact_secrets(docs: DataFrame, ratio: float = RANDOM_RATIO) -> DataFrame:
 
     kept = F.aggregate("all", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return cut.select(F.col("doc_id.*"), F.when(F.size("all") > 0, kept).otherwise(F.col("text")).alias("text")).select(*docs.columns)
+    return cut.select(F.col("doc_id.*"), F.when(F.size("all") > 0, kept).when(~F.col("doc_id._no_text"), F.col("text")).alias("text")).select(*docs.columns)

@@ -6,7 +6,9 @@ resemble each other; within a bucket every class is paired with the first and
 the last one only, so a bucket of any size gives a number of pairs in
 proportion.  Pairs are then compared MinHash value by MinHash value, and dropped
 as soon as it is improbable that they reach the threshold; the exact similarity
-of the rest is computed from their texts.  Linked classes form groups.
+of the rest is computed from their texts.  Classes of buckets that still fall
+into several groups are paired once more, in narrower buckets.  Linked classes
+form groups.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.frames import per_text, staged
@@ -26,6 +28,10 @@ RUN_WORDS, THRESHOLD = 5, 0.8
 # A pair at the threshold meets in none of the bands with a probability of 0.00005.
 BANDS, BAND_VALUES = 25, 5
 VALUES = BANDS * BAND_VALUES
+# Narrower buckets join two bands that are at most so far apart.
+BAND_DISTANCE = 3
+# Members that the others of a narrower bucket are paired with: the first and last one in so many random orders.
+ORDERS = 2
 # Pairs are checked after so many values each time, and dropped when the
 # probability of reaching the threshold is below the tolerance.
 CHECK_EVERY, TOLERANCE = 25, 1e-4
@@ -115,16 +121,45 @@ def _signed(docs: DataFrame) -> DataFrame:
     return per_text(docs, prepare, "digest binary, hashes binary")
 
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes (first < second) that share a band with the first or last class of its bucket."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """id and one bucket per band."""
     width = 4 * BAND_VALUES
-    bands = classes.select("id", F.posexplode(F.array(*[F.substring("hashes", 1 + width * b, width) for b in range(BANDS)]))
-                           ).select("id", F.xxhash64("pos", "col").alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    ends = staged(buckets, "buckets")
-    met = staged(bands, "bands").join(ends, "bucket")
-    pairs = met.select(F.explode(F.array(F.struct("low", "id"), F.struct(F.col("id").alias("low"), F.col("high").alias("id")))).alias("p"))
-    return pairs.select(F.col("p.low").alias("first"), F.col("p.id").alias("second")).where("first < second").distinct()
+    return classes.select("id", F.posexplode(F.array(*[F.substring("hashes", 1 + width * b, width) for b in range(BANDS)]))
+                          ).select("id", F.xxhash64("pos", "col").alias("bucket"))
+
+
+def _narrow_buckets(classes: DataFrame) -> DataFrame:
+    """id and one bucket for every two bands at most ``BAND_DISTANCE`` apart: few but similar texts meet there."""
+    width = 4 * BAND_VALUES
+    bands = classes.select("id", F.array(*[F.xxhash64(F.substring("hashes", 1 + width * b, width)) for b in range(BANDS)]).alias("bands"))
+    places = F.array(*[F.struct(F.lit(b).alias("one"), F.lit((b + d) % BANDS).alias("other"))
+                       for b in range(BANDS) for d in range(1, BAND_DISTANCE + 1)])
+    return bands.select("id", "bands", F.explode(places).alias("at")).select(
+        "id", F.xxhash64("at", F.col("bands")[F.col("at.one")], F.col("bands")[F.col("at.other")]).alias("bucket"))
+
+
+def _pairs_with(ends: list[Column], buckets: DataFrame) -> DataFrame:
+    """Pairs of classes (first < second) of which one is among the ``ends``, a few members, of a shared bucket."""
+    chosen = staged(buckets.groupBy("bucket").agg(F.array_distinct(F.array(*ends)).alias("ends")).where(F.size("ends") > 1), "buckets")
+    met = buckets.join(chosen, "bucket").select("id", F.explode("ends").alias("end")).where("id <> end")
+    return met.select(F.least("id", "end").alias("first"), F.greatest("id", "end").alias("second")).distinct()
+
+
+def _pairs_across(classes: DataFrame, buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Further pairs for classes in buckets that the ``links`` leave in several groups.
+
+    There, two similar texts may both differ from the first and the last one.
+    They meet again in narrower buckets, each with other members to compare with.
+    """
+    groups = staged(classes.select("id").join(connected(links), "id", "left").select("id", F.coalesce("group", "id").alias("group")), "first-groups")
+    split = buckets.join(groups, "id").groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("n > 3 and low < high")
+    unsettled = buckets.join(split.select("bucket"), "bucket").select("id").distinct()
+    narrow = staged(_narrow_buckets(classes.join(unsettled, "id")), "narrow-buckets")
+    orders = [F.xxhash64(F.lit(k), "id", "bucket") for k in range(ORDERS)]
+    pairs = _pairs_with([end("id", order) for order in orders for end in (F.min_by, F.max_by)], narrow)
+    of = lambda side: groups.select(F.col("id").alias(side), F.col("group").alias(f"{side}_group"))
+    return pairs.join(of("first"), "first").join(of("second"), "second").where("first_group <> second_group").select("first", "second")
 
 
 def _filter_rows(rows: DataFrame, chosen) -> DataFrame:
@@ -146,8 +181,8 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(of("first", "left"), "first").join(of("second", "right"), "second")
 
 
-def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (first, second) between classes whose texts reach the threshold."""
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts reach the threshold."""
 
     def by_hashes():
         table = lambda rows: np.frombuffer(b"".join(rows), np.uint32).reshape(-1, VALUES)
@@ -167,10 +202,17 @@ def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
 
         return pick
 
-    likely = staged(_filter_rows(_with_both(_candidate_pairs(classes), classes, "hashes"), by_hashes), "likely-pairs")
+    likely = staged(_filter_rows(_with_both(pairs, classes, "hashes"), by_hashes), "likely-pairs")
     return staged(_filter_rows(_with_both(likely, texts, "text"), by_texts), "links")
 
 
+def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (first, second) between classes whose texts reach the threshold."""
+    buckets = staged(_buckets(classes), "bands")
+    links = _verified(_pairs_with([F.min("id"), F.max("id")], buckets), classes, texts)
+    return links.unionAll(_verified(_pairs_across(classes, buckets, links), classes, texts))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """id and ``group``, the smallest id it is connected to, for every id in (first, second) links.
 

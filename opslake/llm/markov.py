@@ -89,5 +89,10 @@ class MarkovRatio:
     def score(self, codes: Column) -> Column:
         """The ratio for an array made by ``symbols``: above 0 means likelier of the first kind; 0 for an empty text."""
         ratios = F.split(F.lit(self.table), ",").cast("array<double>")  # folded to a constant when planned
-        total = F.aggregate(_triples(codes), F.lit(0.0), lambda acc, t: acc + F.element_at(ratios, t + 1))
-        return total / F.greatest(F.size(codes) - 2, F.lit(1))
+
+        def mean(codes: Column) -> Column:
+            total = F.aggregate(_triples(codes), F.lit(0.0), lambda acc, t: acc + F.element_at(ratios, t + 1))
+            return total / F.greatest(F.size(codes) - 2, F.lit(1))
+
+        # As a variable the array is made once; as an expression it would be made again for every position.
+        return F.transform(F.array(codes), mean)[0]

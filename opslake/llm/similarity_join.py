@@ -1,40 +1,35 @@
 """Find near-duplicate documents: sets of five-word runs with a Jaccard similarity of at least 0.8.
 
 Texts with equal sets are one class from the start, so copies are never
-compared.  MinHash values, cut into bands, bring classes together that probably
-resemble each other; within a bucket every class is paired with the first and
-the last one only, so a bucket of any size gives a number of pairs in
-proportion.  Pairs are then compared MinHash value by MinHash value, and dropped
-as soon as it is improbable that they reach the threshold; the exact similarity
-of the rest is computed from their texts.  Classes of buckets that still fall
-into several groups are paired once more, in narrower buckets.  Linked classes
+compared.  MinHash values, cut into bands, bring classes together that may
+resemble each other; everything connected through shared bands is a family.
+Within a family all pairs are compared by their exact similarity.  A large
+family is cut into parts, and every two parts are compared in a task of their
+own, which returns one row per text instead of one per pair.  Linked classes
 form groups.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.frames import per_text, staged
+from opslake.llm.frames import ROWS_AT_ONCE, per_text, staged
 
 RUN_WORDS, THRESHOLD = 5, 0.8
-# A pair at the threshold meets in none of the bands with a probability of 0.00005.
-BANDS, BAND_VALUES = 25, 5
+# A pair at the threshold meets in none of the bands with a probability of 0.00000005.
+BANDS, BAND_VALUES = 32, 4
 VALUES = BANDS * BAND_VALUES
-# Narrower buckets join two bands that are at most so far apart.
-BAND_DISTANCE = 3
-# Members that the others of a narrower bucket are paired with: the first and last one in so many random orders.
-ORDERS = 2
-# Pairs are checked after so many values each time, and dropped when the
-# probability of reaching the threshold is below the tolerance.
-CHECK_EVERY, TOLERANCE = 25, 1e-4
+# Word runs in a part of a family; a text counts as some more runs, so that parts of short texts stay small too.
+PART_RUNS, TEXT_RUNS = 200_000, 150
+# Runs held by at most so many texts are counted pair by pair, others by a product of matrices with so many columns.
+FEW_HOLDERS, COLUMNS = 12, 2048
 CACHED_WORDS = 500_000
 HASHED_AT_ONCE = 30_000
 
@@ -79,33 +74,48 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def least_matches(checked: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
-    """Fewest equal values among ``checked`` that leave the threshold possible.
-
-    With every similarity equally likely beforehand, the probability of at least
-    ``threshold`` after ``m`` matches is that of at most ``m`` successes in
-    ``checked + 1`` trials.
-    """
-    total = 0.0
-    for m in range(checked + 1):
-        total += math.comb(checked + 1, m) * threshold**m * (1 - threshold)**(checked + 1 - m)
-        if total >= tolerance:
-            return m
-    return checked
-
-
-def possible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of MinHash rows may reach the threshold, looking at further values of the undecided ones only."""
-    alive, matches = np.arange(len(left)), np.zeros(len(left), int)
-    for start in range(0, VALUES, CHECK_EVERY):
-        part = slice(start, start + CHECK_EVERY)
-        matches[alive] += (left[alive, part] == right[alive, part]).sum(1)
-        alive = alive[matches[alive] >= least_matches(min(start + CHECK_EVERY, VALUES))]
-    return alive
+def similar_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places (first < second) of all pairs of sets that reach the threshold."""
+    sizes = np.array([len(s) for s in sets])
+    runs, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(runs, kind="stable")
+    runs, holder = runs[order], holder[order]
+    kind = np.cumsum(np.r_[False, runs[1:] != runs[:-1]])
+    holders = np.bincount(kind)[kind]
+
+    few = (holders > 1) & (holders <= FEW_HOLDERS)
+    of, by = kind[few], holder[few]
+    pairs = [by[:-d][same] * len(sets) + by[d:][same] for d in range(1, FEW_HOLDERS) for same in [of[d:] == of[:-d]]]
+    common = np.bincount(np.concatenate(pairs), minlength=len(sets)**2).astype(np.float32).reshape(len(sets), -1)
+
+    many = holders > FEW_HOLDERS
+    column, by = np.unique(kind[many], return_inverse=True)[1], holder[many]
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[by[part], column[part] - start] = 1
+        common += held @ held.T
+
+    first, second = np.nonzero(np.triu(common, 1))
+    n = common[first, second].astype(float)
+    reached = n >= THRESHOLD * (sizes[first] + sizes[second] - n)
+    return first[reached], second[reached]
+
+
+def lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places the lowest one that the pairs connect it to."""
+    lowest = np.arange(size)
+    while True:
+        before = lowest.copy()
+        np.minimum.at(lowest, second, before[first])
+        np.minimum.at(lowest, first, before[second])
+        lowest = lowest[lowest]
+        if (lowest == before).all():
+            return lowest
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the text's set of word runs (null without words), and its MinHash values."""
+    """doc_id, a digest of the text's set of word runs (null without words), its size, and its MinHash values."""
 
     def prepare():
         hashes = _WordHashes()
@@ -114,11 +124,11 @@ def _signed(docs: DataFrame) -> DataFrame:
             sets = [word_runs(t, hashes) for t in texts]
             full = [i for i, s in enumerate(sets) if len(s)]
             rows = dict(zip(full, min_hashes([sets[i] for i in full])))
-            return [(xxhash.xxh3_128_digest(s.tobytes()), rows[i].tobytes()) if i in rows else (None, None) for i, s in enumerate(sets)]
+            return [(xxhash.xxh3_128_digest(s.tobytes()), len(s), rows[i].tobytes()) if i in rows else (None, 0, None) for i, s in enumerate(sets)]
 
         return sign
 
-    return per_text(docs, prepare, "digest binary, hashes binary")
+    return per_text(docs, prepare, "digest binary, runs bigint, hashes binary")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -128,89 +138,49 @@ def _buckets(classes: DataFrame) -> DataFrame:
                           ).select("id", F.xxhash64("pos", "col").alias("bucket"))
 
 
-def _narrow_buckets(classes: DataFrame) -> DataFrame:
-    """id and one bucket for every two bands at most ``BAND_DISTANCE`` apart: few but similar texts meet there."""
-    width = 4 * BAND_VALUES
-    bands = classes.select("id", F.array(*[F.xxhash64(F.substring("hashes", 1 + width * b, width)) for b in range(BANDS)]).alias("bands"))
-    places = F.array(*[F.struct(F.lit(b).alias("one"), F.lit((b + d) % BANDS).alias("other"))
-                       for b in range(BANDS) for d in range(1, BAND_DISTANCE + 1)])
-    return bands.select("id", "bands", F.explode(places).alias("at")).select(
-        "id", F.xxhash64("at", F.col("bands")[F.col("at.one")], F.col("bands")[F.col("at.other")]).alias("bucket"))
+def _families(classes: DataFrame) -> DataFrame:
+    """id and group of all classes that share a band with another one, directly or through others."""
+    buckets = staged(_buckets(classes), "bands")
+    lowest = staged(buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "buckets")
+    return connected(buckets.join(lowest, "bucket").where("id <> first").select("first", F.col("id").alias("second")).distinct())
 
 
-def _pairs_with(ends: list[Column], buckets: DataFrame) -> DataFrame:
-    """Pairs of classes (first < second) of which one is among the ``ends``, a few members, of a shared bucket."""
-    chosen = staged(buckets.groupBy("bucket").agg(F.array_distinct(F.array(*ends)).alias("ends")).where(F.size("ends") > 1), "buckets")
-    met = buckets.join(chosen, "bucket").select("id", F.explode("ends").alias("end")).where("id <> end")
-    return met.select(F.least("id", "end").alias("first"), F.greatest("id", "end").alias("second")).distinct()
+def _blocks(classes: DataFrame) -> DataFrame:
+    """id, its part of the family, and each block (family, low and high part) in which it is compared."""
+    members = staged(_families(classes).join(classes.select("id", "runs"), "id"), "families")
+    parts = members.groupBy("group").agg(F.ceil(F.sum(F.col("runs") + TEXT_RUNS) / PART_RUNS).alias("parts"))
+    placed = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    return placed.select("id", "group", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other")).select(
+        "id", "part", "group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def _pairs_across(classes: DataFrame, buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Further pairs for classes in buckets that the ``links`` leave in several groups.
+def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """id, ``nearest`` (the smallest id connected to it) and number of links, for each block with links of the class.
 
-    There, two similar texts may both differ from the first and the last one.
-    They meet again in narrower buckets, each with other members to compare with.
+    Links within a part count in the block of that part alone, others in the block of both parts.
     """
-    groups = staged(classes.select("id").join(connected(links), "id", "left").select("id", F.coalesce("group", "id").alias("group")), "first-groups")
-    split = buckets.join(groups, "id").groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("n > 3 and low < high")
-    unsettled = buckets.join(split.select("bucket"), "bucket").select("id").distinct()
-    narrow = staged(_narrow_buckets(classes.join(unsettled, "id")), "narrow-buckets")
-    orders = [F.xxhash64(F.lit(k), "id", "bucket") for k in range(ORDERS)]
-    pairs = _pairs_with([end("id", order) for order in orders for end in (F.min_by, F.max_by)], narrow)
-    of = lambda side: groups.select(F.col("id").alias(side), F.col("group").alias(f"{side}_group"))
-    return pairs.join(of("first"), "first").join(of("second"), "second").where("first_group <> second_group").select("first", "second")
-
-
-def _filter_rows(rows: DataFrame, chosen) -> DataFrame:
-    """first and second of the pairs that ``chosen`` picks from columns ``left`` and ``right``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pick = chosen()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = pick(part.column(2).to_pylist(), part.column(3).to_pylist())
-                yield part.select([0, 1]).take(pa.array(found, pa.int64()))
-
-    return rows.select("first", "second", "left", "right").mapInArrow(run, "first bigint, second bigint")
-
 
-def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    of = lambda side, name: table.select(F.col("id").alias(side), F.col(value).alias(name))
-    return pairs.join(of("first", "left"), "first").join(of("second", "right"), "second")
-
-
-def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
-
-    def by_hashes():
-        table = lambda rows: np.frombuffer(b"".join(rows), np.uint32).reshape(-1, VALUES)
-        return lambda left, right: possible(table(left), table(right))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield from zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns))
 
-    def by_texts():
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-
-        def pick(left, right):
-            found = []
-            for i, (a, b) in enumerate(zip(left, right)):
-                a, b = word_runs(a or "", hashes), word_runs(b or "", hashes)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                if common and common >= THRESHOLD * (len(a) + len(b) - common):
-                    found.append(i)
-            return found
-
-        return pick
-
-    likely = staged(_filter_rows(_with_both(pairs, classes, "hashes"), by_hashes), "likely-pairs")
-    return staged(_filter_rows(_with_both(likely, texts, "text"), by_texts), "links")
-
-
-def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (first, second) between classes whose texts reach the threshold."""
-    buckets = staged(_buckets(classes), "bands")
-    links = _verified(_pairs_with([F.min("id"), F.max("id")], buckets), classes, texts)
-    return links.unionAll(_verified(_pairs_across(classes, buckets, links), classes, texts))
+        for (_, low, high), block in groupby(rows(batches), lambda r: r[:3]):
+            found = [(i, part, word_runs(text or "", hashes)) for *_, i, part, text in block]
+            ids, part = np.array([r[0] for r in found]), np.array([r[1] for r in found])
+            first, second = similar_pairs([r[2] for r in found])
+            wanted = (ids[first] != ids[second]) & ((low == high) | (part[first] != part[second]))
+            first, second = first[wanted], second[wanted]
+            links = np.bincount(np.r_[first, second], minlength=len(ids))
+            nearest, linked = ids[lowest_connected(len(ids), first, second)], links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[linked]) for c in (ids, nearest, links)], names=["id", "nearest", "links"])
+
+    block = ["group", "low", "high"]
+    placed = texts.join(staged(_blocks(classes), "blocks"), "id").select(*block, "id", "part", "text")
+    return staged(placed.repartition(*block).sortWithinPartitions(*block, "id").mapInArrow(
+        compare, "id bigint, nearest bigint, links bigint"), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -235,17 +205,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its group) and n_links for every document.
 
     A group holds the copies of a text and everything connected to it by links.
-    ``n_links`` counts the copies of the document and the links found between
-    its text and others.  Texts without words, null included, and rows without
-    an id stay alone.  Rows with equal ids count as one document.
+    ``n_links`` counts the copies of the document and all links between its text
+    and other texts.  Texts without words, null included, and rows without an id
+    stay alone.  Rows with equal ids count as one document.
     """
     signed = staged(_signed(docs.select(F.col("doc_id").cast("bigint"), "text")), "signed-documents")
     classes = staged(signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("hashes").alias("hashes")), "text-classes")
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("runs").alias("runs"), F.first("hashes").alias("hashes")), "text-classes")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     links = linked_classes(classes, texts)
-    counts = links.select(F.explode(F.array("first", "second")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    named = staged(classes.select("digest", "id", "copies").join(connected(links), "id", "left").join(counts, "id", "left").select(
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = connected(links.where("id <> nearest").select(F.col("nearest").alias("first"), F.col("id").alias("second")))
+    named = staged(classes.select("digest", "id", "copies").join(groups, "id", "left").join(counts, "id", "left").select(
         "digest", F.coalesce("group", "id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "named-classes")
     return signed.select("doc_id", "digest").join(named, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))

@@ -1,38 +1,42 @@
 """Score texts with a language model held as a weighted backoff automaton.
 
 After a word the automaton is in that word's state.  A state has an arc for
-every word often seen next, and a failure arc, with a weight, to the state
-without context, which knows every word by its own probability.  One pass over
-a text carries the state along and adds up log probabilities.
-
-Counts cover the whole training corpus.  What every task holds is bounded:
-single words that make up at least ``WORD_SHARE`` of all words, and pairs that
-make up at least ``PAIR_SHARE``.  Rarer words get their probability from the
-complete counts by a join.  All words never seen in training share one
-"unknown word" symbol, so probabilities are over the known words and that one.
+every word seen next at least ``PAIR_COUNT`` times, and a failure arc, with a
+weight, to the state without context, which knows every word by its own
+probability.  A text's score is that of its words taken alone, with the failure
+weight of each, plus what every arc that it passes gains over that.
+
+Words and arcs are tables that grow with the corpus, joined with the texts.
+Every task also holds the most frequent ones, words that make up at least
+``WORD_SHARE`` and pairs that make up at least ``PAIR_SHARE`` of all words, so
+that these skip the join.  All words never seen in training share one "unknown
+word" symbol, so probabilities are over the known words and that one.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.frames import ROWS_AT_ONCE, in_fold, staged
 
 FOLDS, HELD_OUT = 10, 0
 WORD_SHARE, PAIR_SHARE = 1e-6, 5e-6
-# What each kept pair gives up to the failure arc.
+# A pair of words seen so often in training has an arc.
+PAIR_COUNT = 2
+# What each arc gives up to the failure arc.
 DISCOUNT = 0.75
 PSEUDO_COUNT = 0.1
 # Distinct keys counted in a task before they are passed on.
 COUNTED_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 2_000_000
 END = b"\n"  # the token that ends a text; no word holds a line break
 
 
@@ -74,21 +78,47 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, ids: dict[bytes, int]) -> DataFrame:
-    """Counts of two neighbouring words that both have an id, in training texts; key: first id * words + second id."""
-    held = docs.sparkSession.sparkContext.broadcast(ids)
-    size = len(ids)
+class _WordHashes(dict):
+    """The same hashes as Spark's ``xxhash64``."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= COUNTED_AT_ONCE:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word, 42)
+        return value
+
+
+def _neighbours(found: list[list[bytes]], hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word and the next one in its text, and the places of the first words."""
+    codes = np.array([hashes[w] for words in found for w in words], np.uint64).view(np.int64)
+    inner = np.ones(len(codes), bool)
+    inner[np.cumsum([len(words) for words in found]) - 1] = False
+    places = np.flatnonzero(inner)
+    return codes[places], codes[places + 1], places
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Hashes of two neighbouring words (first, second) and their count n in training texts."""
 
     def count(batches):
-        number = held.value.get
+        hashes, held, size = _WordHashes(), [], 0
         for rows in _texts(batches):
-            found = np.array([number(w, -1) for (text,) in rows for w in (*tokens(text), None)], dtype=np.int64)
-            first, second = found[:-1], found[1:]
-            keys, n = np.unique((first * size + second)[(first >= 0) & (second >= 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["key", "n"])
+            first, second, _ = _neighbours([tokens(text) for (text,) in rows], hashes)
+            held.append((first, second))
+            size += len(first)
+            if size > PAIRS_AT_ONCE:
+                yield flush(held)
+                held, size = [], 0
+        if held:
+            yield flush(held)
+
+    def flush(held):
+        first, second = map(np.concatenate, zip(*held))
+        _, at, n = np.unique(first << 1 ^ second, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (first[at], second[at], n.astype(np.int64))], names=["first", "second", "n"])
 
     train = docs.where(~in_fold("doc_id", FOLDS, HELD_OUT)).select("text")
-    return train.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return train.mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def discounts(words: DataFrame) -> list[float]:
@@ -103,42 +133,43 @@ def discounts(words: DataFrame) -> list[float]:
     return [min(max(d, 0.05), most) for d, most in zip(found, (0.95, 1.5, 2.0))]
 
 
-class Automaton:
-    """States, arcs and failure arcs over the frequent words, all as log10 weights."""
-
-    def __init__(self, counts: dict[bytes, int], pair_counts: dict[int, int], paired: int, total: int, distinct: int, given: list[float]):
-        """``counts``: frequent words, most frequent first; pair keys number the first ``paired`` of them."""
-        self.ids = {word: i for i, word in enumerate(counts)}
-        self.paired = paired
-        single = [(n - given[min(n, 3) - 1]) / total for n in counts.values()]
-        self.single = [math.log10(p) for p in single]
-        # Every word's probability with a small constant added to its count, as a plain yardstick.
-        self.plain = [math.log10((n + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1))) for n in counts.values()]
-        seen, left, shorter = list(counts.values()), [1.0] * len(counts), [1.0] * len(counts)
-        self.arcs: dict[int, float] = {}
-        for key, n in pair_counts.items():
-            state, word = divmod(key, paired)
-            p = max(n - DISCOUNT, 0.25) / seen[state]
-            self.arcs[key] = math.log10(p)
-            left[state] -= p
-            shorter[state] -= single[word]
-        self.failure = [math.log10(max(a, 1e-6) / max(b, 1e-6)) for a, b in zip(left, shorter)]
-
-    def traverse(self, ids: Iterable[int | None]) -> float:
-        """Log probability of a text; of a word without an id only the way to the state without context counts."""
-        total, state, arcs, failure, single, paired = 0.0, None, self.arcs, self.failure, self.single, self.paired
-        for word in ids:
-            if state is not None:
-                arc = arcs.get(state * paired + word) if word is not None and word < paired and state < paired else None
-                if arc is not None:
-                    total += arc
-                    state = word
-                    continue
-                total += failure[state]
-            if word is not None:
-                total += single[word]
-            state = word
-        return total
+def weigh(words: DataFrame, pairs: DataFrame, total: int, distinct: int) -> tuple[DataFrame, DataFrame]:
+    """The automaton's weights, all log10.
+
+    States: word, n, plain (its probability with a small constant added to its
+    count, as a plain yardstick), and weight (its own probability and its failure
+    arc).  Arcs: key of the pair, n, and gain over the way without context.
+    """
+    given, n = discounts(words), F.col("n")
+    # The words' discounts add up to the probability of the unknown word.
+    once, twice, more = (words.where(c).count() for c in ("n = 1", "n = 2", "n > 2"))
+    unknown = max(PSEUDO_COUNT, given[0] * once + given[1] * twice + given[2] * more)
+    left = F.when(n == 0, unknown).when(n == 1, 1 - given[0]).when(n == 2, 2 - given[1]).otherwise(n - given[2])
+    single = words.select("word", "n", F.xxhash64("word").alias("hash"), (left / max(1, total)).alias("single"))
+    arcs = pairs.where(n >= PAIR_COUNT).join(single.select(F.col("hash").alias("first"), F.col("n").alias("seen")), "first").join(
+        single.select(F.col("hash").alias("second"), "single"), "second").select(
+        "first", "second", "n", "single", ((n - DISCOUNT) / F.col("seen")).alias("p"))
+    arcs = staged(arcs, "word-pairs")
+    rest = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-6))
+    failures = staged(arcs.groupBy("first").agg(F.log10(rest("p") / rest("single")).alias("failure")), "failure-arcs")
+    states = single.join(failures.withColumnRenamed("first", "hash"), "hash", "left").select(
+        "word", "n", F.log10((n + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1))).alias("plain"),
+        (F.log10("single") + F.coalesce("failure", F.lit(0.0))).alias("weight"))
+    gains = arcs.join(failures, "first").select(
+        F.shiftleft("first", 1).bitwiseXOR(F.col("second")).alias("key"), "n", (F.log10("p") - F.log10("single") - F.col("failure")).alias("gain"))
+    return staged(states, "states"), staged(gains, "arcs")
+
+
+def _pair_symbol(key: Column) -> Column:
+    """A pair's key as a symbol that no word equals, as it starts with spaces."""
+    return F.concat(F.lit(bytearray(b"  ")), F.unhex(F.lpad(F.hex(key), 16, "0")))
+
+
+def _pair_symbols(keys: np.ndarray) -> pa.Array:
+    data = np.full((len(keys), 10), ord(" "), np.uint8)
+    data[:, 2:] = keys.astype(">i8").view(np.uint8).reshape(-1, 8)
+    offsets = np.arange(0, data.size + 1, 10, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -148,52 +179,54 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (single words with a pseudo-count) and score, both
     log10 probabilities of the text.  A null text counts as empty: its end alone.
     """
-    spark = docs.sparkSession
     words = staged(count_words(docs), "word-counts")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(w): n for w, n in words.where((F.col("n") > 0) & (F.col("n") >= total * WORD_SHARE))
-                .orderBy(F.desc("n"), "word").collect()}
-    paired = {w: i for i, (w, n) in enumerate(frequent.items()) if n >= total * PAIR_SHARE}
-    pairs = count_pairs(docs, paired).where(F.col("n") >= max(2, total * PAIR_SHARE)).collect()  # at most 1 / PAIR_SHARE
-    given = discounts(words)
-    held = spark.sparkContext.broadcast(Automaton(frequent, dict(map(tuple, pairs)), max(1, len(paired)), max(1, total), distinct, given))
+    states, arcs = weigh(words, count_pairs(docs), total, distinct)
+    often, often_paired = (F.col("n") > 0) & (F.col("n") >= total * WORD_SHARE), F.col("n") >= total * PAIR_SHARE
+    frequent = states.where(often).select("word", "plain", "weight").toArrow()
+    passed = arcs.where(often_paired).select("key", "gain").orderBy("key").toArrow()
+    held = docs.sparkSession.sparkContext.broadcast((
+        {w: i for i, w in enumerate(frequent["word"].to_pylist())},
+        *[np.append(c.to_numpy(), 0.0) for c in (frequent["plain"], frequent["weight"])],
+        np.append(passed["key"].to_numpy(), np.iinfo(np.int64).max), np.append(passed["gain"].to_numpy(), 0.0)))
 
     def score(batches):
-        automaton = held.value
-        number, plain = automaton.ids.get, automaton.plain
-        row = TaskContext.get().partitionId() << 33
+        ids, plain, weight, keys, gain = held.value
+        hashes, row = _WordHashes(), TaskContext.get().partitionId() << 33
         for rows in _texts(batches):
-            out = []
-            for doc_id, text in rows:
-                row += 1
-                found = tokens(text)
-                ids = list(map(number, found))
-                known = [i for i in ids if i is not None]
-                # A key of its own lets the text's sums pass through the join below.
-                out.append((row, doc_id, b" %d" % row, 0, len(found), len(known), sum(map(plain.__getitem__, known)), automaton.traverse(ids)))
-                if len(known) < len(ids):
-                    rare = Counter(w for w, i in zip(found, ids) if i is None)
-                    out += [(row, doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema)], names=names)
-
-    names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
-    schema = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            found = [tokens(text) for _, text in rows]
+            sizes = np.array([len(words) for words in found])
+            text = np.repeat(np.arange(len(found)), sizes)
+            numbers = np.array([ids.get(w, -1) for words in found for w in words])
+            first, second, places = _neighbours(found, hashes)
+            pairs, text_of_pair = first << 1 ^ second, text[places]
+            at = np.searchsorted(keys[:-1], pairs)
+            met = keys[at] == pairs
+            add = lambda where, values: np.bincount(where, values, len(found))
+            own = range(row, row + len(found))
+            yield batch(own, [b" %d" % r for r in own], doc_id=[i for i, _ in rows], n_tokens=sizes, n_known=add(text, numbers >= 0).astype(np.int64),
+                        base_score=add(text, plain[numbers]), score=add(text, weight[numbers]) + add(text_of_pair[met], gain[at[met]]))
+            # The others get their weights by the join below.
+            rare = [(row + i, w) for i, words in enumerate(found) for w in words if w not in ids]
+            yield batch([r for r, _ in rare], [w for _, w in rare])
+            yield batch(row + text_of_pair[~met], _pair_symbols(pairs[~met]))
+            row += len(found)
+
+    def batch(row, symbol, **values):
+        given = {"row": row, "symbol": symbol} | values
+        columns = [pa.array(given[f.name], f.type) if f.name in given else pa.nulls(len(row), f.type) for f in schema]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    schema = pa.schema({"row": pa.int64(), "symbol": pa.binary(), "doc_id": pa.int64(), "n_tokens": pa.int64(),
+                        "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
     scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        score, "row bigint, doc_id bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-
-    n = F.col("n")
-    # The words' discounts add up to the probability of the unknown word.
-    once, twice, seen = (words.where(c).count() for c in ("n = 1", "n = 2", "n > 2"))
-    unknown = max(PSEUDO_COUNT, given[0] * once + given[1] * twice + given[2] * seen)
-    left = F.when(n == 0, unknown).when(n == 1, 1 - given[0]).when(n == 2, 2 - given[1]).otherwise(n - given[2])
-    rare = words.where((n == 0) | (n < total * WORD_SHARE)).select(
-        "word", (n > 0).cast("bigint").alias("seen"),
-        F.log10((n + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1))).alias("plain"),
-        F.log10(left / max(1, total)).alias("single"))
-    times = lambda c: F.col("times") * F.coalesce(c, F.lit(0))
-    return scored.join(rare, "word", "left").groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + times("seen")).alias("n_known"),
-        F.sum(F.col("base_score") + times("plain")).alias("base_score"), F.sum(F.col("score") + times("single")).alias("score")).select(
+        score, "row bigint, symbol binary, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    rare = states.where(~often).select(F.col("word").alias("symbol"), (F.col("n") > 0).cast("bigint").alias("seen"), "plain", "weight").unionAll(
+        arcs.where(~often_paired).select(_pair_symbol(F.col("key")), F.lit(0).cast("bigint"), F.lit(0.0), "gain"))
+    # Pairs without an arc add nothing and go no further.
+    joined = scored.join(rare, "symbol", "left").where("n_tokens is not null or weight is not null")
+    sums = lambda own, other: F.sum(F.coalesce(own, other)).alias(own)
+    return joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), sums("n_known", "seen"), sums("base_score", "plain"), sums("score", "weight")).select(
         "doc_id", in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"), "n_tokens", "n_known",
         F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import (decontamination, language_id, line_labels, lm_scoring, packing, quality_trees, secret_scan,
-                         similarity_join, toxicity, url_filter)
+from opslake.llm import (chunked_bpe, decontamination, language_id, line_labels, lm_scoring, packing, phrase_mining,
+                         quality_trees, secret_scan, similarity_join, toxicity, url_filter)
 from opslake.sources.tables import read_table
 
 
@@ -61,3 +61,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 1024 ids."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of every language, with exact counts."""
+    return phrase_mining.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they decode to."""
+    return chunked_bpe.token_digests(chunked_bpe.encode_documents(read_table(spark, data_dir, "documents")))

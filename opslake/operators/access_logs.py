@@ -49,32 +49,36 @@ def _rewrite_once(lines: DataFrame, pattern: str, replacement: str) -> DataFrame
 
 
 def classify_lb_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``matched`` and the twelve request columns.
+    """Every line with ``matched``, the twelve request columns, ``logged_at`` and ``backend_time``.
 
-    The request columns are only meaningful where ``matched`` is true.  The
+    The request columns are only meaningful where ``matched`` is true.
+    ``logged_at`` is the log time with its fraction, NULL where it is unreadable;
+    ``backend_time`` is the backend's answer time as logged, in seconds.  The
     work is staged in projections that each read the previous one's columns
     (the split line, then the URL pieces), so every regex and split runs once
     per row; Catalyst keeps such projections apart rather than repeat them.
     """
-    staged = _rewrite_once(lines, _LB_JAVA, "$1 $3 $10 $11 $14 $15 $17")
+    staged = _rewrite_once(lines, _LB_JAVA, "$1 $3 $10 $11 $8 $14 $15 $17")
     fields = staged.select("file_name", "line_no", "line", (F.col("_packed") != F.col("line")).alias("matched"),
-                           F.split(F.col("_packed"), " ", 7).alias("_g"))
-    g = [F.get(F.col("_g"), i) for i in range(7)]
+                           F.split(F.col("_packed"), " ", 8).alias("_g"))
+    g = [F.get(F.col("_g"), i) for i in range(8)]
     with_url = fields.select("file_name", "line_no", "line", "matched", *[c.alias(f"_g{i}") for i, c in enumerate(g)],
-                             AL.url_pieces(g[5]).alias("_url"))
-    url = AL.url_fields(F.col("_g5"), F.col("_url"))
+                             AL.url_pieces(g[6]).alias("_url"))
+    url = AL.url_fields(F.col("_g6"), F.col("_url"))
     time = AL.lb_time_parts(F.col("_g0"))
     split_up = with_url.select(
         "file_name", "line_no", "line", "matched",
         *[c.alias(n) for n, c in time.items()],
-        F.col("_g1").alias("source_ip"), F.col("_g4").alias("method"),
+        F.col("_g1").alias("source_ip"), F.col("_g5").alias("method"),
         url["domain"].alias("domain"), url["scheme"].alias("scheme"),
         url["raw_path"].alias("_path"), url["query"].alias("_query"),
-        AL.clip(F.col("_g6")).alias("user_agent"), F.col("_g2").alias("lb_status"),
+        AL.clip(F.col("_g7")).alias("user_agent"), F.col("_g2").alias("lb_status"),
         F.col("_g3").alias("backend_status"),
+        F.when(time["year"].isNotNull(), F.col("_g0").try_cast("timestamp")).alias("logged_at"),
+        F.col("_g4").alias("backend_time"),
     )
     return split_up.withColumn("uri", AL.clip(AL.request_uri(F.col("_path"), F.col("_query")))).select(
-        "file_name", "line_no", "line", "matched", *LB_COLUMNS[2:])
+        "file_name", "line_no", "line", "matched", *LB_COLUMNS[2:], "logged_at", "backend_time")
 
 
 def classify_cdn_lines(lines: DataFrame) -> DataFrame:

@@ -185,34 +185,29 @@ def test_row_key_classes(spark):
                    "k/yyyymmddhh=20130101": "delete"}
 
 
-def test_cell_mutations_replay(spark):
-    # Shelves of a tool shed, made up for the test: nine puts over two rows, then one cell delete.
-    puts = [("north", "top", "planes"), ("north", "middle", "chisels"), ("north", "colour", "green"),
-            ("north", "width", "120"), ("south", "top", "saws"), ("south", "middle", "drills"),
-            ("south", "colour", "grey"), ("south", "width", "90"), ("south", "label", "to remove")]
-    rows = [(i + 1, r, "testfamily", q, v, "put") for i, (r, q, v) in enumerate(puts)]
-    rows.append((10, "south", "testfamily", "label", None, "delete_cell"))
-    rows.append((10, "south", "testfamily", "label", None, "delete_cell"))  # replayed
-    rows += [(11, "Gone", "testfamily", "x", "1", "put"), (12, "Gone", None, None, None, "delete_row"),
-             (13, "Back", "testfamily", "x", "1", "put"), (14, "Back", None, None, None, "delete_row"),
-             (15, "Back", "testfamily", "y", "2", "put")]
-    mutations = spark.createDataFrame(rows, "seq bigint, row_key string, family string, qualifier string, value string, op string")
-    live = cells.live_cells(mutations)
-    per_row = {r.row_key: r.cells for r in cells.scan_rows(live).collect()}
-    assert len(per_row["north"]) == 4 and len(per_row["south"]) == 4
-    assert "testfamily:label" not in per_row["south"]
-    assert "Gone" not in per_row and per_row["Back"] == {"testfamily:y": "2"}
-
-
-def test_rows_to_cells(spark):
-    # Made-up walking routes.
-    routes = spark.createDataFrame([("Mill loop", "valley", "01:10", None), ("Ridge path", "hills", "03:40", None),
-                                    ("Lake shore", "valley", None, 5)],
-                                   "title string, area string, duration string, rating int")
-    out = cells.rows_to_cells(routes, "title", "d", {"area": F.col("area"), "duration": F.col("duration"),
-                                                    "rating": F.col("rating")})
-    got = sorted((r.row_key, r.qualifier, r.value) for r in out.collect())
-    assert len(got) == 6 and ("Lake shore", "rating", "5") in got
+MUTATION = "seq bigint, row_key string, family string, qualifier string, value string, op string"
+
+
+def test_cells_follow_the_order_of_mutations(spark):
+    rows = [
+        (20, "r1", "a", "q", "kept", "put"), (10, "r1", "a", "q", None, "delete_cell"),  # the delete came first
+        (30, "r1", "b", "q", "other family", "put"),
+        (40, "r2", "a", "q", "lost", "put"), (50, "r2", None, None, None, "delete_row"), (60, "r2", "a", "p", "", "put"),
+        (70, "r3", "a", "q", "1", "put"), (80, "r3", "a", "q", "2", "put"), (80, "r3", "a", "q", "2", "put"),  # replayed
+        (90, "r4", "a", "q", "1", "put"), (91, "r4", "b", "q", None, "delete_cell"),  # a delete of another cell
+        (95, "r5", "a", "q", "1", "put"), (96, "r5", "a", "q", None, "delete_cell"),
+    ]
+    live = cells.live_cells(spark.createDataFrame(rows, MUTATION))
+    assert sorted(map(tuple, live.select("row_key", "family", "qualifier", "value", "seq").collect())) == [
+        ("r1", "a", "q", "kept", 20), ("r1", "b", "q", "other family", 30), ("r2", "a", "p", "", 60), ("r3", "a", "q", "2", 80),
+        ("r4", "a", "q", "1", 90)]
+    assert {r.row_key: r.cells for r in cells.scan_rows(live).collect()}["r1"] == {"a:q": "kept", "b:q": "other family"}
+
+
+def test_rows_become_cells_without_empty_ones(spark):
+    servers = spark.createDataFrame([("i-1", 8, None), ("i-2", None, None)], "id string, cores int, zone string")
+    out = cells.rows_to_cells(servers, "id", "hw", {"cores": F.col("cores"), "zone": F.col("zone")})
+    assert {(r.row_key, r.family, r.qualifier, r.value) for r in out.collect()} == {("i-1", "hw", "cores", "8")}
 
 
 def _capture(text: str) -> str:

@@ -2,6 +2,7 @@
 
     python -m opslake list
     python -m opslake run lb_report /data/tables --out /data/results/lb_report --master local[8]
+    python -m opslake run request_replay_job /data/tables --set marker=blue --set headers=Host,Cookie
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows ``--show`` rows
 when no output is given).  Jobs with their own files (reports, loads, plans)
@@ -11,81 +12,72 @@ write those under the session's shared folder, ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
+from collections.abc import Callable
 
 from opslake.plans import access_logs, audits, cells, http_requests, inventory, jobs, keyvalue, loads, metrics, streams
 
-JOBS = {
-    "lb_parse_lines": access_logs.lb_parse_lines, "lb_rejected_lines": access_logs.lb_rejected_lines,
-    "lb_log_load": loads.lb_log_load, "lb_log_ingest_stream": streams.lb_log_ingest_stream,
-    "lb_daily_backfill": loads.lb_daily_backfill, "lb_report": jobs.lb_report,
-    "lb_requests_per_day": access_logs.lb_requests_per_day, "lb_method_scheme": access_logs.lb_method_scheme,
-    "lb_response_codes": access_logs.lb_response_codes, "lb_top_source_ips": access_logs.lb_top_source_ips,
-    "lb_top_user_agents": access_logs.lb_top_user_agents, "lb_top_short_agents": access_logs.lb_top_short_agents,
-    "lb_top_root_uris": access_logs.lb_top_root_uris, "lb_top_short_uris": access_logs.lb_top_short_uris,
-    "lb_top_raw_uris": access_logs.lb_top_raw_uris, "lb_top_ip_codes": access_logs.lb_top_ip_codes,
-    "lb_top_short_uri_codes": access_logs.lb_top_short_uri_codes,
-    "lb_top_domain_codes": access_logs.lb_top_domain_codes, "lb_ok_domain_uris": access_logs.lb_ok_domain_uris,
-    "lb_day_ip": access_logs.lb_day_ip, "lb_by_uri": access_logs.lb_by_uri, "lb_by_agent": access_logs.lb_by_agent,
-    "lb_hourly_agent_uri": access_logs.lb_hourly_agent_uri, "lb_file_deliveries": access_logs.lb_file_deliveries,
-    "lb_reject_summary": access_logs.lb_reject_summary,
-    "cdn_parse_lines": access_logs.cdn_parse_lines, "cdn_rejected_lines": access_logs.cdn_rejected_lines,
-    "cdn_log_load": loads.cdn_log_load, "cdn_log_ingest_stream": streams.cdn_log_ingest_stream,
-    "cdn_report": jobs.cdn_report, "cdn_per_day": access_logs.cdn_per_day,
-    "cdn_per_day_agent": access_logs.cdn_per_day_agent, "cdn_bytes_by_bitrate": access_logs.cdn_bytes_by_bitrate,
-    "cdn_bytes_by_agent": access_logs.cdn_bytes_by_agent, "cdn_file_deliveries": access_logs.cdn_file_deliveries,
-    "object_attributes": inventory.object_attributes, "size_histogram": inventory.size_histogram,
-    "age_histogram": inventory.age_histogram, "root_size_histogram": inventory.root_size_histogram,
-    "files_by_storage_class": inventory.files_by_storage_class, "files_by_extension": inventory.files_by_extension,
-    "files_by_month": inventory.files_by_month, "inventory_report": jobs.inventory_report,
-    "select_buckets": inventory.select_buckets,
-    "metric_series": metrics.metric_series, "density_by_dimension": metrics.density_by_dimension,
-    "density_by_metric": metrics.density_by_metric, "density_by_namespace": metrics.density_by_namespace,
-    "metric_density_report": jobs.metric_density_report, "metric_unlisted_series": metrics.metric_unlisted_series,
-    "keys_per_generation": keyvalue.keys_per_generation, "keys_per_expiry_day": keyvalue.keys_per_expiry_day,
-    "kv_version_statistics": jobs.kv_version_statistics, "expiry_summary": keyvalue.expiry_summary,
-    "kv_expire_plan": keyvalue.expire_plan, "kv_expire_job": jobs.kv_expire_job,
-    "kv_sample_generation_counts": jobs.kv_sample_generation_counts,
-    "apply_cell_mutations": cells.apply_cell_mutations, "scan_rows": cells.scan_rows,
-    "classify_row_keys": cells.classify_row_keys, "purge_summary": cells.purge_summary,
-    "cell_purge_job": jobs.cell_purge_job,
-    "decode_requests": http_requests.decode_requests, "rejected_captures": http_requests.rejected_captures,
-    "filter_requests": http_requests.filter_requests, "select_headers": http_requests.select_headers,
-    "replay_plan": http_requests.replay_plan, "request_replay_job": jobs.request_replay_job,
-    "request_capture_ingest_stream": streams.request_capture_ingest_stream,
-    "capture_file_deliveries": access_logs.capture_file_deliveries,
-    "http_phase_timings": http_requests.http_phase_timings, "http_phase_report": jobs.http_phase_report,
-    "http_target_latency": http_requests.http_target_latency,
-    "api_export_load": jobs.api_export_load, "live_instances": audits.live_instances,
-    "normalize_clients": audits.normalize_clients, "unmonitored_instances": jobs.unmonitored_instances_report,
-    "instance_tag_cells": audits.instance_tag_cells, "open_security_groups": audits.open_security_groups,
-    "security_group_rules": audits.security_group_rules, "access_key_owners": audits.access_key_owners,
-    "resolve_team": audits.resolve_team, "repos_with_topic": audits.repos_with_topic,
-    "add_topic_plan": audits.add_topic_plan, "topic_grants": audits.topic_grants,
-    "team_from_topic_job": jobs.team_from_topic_job, "missing_team_grants": audits.missing_team_grants,
-    "admin_downgrades": audits.admin_downgrades, "repo_permission_sanitize": jobs.repo_permission_sanitize,
-    "zone_records": jobs.zone_records_config,
-    "dns_resource_name_collisions": audits.dns_resource_name_collisions, "verify_copy": audits.verify_copy,
-}
+MODULES = (access_logs, audits, cells, http_requests, inventory, keyvalue, loads, metrics, streams, jobs)
+
+
+def _jobs() -> dict[str, Callable]:
+    """Every public function of the job modules that takes (spark, data_dir) first, by name."""
+    found = {}
+    for module in MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and name[0] != "_" and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = fn
+    return found
+
+
+JOBS = _jobs()
+
+# How a parameter is read from the command line, by the first word of its annotation.
+READERS = {"str": str, "int": int, "float": float, "bool": lambda v: {"true": True, "false": False}[v.lower()],
+           "dt": dt.date.fromisoformat, "tuple": lambda v: tuple(v.split(",")) if v else ()}
+
+
+def job_parameters(job: Callable, settings: list[str]) -> dict:
+    """``name=value`` settings as arguments of ``job``; unknown names and unreadable values fail."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    values = {}
+    for setting in settings:
+        name, separator, value = setting.partition("=")
+        if name not in known or not separator:
+            raise SystemExit(f"{setting!r} is no setting of this job; it has: {', '.join(known) or 'none'}")
+        kind = str(known[name].annotation).replace(".", " ").replace("[", " ").split()[0]
+        try:
+            values[name] = READERS[kind](value)
+        except (KeyError, ValueError):
+            raise SystemExit(f"{value!r} is no value for {name} ({known[name].annotation})") from None
+    return values
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="opslake", description="Operations analytics jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the jobs")
+    sub.add_parser("list", help="list the jobs, their settings and what they do")
     run = sub.add_parser("run", help="run one job over a folder of tables")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("data_dir", help="folder holding the job's Parquet tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job; lists are comma-separated")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the environment's")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        for name, job in sorted(JOBS.items()):
+            settings = ", ".join(list(inspect.signature(job).parameters)[2:])
+            summary = (inspect.getdoc(job) or "").split("\n")[0]
+            print(f"{name}{f' [{settings}]' if settings else ''}: {summary}")
         return 0
+    job = JOBS[args.job]
+    values = job_parameters(job, args.set)
     from opslake.session import build_session
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **values)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

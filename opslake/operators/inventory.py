@@ -177,3 +177,21 @@ def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
         .otherwise(F.array(
             _entry("month", no_root, F.date_format(F.col("month"), "yyyy-MM-dd"), F.col("files"), no_gb))))
     return rows.select("bucket", F.inline(fan_out)).select(*REPORT_COLUMNS)
+
+
+def folder_usage(objects: DataFrame) -> DataFrame:
+    """Files, bytes and last change of every folder at every depth, subfolders included.
+
+    ``objects`` holds each stored object once.  They are first summed up in the
+    folder they lie in, and each of these sums is then added to all folders above
+    it.  Every step combines on its own task before the shuffle, so the top folder
+    of a bucket with most objects receives a few partial sums only.
+    """
+    name = F.substring_index("key", "/", -1)
+    folder = F.expr("left(key, length(key) - length(name))")
+    own = objects.withColumn("name", name).groupBy("bucket", folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.max("last_modified").alias("newest"))
+    above = F.inline(F.expr("""transform(sequence(0, length(folder) - length(replace(folder, '/'))), k -> named_struct(
+        'depth', k, 'part_of', if(k = 0, '', concat(substring_index(folder, '/', k), '/'))))"""))
+    return own.select("bucket", "files", "bytes", "newest", above).groupBy("bucket", F.col("part_of").alias("folder"), "depth").agg(
+        F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.max("newest").alias("newest"))

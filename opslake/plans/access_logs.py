@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators import access_logs as ops
+from opslake.operators import traffic
 from opslake.sources.tables import read_table, spread_small_input
 
 
@@ -173,3 +174,13 @@ def capture_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def lb_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected load-balancer lines per file and reason, to find broken or truncated files."""
     return ops.reject_summary(ops.lb_rejected_lines(lb_lines(spark, data_dir)))
+
+
+def lb_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's visits: length, requests, entry page and exit page."""
+    return traffic.client_sessions(ops.classify_lb_lines(lb_lines(spark, data_dir)))
+
+
+def lb_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the backend's answer time for every short URI path."""
+    return traffic.latency_report(ops.classify_lb_lines(lb_lines(spark, data_dir)))

@@ -230,3 +230,33 @@ CAPTURE_FILE_DELIVERIES_SQL = LB_FILE_DELIVERIES_SQL.replace("lb_log_lines", "re
 LB_REJECT_SUMMARY_SQL = f"""
 SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines FROM ({LB_REJECTED_LINES_SQL}) GROUP BY ALL
 """
+
+
+# Lines that came several times count once in the following jobs.
+_ONCE = lb_parse_sql("(SELECT DISTINCT file_name, line_no, line FROM lb_log_lines)")
+
+LB_ERROR_RATE_STREAM_SQL = f"""
+SELECT make_timestamp(year, month, day, hour, 0, 0) AS hour, domain, count(*) AS requests,
+  count(*) FILTER (WHERE TRY_CAST(lb_status AS INTEGER) BETWEEN 500 AND 599) AS lb_errors,
+  count(*) FILTER (WHERE TRY_CAST(backend_status AS INTEGER) BETWEEN 500 AND 599) AS backend_errors
+FROM ({_ONCE}) WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+LB_CLIENT_SESSIONS_SQL = f"""
+WITH requests AS (
+  SELECT p.source_ip, p.user_agent, split_part(p.uri, '?', 1) AS page,
+    CAST(replace(replace(split_part(l.line, ' ', 1), 'T', ' '), 'Z', '') AS TIMESTAMP) AS ts
+  FROM ({_ONCE}) p JOIN (SELECT DISTINCT file_name, line_no, line FROM lb_log_lines) l USING (file_name, line_no)
+  WHERE p.year IS NOT NULL AND {_HUMAN}
+), gaps AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM requests
+  WINDOW w AS (PARTITION BY source_ip, user_agent ORDER BY ts)
+), visits AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY source_ip, user_agent ORDER BY ts) AS visit FROM gaps
+), edges AS (
+  SELECT *, min(ts) OVER v AS started, max(ts) OVER v AS ended FROM visits WINDOW v AS (PARTITION BY source_ip, user_agent, visit)
+)
+SELECT source_ip, user_agent, started, ended, count(*) AS requests, min(page) FILTER (WHERE ts = started) AS entry_uri,
+  min(page) FILTER (WHERE ts = ended) AS exit_uri
+FROM edges GROUP BY source_ip, user_agent, visit, started, ended
+"""

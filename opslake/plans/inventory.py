@@ -68,3 +68,8 @@ def select_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory section as long-form rows, computed in one aggregation."""
     return ops.inventory_long_form(_attributed(spark, data_dir), _buckets(spark, data_dir))
+
+
+def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where storage goes: files, bytes and last change of every folder, subfolders included."""
+    return ops.folder_usage(ops.stored_objects(read_table(spark, data_dir, "object_inventory")))

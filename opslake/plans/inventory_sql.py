@@ -87,3 +87,11 @@ UNION ALL SELECT 'storage_class', bucket, NULL, storage_class, files, NULL FROM
 UNION ALL SELECT 'extension', bucket, NULL, extension, files, NULL FROM ex
 UNION ALL SELECT 'month', bucket, NULL, strftime(month, '%Y-%m-%d'), files, NULL FROM mo
 """
+
+FOLDER_USAGE_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, key) bucket, key, size, last_modified FROM object_inventory WHERE NOT ends_with(key, '/')),
+  part AS (SELECT *, string_split(key, '/') AS parts FROM o)
+SELECT bucket, array_to_string(parts[1:depth], '/') || CASE WHEN depth > 0 THEN '/' ELSE '' END AS folder,
+  CAST(depth AS INTEGER) AS depth, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes, max(last_modified) AS newest
+FROM part, unnest(range(len(parts))) AS d(depth) GROUP BY ALL
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("cdn_file_deliveries", ref.CDN_FILE_DELIVERIES_SQL),
     ("capture_file_deliveries", ref.CAPTURE_FILE_DELIVERIES_SQL),
     ("lb_reject_summary", ref.LB_REJECT_SUMMARY_SQL),
+    ("lb_client_sessions", ref.LB_CLIENT_SESSIONS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     ("files_by_month", ref.FILES_BY_MONTH_SQL),
     ("select_buckets", ref.SELECT_BUCKETS_SQL),
     ("inventory_long_form", ref.INVENTORY_REPORT_SQL),
+    ("folder_usage", ref.FOLDER_USAGE_SQL),
 ]
 
 

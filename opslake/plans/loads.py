@@ -11,6 +11,7 @@ quarantine; nothing is cached and no line is parsed twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from opslake.operators import access_logs as ops
 from opslake.plans.access_logs import cdn_lines, lb_lines
 from opslake.session import fresh_dir
-from opslake.sources.lines import read_log_files
+from opslake.sources.lines import empty_files, path_under, read_log_files
 
 DATE_PARTITIONS = ["year", "month", "day"]
 
@@ -41,12 +42,15 @@ QUARANTINE_DIR = "dest=quarantine"
 
 
 def load_lines(lines: DataFrame, classify: Callable[[DataFrame], DataFrame], columns: Sequence[str],
-               root: str) -> None:
+               root: str) -> str:
     """Append parsed rows to the log table and rejected lines to the quarantine under ``root``.
 
     Both are created when absent.  The table has no key, so loading the same
-    lines twice appends them twice.
+    lines twice appends them twice.  Rows of a day are brought together first, so
+    a load adds few files per day; a day with very many rows is split again.
+    Returns the id that marks this load's rows.
     """
+    load_id = uuid.uuid4().hex
     classified = classify(lines)
     in_table = F.col("matched")
     in_quarantine = ~F.col("matched") | F.col("year").isNull()
@@ -58,8 +62,24 @@ def load_lines(lines: DataFrame, classify: Callable[[DataFrame], DataFrame], col
     out = routed.select(
         *[F.when(for_table, F.col(c)).alias(c) if c not in ("file_name", "line_no") else F.col(c) for c in columns],
         F.when(~for_table, F.col("line")).alias("line"), F.when(~for_table, F.col("_reason")).alias("reason"),
-        "dest")
-    out.write.mode("append").partitionBy("dest", *DATE_PARTITIONS).parquet(root)
+        "dest", F.lit(load_id).alias("load_id"))
+    places = ["dest", *DATE_PARTITIONS]
+    out.hint("rebalance", *map(F.col, places)).write.mode("append").partitionBy(*places).parquet(root)
+    return load_id
+
+
+def load_receipts(spark: SparkSession, root: str, load_id: str) -> DataFrame:
+    """What one load did with each file: its lines, those in the table, and those in the quarantine.
+
+    Read from what was written, so the receipts show what readers of the tables will find.
+    """
+    written = spark.read.schema("file_name string, reason string, load_id string, dest string").parquet(root).where(
+        F.col("load_id") == load_id)
+    in_table = F.col("dest") == "table"
+    # A line with an unreadable time is in both places.
+    return written.groupBy("file_name").agg(
+        F.count_if(in_table | (F.col("reason") == "grammar")).alias("lines"), F.count_if(in_table).alias("loaded"),
+        F.count_if(~in_table).alias("rejected"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -80,14 +100,23 @@ def register_log_table(spark: SparkSession, target: str, schema: StructType, vie
     return table
 
 
-def load_lb_log_files(spark: SparkSession, input_dir: str, root: str) -> None:
-    """Load every load-balancer log file under ``input_dir`` (recursively) into ``root``."""
-    load_lines(read_log_files(spark, input_dir), ops.classify_lb_lines, ops.LB_COLUMNS, root)
+def _load_folder(spark: SparkSession, folder: str, root: str, classify: Callable[[DataFrame], DataFrame],
+                 columns: Sequence[str], suffix: str) -> DataFrame:
+    lines = read_log_files(spark, folder, name_glob=f"*{suffix}")
+    load_id = load_lines(lines.withColumn("file_name", path_under(folder, F.col("file_name"))), classify, columns, root)
+    nothing = F.lit(0).cast("bigint")
+    empty = empty_files(spark, folder, suffix).select("file_name", *[nothing.alias(c) for c in ("lines", "loaded", "rejected")])
+    return load_receipts(spark, root, load_id).unionByName(empty)
+
+
+def load_lb_log_files(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
+    """Load every load-balancer log file under ``input_dir``, at any depth, into ``root``; returns a receipt per file."""
+    return _load_folder(spark, input_dir, root, ops.classify_lb_lines, ops.LB_COLUMNS, "")
 
 
-def load_cdn_log_files(spark: SparkSession, input_dir: str, root: str) -> None:
-    """Load every gzipped CDN log file under ``input_dir`` (recursively) into ``root``."""
-    load_lines(read_log_files(spark, input_dir, name_glob="*.gz"), ops.classify_cdn_lines, ops.CDN_COLUMNS, root)
+def load_cdn_log_files(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
+    """Load every gzipped CDN log file under ``input_dir``, at any depth, into ``root``; returns a receipt per file."""
+    return _load_folder(spark, input_dir, root, ops.classify_cdn_lines, ops.CDN_COLUMNS, ".gz")
 
 
 def lb_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

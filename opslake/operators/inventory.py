@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import inventory as INV
 from opslake.functions.time import instant_micros
+from opslake.operators.ranking import with_position
 
 ATTRIBUTE_COLUMNS = ["bucket", "key", "size", "last_modified", "storage_class", "extension", "root", "month",
                      "size_range", "age_range"]
@@ -41,14 +43,18 @@ def object_attributes(objects: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def select_buckets(buckets: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
-    """Buckets to report on: all when ``include`` is empty; ``exclude`` wins; exact names."""
-    chosen = buckets
+def choose_buckets(rows: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """Rows of the buckets to report on: all when ``include`` is empty; ``exclude`` wins; exact names."""
     if include:
-        chosen = chosen.where(F.col("bucket").isin(list(include)))
+        rows = rows.where(F.col("bucket").isin(list(include)))
     if exclude:
-        chosen = chosen.where(~F.col("bucket").isin(list(exclude)))
-    return chosen.select("bucket")
+        rows = rows.where(~F.col("bucket").isin(list(exclude)))
+    return rows
+
+
+def select_buckets(buckets: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """Names of the buckets to report on."""
+    return choose_buckets(buckets, include, exclude).select("bucket")
 
 
 def _size_counts() -> list[Column]:
@@ -136,17 +142,11 @@ def _range_entries(section: str, labels: Sequence[str], columns: Sequence[str],
     return entries
 
 
-def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """All inventory sections as (section, bucket, root, label, files, total_gb) rows.
+def report_groups(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Files, bytes and range counts per bucket, and per bucket and root, class, extension and month.
 
-    ``size``, ``age`` and ``root_size`` have a row per range label plus an
-    ``all`` row; listed buckets without objects appear, with zeros, only in
-    ``size`` and ``age``.  ``storage_class``, ``extension`` and ``month`` have
-    a row per group present.
-
-    One grouping-sets aggregation feeds one projection that fans each
-    aggregate row out to its section rows, so the objects are read and
-    shuffled once.  Listed buckets enter the aggregation as weightless marker
+    One grouping-sets aggregation, so the objects are read and shuffled once for
+    all sections of a report.  Listed buckets enter it as weightless marker
     rows instead of being joined afterwards: a join on the bucket would send
     every detail row of a bucket holding a third of all objects to one task.
     """
@@ -159,9 +159,19 @@ def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
     agg = real.unionByName(markers).groupingSets(sets, *[F.col(c) for c in _DIMS]).agg(
         F.sum("_weight").cast("bigint").alias("files"), F.sum("size").alias("_bytes"), *_size_counts(),
         *_age_counts(), F.grouping_id().alias("_gid"))
-    per_bucket = _gid(_SETS["bucket"])
     # Marker rows also fall into detail groups with NULL keys; a real group holds a file.
-    rows = agg.where((F.col("_gid") == per_bucket) | (F.col("files") > 0))
+    return agg.where((F.col("_gid") == _gid(_SETS["bucket"])) | (F.col("files") > 0))
+
+
+def inventory_long_form(groups: DataFrame) -> DataFrame:
+    """All inventory sections as (section, bucket, root, label, files, total_gb) rows.
+
+    ``size``, ``age`` and ``root_size`` have a row per range label plus an
+    ``all`` row; listed buckets without objects appear, with zeros, only in
+    ``size`` and ``age``.  ``storage_class``, ``extension`` and ``month`` have
+    a row per group present.
+    """
+    per_bucket = _gid(_SETS["bucket"])
     no_root = F.lit(None).cast("string")
     no_gb = F.lit(None).cast("double")
     fan_out = (
@@ -176,7 +186,71 @@ def inventory_long_form(attributed: DataFrame, buckets: DataFrame) -> DataFrame:
             _entry("extension", no_root, F.col("extension"), F.col("files"), no_gb)))
         .otherwise(F.array(
             _entry("month", no_root, F.date_format(F.col("month"), "yyyy-MM-dd"), F.col("files"), no_gb))))
-    return rows.select("bucket", F.inline(fan_out)).select(*REPORT_COLUMNS)
+    return groups.select("bucket", F.inline(fan_out)).select(*REPORT_COLUMNS)
+
+
+# The report as CSV: which of its tables each kind of report has.
+SUMMARY, DETAILS = "summary", "details"
+REPORT_KINDS = {SUMMARY: [SUMMARY], DETAILS: [DETAILS], "full": [SUMMARY, DETAILS]}
+SIZE_HEADER = ["Total number of files", "Total size (GB)", *INV.SIZE_LABELS]
+SUMMARY_TABLES = [("Repartition of file sizes by bucket name", ["bucket name", *SIZE_HEADER]),
+                  ("Repartition of file ages by buckets", ["Bucket name", "Total number of files", *INV.AGE_LABELS])]
+# Further tables of each bucket: grouping column, the word for it in the title, first header field.
+COUNT_TABLES = [("storage_class", "storage class", "Storage class"), ("extension", "extension", "Extension"), ("month", "month", "Month")]
+
+
+def csv_record(*fields: Column) -> Column:
+    """Fields joined by commas; one with a comma, quote or line break, or with leading white space, is quoted."""
+    def field(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        return F.when(text.rlike(r'(?U)[,"\r\n]|\A\s'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    return F.concat_ws(",", *map(field, fields))
+
+
+def inventory_records(groups: DataFrame, kind: str = "full") -> DataFrame:
+    """The report as CSV records with their position from 1: titled tables, each with a header and an empty record after it.
+
+    The summaries of all buckets come first, then every bucket's details without
+    empty tables.  All records are placed by one distributed sort, so neither a
+    bucket with most of the details nor the whole report meets in one task.
+    """
+    if kind not in REPORT_KINDS:
+        raise ValueError(f"unknown kind of report {kind!r}; there are {', '.join(REPORT_KINDS)}")
+    bucket, files = F.col("bucket"), F.col("files").cast("string")
+    sizes = [files, F.format_string("%.4f", INV.gib(F.coalesce("_bytes", F.lit(0)))), *map(F.col, INV.SIZE_COLUMNS)]
+    title, header, row, end = range(4)
+
+    def entry(owner: Column, table: int, part: int, key: Column, *fields: Column) -> Column:
+        return F.struct(owner.alias("owner"), F.lit(table).alias("table"), F.lit(part).alias("part"), key.cast("string").alias("key"),
+                        csv_record(*fields).alias("record"))
+
+    def frame(owner: Column, table: int, name: Column, fields: list[Column]) -> list[Column]:
+        none = F.lit(None)
+        return [entry(owner, table, title, none, name), entry(owner, table, header, none, *fields), entry(owner, table, end, none, F.lit(""))]
+
+    everywhere = F.lit(None).cast("string")  # sorts before all buckets
+    spark, found = groups.sparkSession, []
+    is_set = lambda name: F.col("_gid") == _gid(_SETS[name])
+    if SUMMARY in REPORT_KINDS[kind]:
+        found.append(groups.where(is_set("bucket")).select(F.inline(F.array(
+            entry(everywhere, 0, row, bucket, bucket, *sizes), entry(everywhere, 1, row, bucket, bucket, files, *map(F.col, INV.AGE_COLUMNS))))))
+        found.append(spark.range(1).select(F.inline(F.array(*[
+            e for i, (name, fields) in enumerate(SUMMARY_TABLES) for e in frame(everywhere, i, F.lit(name), list(map(F.lit, fields)))]))))
+    if DETAILS in REPORT_KINDS[kind]:
+        by_root = F.concat(F.lit("root folder for bucket "), bucket)
+        tables = {"root": (entry(bucket, 2, row, F.col("root"), F.col("root"), *sizes),
+                           frame(bucket, 2, F.concat(F.lit("Repartition of file sizes by "), by_root), [by_root, *map(F.lit, SIZE_HEADER)]))}
+        for i, (column, word, field) in enumerate(COUNT_TABLES, 3):
+            name = F.concat(F.lit("Repartition of files for bucket "), bucket, F.lit(f" by {word}"))
+            tables[column] = (entry(bucket, i, row, F.col(column), F.col(column), files), frame(bucket, i, name, [F.lit(field), F.lit("Number of files")]))
+        pick = lambda at: F.coalesce(*[F.when(is_set(name), at(table)) for name, table in tables.items()])
+        details = groups.where(~is_set("bucket"))
+        found.append(details.select(F.inline(F.array(pick(lambda t: t[0])))))
+        found.append(details.select("bucket", "_gid").distinct().select(F.inline(pick(lambda t: F.array(*t[1])))))
+    records = reduce(DataFrame.unionAll, found)
+    order = [F.col("owner").asc_nulls_first(), F.col("table"), F.col("part"), F.col("key").asc_nulls_first()]
+    return with_position(records, order).select("position", "record")
 
 
 def folder_usage(objects: DataFrame) -> DataFrame:

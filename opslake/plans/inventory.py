@@ -65,9 +65,15 @@ def select_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.select_buckets(_buckets(spark, data_dir), INCLUDE_BUCKETS, EXCLUDE_BUCKETS)
 
 
+def report_groups(spark: SparkSession, data_dir: str, include: tuple[str, ...] = (), exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Counts behind every inventory section, for the chosen buckets (default: all)."""
+    chosen = lambda rows: ops.choose_buckets(rows, include, exclude)
+    return ops.report_groups(chosen(_attributed(spark, data_dir)), chosen(_buckets(spark, data_dir)))
+
+
 def inventory_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory section as long-form rows, computed in one aggregation."""
-    return ops.inventory_long_form(_attributed(spark, data_dir), _buckets(spark, data_dir))
+    return ops.inventory_long_form(report_groups(spark, data_dir))
 
 
 def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:

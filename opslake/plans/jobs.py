@@ -8,9 +8,10 @@ table it reports, so the result can be checked or queried further.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.operators import access_logs as log_ops
 from opslake.operators import audits as audit_ops
 from opslake.operators import cells as cell_ops
 from opslake.operators import http_requests as req_ops
@@ -18,11 +19,11 @@ from opslake.operators import inventory as inv_ops
 from opslake.operators import keyvalue as kv_ops
 from opslake.operators import metrics as metric_ops
 from opslake.operators import reports as report_ops
-from opslake.operators.ranking import with_position
-from opslake.plans import access_logs, audits, cells, http_requests, inventory, keyvalue, metrics
+from opslake.plans import access_logs, audits, cells, http_requests, inventory, keyvalue, loads, metrics
 from opslake.plans.reports import section_frame, write_headed_csv, write_sectioned_csv
 from opslake.session import fresh_dir
 from opslake.sources.api_exports import KIND_FIELDS, documents_of_kind
+from opslake.sources.text_files import write_one_file, write_text_files
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -42,6 +43,27 @@ def lb_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return report.select("section", "position", "key_1", "key_2", "key_3", "nbrcalls")
 
 
+def report_log_table(table: DataFrame, out: str, ignore_case: bool = True) -> DataFrame:
+    """The thirteen sections over a loaded log table, whichever loads filled it; no log line is parsed.
+
+    With ``ignore_case`` all text keys are lower-cased first, so hosts or agents
+    that differ in case only are counted as one.
+    """
+    if ignore_case:
+        table = table.withColumns({name: F.lower(name) for name, kind in table.dtypes if kind == "string"})
+    report = report_ops.lb_report(table)
+    write_sectioned_csv(report.select("section", "position", "line"),
+                        section_frame(table.sparkSession, report_ops.LB_SECTIONS), f"{out}/report.csv")
+    return report.select("section", "position", "key_1", "key_2", "key_3", "nbrcalls")
+
+
+def lb_table_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, ignore_case: bool = True) -> DataFrame:
+    """Load the load-balancer lines into a new log table once, and report from that table."""
+    out = _out(spark, "lb_table_report", out_dir)
+    loads.load_lines(access_logs.lb_lines(spark, data_dir), log_ops.classify_lb_lines, log_ops.LB_COLUMNS, f"{out}/load")
+    return report_log_table(loads.read_log_table(spark, f"{out}/load/{loads.TABLE_DIR}", loads.LB_TABLE_SCHEMA), out, ignore_case)
+
+
 def cdn_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four CDN sections as one positioned table and one sectioned CSV."""
     out = _out(spark, "cdn_report", out_dir)
@@ -54,56 +76,35 @@ def cdn_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 # ---------------------------------------------------------------------------
 # Inventory report.
 
-_SECTION_TITLES = {
-    "size": "Repartition of file sizes by buckets",
-    "age": "Repartition of file ages by buckets",
-    "root_size": "Repartition of file sizes by root folder",
-    "storage_class": "Files by storage class",
-    "extension": "Files by extension",
-    "month": "Files by month of last modification",
-}
+
+def _inventory_files(spark: SparkSession, groups: DataFrame, kind: str, out: str) -> DataFrame:
+    """Write the counts as a table and the records as one CSV file; returns the table."""
+    if kind not in inv_ops.REPORT_KINDS:
+        raise ValueError(f"unknown kind of report {kind!r}; there are {', '.join(inv_ops.REPORT_KINDS)}")
+    groups.write.parquet(f"{out}/groups")
+    counted = spark.read.schema(groups.schema).parquet(f"{out}/groups")
+    inv_ops.inventory_records(counted, kind).write.parquet(f"{out}/records")
+    write_one_file(spark.read.parquet(f"{out}/records").withColumnRenamed("record", "line"), f"{out}/report.csv")
+    return counted
 
 
 def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Inventory sections in long form, plus one CSV of titled sections.
+    """Every inventory section in long form; the full report is also written as one CSV file."""
+    out = _out(spark, "inventory_report", out_dir)
+    return inv_ops.inventory_long_form(_inventory_files(spark, inventory.report_groups(spark, data_dir), "full", out))
+
+
+def inventory_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, kind: str = "full",
+                         include: tuple[str, ...] = (), exclude: tuple[str, ...] = ()) -> DataFrame:
+    """The inventory report's CSV file, record by record.
 
-    The summaries (size, then age, over all buckets) come first, then for each
-    bucket its root, storage-class, extension and month details; empty detail
-    sections are omitted and rows are sorted bytewise by key.  Sections are
-    numbered from the (few) distinct section keys, rows are positioned with
-    the distributed numbering, so no step gathers the report in one task.
+    ``kind`` is ``summary`` (all buckets' sizes and ages), ``details`` (each
+    bucket's tables) or ``full``; any other fails.  ``include`` and ``exclude``
+    name the buckets to report on.
     """
-    out = _out(spark, "inventory_report", out_dir)
-    # The long form is written once as a table; the CSV and the result read it back.
-    inventory.inventory_long_form(spark, data_dir).write.parquet(f"{out}/long_form")
-    rows = spark.read.parquet(f"{out}/long_form")
-    is_summary = F.col("section").isin("size", "age")
-    group = F.when(F.col("section") == "size", 0).when(F.col("section") == "age", 1).otherwise(2)
-    detail = (F.when(is_summary, 0).when(F.col("section") == "root_size", 1)
-              .when(F.col("section") == "storage_class", 2).when(F.col("section") == "extension", 3)
-              .otherwise(4))
-    owner = F.when(is_summary, F.lit("")).otherwise(F.col("bucket"))
-    keyed = rows.select("*", group.alias("_group"), owner.alias("_owner"), detail.alias("_detail"))
-    keys = ["_group", "_owner", "_detail"]
-    # One row per section (two summaries plus four details per bucket), so numbering
-    # them in a single window is bounded by the number of buckets, not by the objects.
-    numbered = keyed.select(*keys, "section").distinct().withColumn(
-        "_number", F.dense_rank().over(Window.orderBy(*keys)))
-    titles = F.create_map(*[x for k, v in _SECTION_TITLES.items() for x in (F.lit(k), F.lit(v))])
-    sections = numbered.select(
-        F.col("_number").alias("section"),
-        F.concat(F.element_at(titles, F.col("section")),
-                 F.when(F.col("_owner") != "", F.concat(F.lit(" for bucket "), F.col("_owner")))
-                 .otherwise(F.lit(""))).alias("title"),
-        F.array(*[F.lit(h) for h in inv_ops.REPORT_COLUMNS[1:]]).alias("header"))
-    body = keyed.join(numbered.drop("section"), keys).select(
-        F.col("_number").alias("section"), "bucket", "root", "label", "files", "total_gb")
-    order = [F.col(c).asc_nulls_first() for c in ("bucket", "root", "label")]
-    positioned = with_position(body, order, "position", group="section")
-    line = report_ops.csv_line(*[F.col(c) for c in inv_ops.REPORT_COLUMNS[1:]])
-    write_sectioned_csv(positioned.select("section", "position", line.alias("line")), sections,
-                        f"{out}/report.csv", keep_empty=False)
-    return rows
+    out = _out(spark, "inventory_csv", out_dir)
+    _inventory_files(spark, inventory.report_groups(spark, data_dir, include, exclude), kind, out)
+    return spark.read.parquet(f"{out}/records")
 
 
 # Headers of the three density CSV files: per namespace, per metric, per dimension.
@@ -137,14 +138,24 @@ def kv_version_statistics(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = _out(spark, "kv_statistics", out_dir)
     keyvalue.version_statistics(spark, data_dir).write.parquet(f"{out}/long_form")
     stats = spark.read.parquet(f"{out}/long_form")
-    for stat, header, name in (("generation", "Generation", "generations"),
-                               ("expiry_day", "Expiration day", "expirations")):
-        part = stats.where(F.col("stat") == stat).select(
-            "namespace", "set_name", F.col("label").alias(header), F.col("records").alias("Number of keys"))
-        write_headed_csv(part, f"{out}/{name}", order_by=[header], partition_by=("namespace", "set_name"))
+    _statistics_files(stats, out)
     return stats
 
 
+def _statistics_files(stats: DataFrame, out: str) -> DataFrame:
+    """Write two CSV files per set under ``out``; returns their lines."""
+    kv_ops.statistics_lines(stats).write.parquet(f"{out}/lines")
+    lines = stats.sparkSession.read.parquet(f"{out}/lines")
+    path = F.concat_ws("/", *[kv_ops.file_safe(F.col(c)) for c in kv_ops.SET_KEYS], F.concat("file", F.lit(".csv")))
+    write_text_files(lines.select(path.alias("path"), F.col("line_no").alias("position"), "line"), f"{out}/sets")
+    return lines
+
+
+def kv_version_statistics_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lines of every set's two statistics files, which are written under ``sets/<namespace>/<set>/``."""
+    return _statistics_files(keyvalue.version_statistics(spark, data_dir), _out(spark, "kv_statistics_csv", out_dir))
+
+
 def kv_expire_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the expired snapshot, the change plan and the totals; returns the new snapshot."""
     out = _out(spark, "kv_expire", out_dir)
@@ -242,31 +253,32 @@ def api_export_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def unmonitored_instances_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live instances without a monitoring client, written as a headed CSV."""
     out = _out(spark, "unmonitored", out_dir)
-    report = audits.unmonitored_instances(spark, data_dir)
+    audits.unmonitored_instances(spark, data_dir).write.parquet(f"{out}/table")
+    report = spark.read.parquet(f"{out}/table")
     write_headed_csv(report, f"{out}/report.csv", order_by=["instance_id"])
     return report
 
 
-def team_from_topic_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grant the topic team on every private repository carrying the topic, and tag them.
+def team_from_topic_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, org: str = audits.TOPIC_ORG,
+                        topic: str = audits.TOPIC, team: str = audits.TOPIC_TEAM, permission: str = audits.TOPIC_PERMISSION,
+                        new_topic: str = audits.NEW_TOPIC) -> DataFrame:
+    """Grant ``team`` on every private repository of ``org`` carrying ``topic``, and tag them with ``new_topic``.
 
     Fails when the team is unknown; writes the permission plan and the topic plan.
     """
     out = _out(spark, "team_from_topic", out_dir)
-    audits.resolve_team(spark, data_dir)
-    grants = audits.topic_grants(spark, data_dir)
-    grants.write.parquet(f"{out}/permissions")
-    audits.add_topic_plan(spark, data_dir).write.parquet(f"{out}/topics")
+    docs = audits.exports(spark, data_dir)
+    audit_ops.topic_grants(docs, org, topic, team, permission).write.parquet(f"{out}/permissions")
+    audit_ops.add_topic_plan(docs, org, topic, new_topic).write.parquet(f"{out}/topics")
     return spark.read.parquet(f"{out}/permissions")
 
 
-def repo_permission_sanitize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Missing required-team grants plus admin downgrades, as one plan of permission changes."""
+def repo_permission_sanitize(spark: SparkSession, data_dir: str, out_dir: str | None = None, org: str = audits.SANITIZE_ORG,
+                             required_team: str = audits.REQUIRED_TEAM, admin_team: str = audits.ADMIN_TEAM) -> DataFrame:
+    """Missing grants of ``required_team`` plus downgrades of admins outside ``admin_team``, as one plan of changes."""
     out = _out(spark, "sanitize", out_dir)
     docs = audits.exports(spark, data_dir)
-    audit_ops.require_team(audit_ops.resolve_team(docs, audits.SANITIZE_ORG, audits.REQUIRED_TEAM),
-                           audits.SANITIZE_ORG, audits.REQUIRED_TEAM)
-    plan = audit_ops.permission_sanitize_plan(docs, audits.SANITIZE_ORG, audits.REQUIRED_TEAM, audits.ADMIN_TEAM)
+    plan = audit_ops.permission_sanitize_plan(docs, org, required_team, admin_team)
     plan.write.parquet(f"{out}/plan")
     return spark.read.parquet(f"{out}/plan")
 
@@ -274,7 +286,8 @@ def repo_permission_sanitize(spark: SparkSession, data_dir: str, out_dir: str |
 def zone_records_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flat DNS record sets, with one configuration entry per record set written as text."""
     out = _out(spark, "dns_config", out_dir)
-    records = audits.zone_records(spark, data_dir)
+    audits.zone_records(spark, data_dir).write.parquet(f"{out}/table")
+    records = spark.read.parquet(f"{out}/table")
     entry = F.format_string(
         'resource "dns_record" "%s" { zone = "%s", owner_name = "%s", type = "%s", ttl = %s, rdata = [%s] }',
         "resource_name", "zone", "owner_name", "rrtype", F.coalesce(F.col("ttl").cast("string"), F.lit("null")),

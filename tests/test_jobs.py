@@ -300,12 +300,11 @@ def test_inventory_csv_order(spark, sf001):
     from opslake.plans import jobs
     out = tempfile.mkdtemp(prefix="opslake-invcsv-")
     jobs.inventory_report(spark, sf001, out)
-    titles = [t for t, _, rows in _sections(_read_text(out + "/report.csv"))]
-    assert titles[:2] == ["Repartition of file sizes by buckets", "Repartition of file ages by buckets"]
-    details = titles[2:]
-    buckets = [t.split(" for bucket ")[1] for t in details]
-    assert buckets == sorted(buckets)
-    assert all(" for bucket " in t for t in details)
+    with open(out + "/report.csv") as file:
+        titles = [t for t, _, rows in _sections(file.read())]
+    assert titles[:2] == ["Repartition of file sizes by bucket name", "Repartition of file ages by buckets"]
+    buckets = [t.split("for bucket ")[1].split(" by ")[0] for t in titles[2:]]
+    assert buckets == sorted(buckets) and len(buckets) == 4 * len(set(buckets))
 
 
 def test_command_line(spark, sf0001, capsys):
@@ -316,19 +315,25 @@ def test_command_line(spark, sf0001, capsys):
     assert main(["run", "lb_top_short_uris", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["short_uri", "nbrcalls"]
     assert len(JOBS) >= 90
+    settings = ["--set", "org=acme-data", "--set", "team=nobody"]
+    with pytest.raises(Exception, match="nobody"):
+        main(["run", "team_from_topic_job", sf0001, *settings])
+    for wrong in ("organisation=x", "org", "ignore_case=perhaps"):
+        with pytest.raises(SystemExit):
+            main(["run", "lb_table_report" if "case" in wrong else "team_from_topic_job", sf0001, "--set", wrong])
 
 
 def test_kv_statistics_files(spark, sf001):
     from opslake.plans import jobs
     out = tempfile.mkdtemp(prefix="opslake-kvcsv-")
     jobs.kv_version_statistics(spark, sf001, out)
-    folders = glob.glob(out + "/generations/namespace=*/set_name=*")
-    assert folders
-    for folder in folders:
-        lines = _read_text(folder).splitlines()
-        assert lines[0] == "Generation,Number of keys" and lines.count(lines[0]) == 1
-        gens = [l.split(",")[0] for l in lines[1:]]
-        assert gens == sorted(gens)
+    files = glob.glob(out + "/sets/*/*/generations.csv")
+    assert files
+    for name in files:
+        with open(name) as file:
+            head, *rows = file.read().splitlines()
+        generations = [int(row.split(",")[0]) for row in rows]
+        assert head == "Generation,Number of keys" and generations == sorted(generations)
 
 
 def test_replay_job_options(spark, sf001):

@@ -7,7 +7,6 @@ already holds its words; the smallest result names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 import zstandard
@@ -27,7 +26,6 @@ BLOCK_BYTES = 4_000
 # The least lead over the second-best language, as a share of its size, to trust a result.
 NARROW = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -54,7 +52,7 @@ class CompressionClassifier:
 
     def classify(self, text: str) -> tuple[str, float, bool]:
         """Language, its lead from 0 to 1, and whether the lead is wide enough to trust."""
-        if not self.coders or not _LETTER.search(text):
+        if not self.coders or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         content = letters_only(text) or text.encode()
         blocks = [content[i:i + BLOCK_BYTES] for i in range(0, len(content), BLOCK_BYTES)]
@@ -66,7 +64,7 @@ class CompressionClassifier:
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """One dictionary per language from about ``SAMPLED_DOCUMENTS`` training documents each."""
     known = docs.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & ~in_fold("doc_id", FOLDS, HELD_OUT))
+        F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", FOLDS, HELD_OUT))
     counts = {lang: n for lang, n in known.groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return {}

@@ -2,17 +2,21 @@
 
 Texts with equal sets are one class from the start, so copies are never
 compared.  MinHash values, cut into bands, bring classes together that may
-resemble each other; everything connected through shared bands is a family.
-Within a family all pairs are compared by their exact similarity.  A large
-family is cut into parts, and every two parts are compared in a task of their
-own, which returns one row per text instead of one per pair.  Linked classes
-form groups.
+resemble each other; everything connected through shared bands is a family.  A
+large family is cut into parts, and every two parts meet in a task of their own.
+
+Pairs are first compared by a few MinHash values at a time.  After each step a
+pair goes whose matches so far make it too improbable that it reaches the
+threshold.  Only texts with a pair left are then sent and compared by their exact
+similarity; a task returns one row per text instead of one per pair.  Linked
+classes form groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ VALUES = BANDS * BAND_VALUES
 PART_RUNS, TEXT_RUNS = 200_000, 150
 # Runs held by at most so many texts are counted pair by pair, others by a product of matrices with so many columns.
 FEW_HOLDERS, COLUMNS = 12, 2048
+# MinHash values compared in a step, and the probability of reaching the threshold below which a pair is dropped.
+STEP_VALUES, TOLERANCE = 16, 1e-6
 CACHED_WORDS = 500_000
 HASHED_AT_ONCE = 30_000
 
@@ -74,6 +80,37 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def least_matches(compared: int) -> int:
+    """Matches among so many MinHash values from which a pair may still reach the threshold.
+
+    Before any value is compared, all similarities are equally likely.  With m
+    matches the probability of reaching the threshold t is then that of at most m
+    successes in ``compared`` + 1 trials of chance t.
+    """
+    trials, chance = compared + 1, 0.0
+    for matches in range(trials):
+        chance += comb(trials, matches) * THRESHOLD**matches * (1 - THRESHOLD)**(trials - matches)
+        if chance >= TOLERANCE:
+            return matches
+    return compared
+
+
+def promising_pairs(hashes: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (first < second) of the pairs that no step drops: between two parts, or within the only one."""
+    pairs = np.zeros((len(hashes), len(hashes)), np.uint8)
+    for k in range(STEP_VALUES):
+        pairs += hashes[:, None, k] == hashes[None, :, k]
+    allowed = part[:, None] != part[None, :] if part.min() != part.max() else True
+    first, second = np.nonzero(np.triu((pairs >= least_matches(STEP_VALUES)) & allowed, 1))
+    matches = pairs[first, second].astype(np.int64)
+    for start in range(STEP_VALUES, VALUES, STEP_VALUES):
+        for k in range(start, start + STEP_VALUES):
+            matches += hashes[first, k] == hashes[second, k]
+        kept = matches >= least_matches(start + STEP_VALUES)
+        first, second, matches = first[kept], second[kept], matches[kept]
+    return first, second
+
+
 def similar_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Places (first < second) of all pairs of sets that reach the threshold."""
     sizes = np.array([len(s) for s in sets])
@@ -154,10 +191,14 @@ def _blocks(classes: DataFrame) -> DataFrame:
         "id", "part", "group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """id, ``nearest`` (the smallest id connected to it) and number of links, for each block with links of the class.
+BLOCK = ["group", "low", "high"]
 
-    Links within a part count in the block of that part alone, others in the block of both parts.
+
+def _per_block(members: DataFrame, column: str, prepare: Callable[[], Callable], schema: str) -> DataFrame:
+    """Bring each block together in one task and run a function over its ids, their parts and the values of ``column``.
+
+    ``prepare`` is called once per task and returns the function, which gets the
+    block's key first and gives one array per column of ``schema``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -165,22 +206,51 @@ def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 yield from zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = prepare()
+        for key, block in groupby(rows(batches), lambda r: r[:3]):
+            ids, part, values = zip(*(r[3:] for r in block))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, function(key, np.array(ids), np.array(part), values))), names=names)
+
+    placed = members.select(*BLOCK, "id", "part", column)
+    return placed.repartition(*BLOCK).sortWithinPartitions(*BLOCK, "id").mapInArrow(run, schema)
+
+
+def _promising(blocks: DataFrame, classes: DataFrame) -> DataFrame:
+    """The blocks' members that still have a pair in their block after the MinHash comparison."""
+
+    def prune(key, ids, part, hashes):
+        signed = np.frombuffer(b"".join(hashes), np.uint32).reshape(len(ids), VALUES)
+        left = np.unique(np.concatenate(promising_pairs(signed, part)))
+        return *(np.full(len(left), k) for k in key), ids[left], part[left]
+
+    return _per_block(blocks.join(classes.select("id", "hashes"), "id"), "hashes", lambda: prune,
+                      "group bigint, low bigint, high bigint, id bigint, part bigint")
+
+
+def linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """id, ``nearest`` (the smallest id connected to it) and number of links, for each block with links of the class.
+
+    Links within a part count in the block of that part alone, others in the block of both parts.
+    """
+
+    def prepare():
         hashes = _WordHashes()
-        for (_, low, high), block in groupby(rows(batches), lambda r: r[:3]):
-            found = [(i, part, word_runs(text or "", hashes)) for *_, i, part, text in block]
-            ids, part = np.array([r[0] for r in found]), np.array([r[1] for r in found])
-            first, second = similar_pairs([r[2] for r in found])
-            wanted = (ids[first] != ids[second]) & ((low == high) | (part[first] != part[second]))
+
+        def compare(key, ids, part, found):
+            first, second = similar_pairs([word_runs(text or "", hashes) for text in found])
+            wanted = (ids[first] != ids[second]) & ((key[1] == key[2]) | (part[first] != part[second]))
             first, second = first[wanted], second[wanted]
             links = np.bincount(np.r_[first, second], minlength=len(ids))
-            nearest, linked = ids[lowest_connected(len(ids), first, second)], links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(c[linked]) for c in (ids, nearest, links)], names=["id", "nearest", "links"])
+            linked = links > 0
+            return ids[linked], ids[lowest_connected(len(ids), first, second)][linked], links[linked]
+
+        return compare
 
-    block = ["group", "low", "high"]
-    placed = texts.join(staged(_blocks(classes), "blocks"), "id").select(*block, "id", "part", "text")
-    return staged(placed.repartition(*block).sortWithinPartitions(*block, "id").mapInArrow(
-        compare, "id bigint, nearest bigint, links bigint"), "links")
+    blocks = staged(_promising(staged(_blocks(classes), "blocks"), classes), "promising-blocks")
+    return staged(_per_block(texts.join(blocks, "id"), "text", prepare, "id bigint, nearest bigint, links bigint"), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:

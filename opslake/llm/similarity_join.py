@@ -179,7 +179,11 @@ def _families(classes: DataFrame) -> DataFrame:
     """id and group of all classes that share a band with another one, directly or through others."""
     buckets = staged(_buckets(classes), "bands")
     lowest = staged(buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "buckets")
-    return connected(buckets.join(lowest, "bucket").where("id <> first").select("first", F.col("id").alias("second")).distinct())
+    # A class may share each band with another one.  Tying these to the lowest of them, and the class to
+    # that one alone, connects the same ids with far fewer links, as resembling classes share most bands.
+    met = buckets.join(lowest, "bucket").where("id <> first").groupBy("id").agg(F.collect_set("first").alias("met"))
+    lowest_met = F.array_min("met").alias("first")
+    return connected(met.select(lowest_met, F.explode(F.array_union("met", F.array("id"))).alias("second")).where("first <> second").distinct())
 
 
 def _blocks(classes: DataFrame) -> DataFrame:

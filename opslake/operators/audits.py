@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions import audits as AU
 from opslake.operators.joins import broadcast_if_small
+from opslake.operators.ranking import with_position
 from opslake.sources.api_exports import current_documents, parsed_json
 
 LIVE_STATES = ["pending", "running", "stopping", "stopped"]
@@ -236,17 +237,40 @@ def dns_resource_name_collisions(records: DataFrame) -> DataFrame:
 # File trees.
 
 
-def verify_copy(listing: DataFrame, source: str = "src", copy: str = "dst",
-                columns: Sequence[str] = ("path", "checksum")) -> DataFrame:
-    """Per path on either side: ``match``, ``differs``, ``missing`` (source only) or ``extra`` (copy only)."""
-    path, checksum = columns
-    one = listing.select("cluster", path, checksum).dropDuplicates(["cluster", path])
-    src = one.where(F.col("cluster") == source).select(F.col(path).alias("path"), F.col(checksum).alias("src_checksum"),
-                                                       F.lit(True).alias("_s"))
-    dst = one.where(F.col("cluster") == copy).select(F.col(path).alias("path"), F.col(checksum).alias("dst_checksum"),
-                                                     F.lit(True).alias("_d"))
-    both = src.join(dst, "path", "full_outer")
-    status = (F.when(F.col("_s").isNull(), F.lit("extra")).when(F.col("_d").isNull(), F.lit("missing"))
+def _compared(listing: DataFrame, source: str, copy: str) -> DataFrame:
+    """Both sides of every path in one row: status, both checksums and the source's size."""
+    of = lambda cluster, column: F.max(F.when(F.col("cluster") == cluster, F.col(column)))
+    both = listing.where(F.col("cluster").isin(source, copy)).groupBy("path").agg(
+        F.max((F.col("cluster") == source)).alias("_s"), F.max((F.col("cluster") == copy)).alias("_d"),
+        of(source, "checksum").alias("src_checksum"), of(copy, "checksum").alias("dst_checksum"), of(source, "size").alias("size"))
+    status = (F.when(~F.col("_s"), F.lit("extra")).when(~F.col("_d"), F.lit("missing"))
               .when(F.col("src_checksum").eqNullSafe(F.col("dst_checksum")), F.lit("match"))
               .otherwise(F.lit("differs")))
-    return both.select("path", status.alias("status"), "src_checksum", "dst_checksum")
+    return both.select("path", status.alias("status"), "src_checksum", "dst_checksum", "size")
+
+
+def verify_copy(listing: DataFrame, source: str = "src", copy: str = "dst") -> DataFrame:
+    """Per path on either side: ``match``, ``differs``, ``missing`` (source only) or ``extra`` (copy only)."""
+    return _compared(listing.withColumn("size", F.lit(0)), source, copy).drop("size")
+
+
+def copy_repair_plan(listing: DataFrame, source: str = "src", copy: str = "dst") -> DataFrame:
+    """One action per path that turns the copy into the source: ``move``, ``copy`` or ``delete``.
+
+    Content that lies at a wrong path of the copy is moved instead of transferred:
+    among paths of equal checksum, the first wanted one takes the first spare one,
+    and so on.  Places within a checksum come from a distributed numbering, as
+    very many files may share one, such as that of empty files.
+    """
+    wrong = _compared(listing, source, copy).where("status <> 'match'")
+    spare = F.col("status") == "extra"
+    sides = wrong.select("path", spare.alias("spare"), F.when(spare, F.col("dst_checksum")).otherwise(F.col("src_checksum")).alias("checksum"),
+                         F.when(spare, 0).otherwise(F.col("size")).alias("size"))
+    side = F.concat(F.when(F.col("spare"), "spare ").otherwise("wanted "), F.col("checksum")).alias("side")
+    placed = with_position(sides.select("*", side), [F.col("path")], "place", group="side")
+    wanted, spares = placed.where(~F.col("spare")), placed.where("spare").select(F.col("path").alias("from_path"), "checksum", "place")
+    paired = wanted.join(spares, ["checksum", "place"], "full_outer")
+    action = F.when(F.col("path").isNull(), "delete").when(F.col("from_path").isNull(), "copy").otherwise("move")
+    return paired.select(F.coalesce("path", "from_path").alias("path"), action.alias("action"),
+                         F.when(action == "move", F.col("from_path")).alias("from_path"),
+                         F.when(action == "copy", F.col("size")).otherwise(0).cast("bigint").alias("bytes"))

@@ -8,7 +8,7 @@ nothing -- and one join of cells to the per-row deletes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Join keys that the cells of one row are spread over.
@@ -43,6 +43,33 @@ def live_cells(mutations: DataFrame) -> DataFrame:
     return live.select(*CELL_KEYS, F.col("_put.value").alias("value"), F.col("_put.seq").alias("seq"))
 
 
+def cell_history(mutations: DataFrame) -> DataFrame:
+    """Every value that each cell has held: the put that set it, and the mutation that ended it (NULL: none yet).
+
+    A value ends at the next put or delete of its cell, or at the next delete of
+    its row, in order of ``seq``.  The cells of a row are spread over ROW_PARTS
+    keys by their name, with the row's deletes repeated for each, so a row with
+    most of all mutations is followed in many tasks.
+    """
+    parts = F.when(F.col("op") == "delete_row", F.sequence(F.lit(0), F.lit(ROW_PARTS - 1)).cast("array<bigint>")).otherwise(
+        F.array(F.pmod(F.xxhash64("family", "qualifier"), F.lit(ROW_PARTS))))
+    spread = mutations.dropDuplicates(["seq"]).withColumn("_part", F.explode(parts))
+    this = F.struct("seq", "ts", "op")
+    later = Window.orderBy(F.col("seq").desc())
+    row_end = F.last(F.when(F.col("op") == "delete_row", this), ignorenulls=True).over(
+        later.partitionBy("row_key", "_part").rowsBetween(Window.unboundedPreceding, -1))
+    followed = spread.withColumn("_row_end", row_end).withColumn("_cell_end", F.lag(this).over(
+        later.partitionBy("_part", *CELL_KEYS, F.col("op") == "delete_row")))
+    return followed.where(F.col("op") == "put").withColumn("_end", F.least("_row_end", "_cell_end")).select(
+        *CELL_KEYS, "value", "seq", "ts", F.col("_end.seq").alias("ended_seq"), F.col("_end.ts").alias("ended_ts"), F.col("_end.op").alias("ended_by"))
+
+
+def cells_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The live cells as they stood after mutation ``seq``."""
+    held = (F.col("seq") <= seq) & (F.col("ended_seq").isNull() | (F.col("ended_seq") > seq))
+    return history.where(held).select(*CELL_KEYS, "value", "seq")
+
+
 def scan_rows(cells: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per live row key (or per key of ``keys``) with a ``family:qualifier`` -> value map."""
     if keys is not None:

@@ -6,7 +6,7 @@ log time and the backend's answer time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import access_logs as AL
@@ -70,3 +70,29 @@ def error_counts(requests: DataFrame) -> DataFrame:
     hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
     return requests.where("year is not null").groupBy(hour.alias("hour"), "domain").agg(
         F.count(F.lit(1)).alias("requests"), failed("lb_status").alias("lb_errors"), failed("backend_status").alias("backend_errors"))
+
+
+def unique_visitors(parsed: DataFrame) -> DataFrame:
+    """Distinct visitors per day and domain, within the last 7 and 30 days, and those seen for the first time.
+
+    Each visitor's days are found once.  A day counts for the days after it until
+    the visitor returns or the period ends, so a period's visitors are a running
+    sum of comings and goings, and no visitor is counted again for every period.
+    """
+    day = F.make_date("year", "month", "day").alias("day")
+    days = human(parsed.where("year is not null")).select("domain", *VISITOR, day).distinct()
+    visitor = Window.partitionBy("domain", *VISITOR).orderBy("day")
+    seen = days.withColumn("next", F.lead("day").over(visitor)).withColumn("before", F.lag("day").over(visitor))
+
+    def entry(at: Column, new: Column | int = 0, **change: int) -> Column:
+        values = {"visitors": 0, "in_7d": 0, "in_30d": 0} | change
+        return F.struct(at.alias("day"), *[F.lit(v).alias(k) for k, v in values.items()], (F.lit(new) if isinstance(new, int) else new).alias("new_visitors"))
+
+    leaves = lambda length: F.least(F.date_add("day", length), F.coalesce("next", F.date_add("day", length)))
+    moves = F.array(entry(F.col("day"), F.col("before").isNull().cast("int"), visitors=1, in_7d=1, in_30d=1),
+                    entry(leaves(7), in_7d=-1), entry(leaves(30), in_30d=-1))
+    changes = seen.select("domain", F.inline(moves)).groupBy("domain", "day").agg(
+        *[F.sum(c).alias(c) for c in ("visitors", "in_7d", "in_30d", "new_visitors")])
+    until = Window.partitionBy("domain").orderBy("day")
+    return changes.select("day", "domain", "visitors", F.sum("in_7d").over(until).alias("visitors_7d"),
+                          F.sum("in_30d").over(until).alias("visitors_30d"), "new_visitors").where("visitors > 0")

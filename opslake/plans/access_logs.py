@@ -184,3 +184,8 @@ def lb_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def lb_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the backend's answer time for every short URI path."""
     return traffic.latency_report(ops.classify_lb_lines(lb_lines(spark, data_dir)))
+
+
+def lb_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors of every domain per day and over the last 7 and 30 days, and first-time visitors."""
+    return traffic.unique_visitors(_lb(spark, data_dir))

@@ -109,3 +109,8 @@ def dns_resource_name_collisions(spark: SparkSession, data_dir: str) -> DataFram
 def verify_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source tree against its copy by checksum, per path."""
     return ops.verify_copy(read_table(spark, data_dir, "file_listing"))
+
+
+def copy_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to copy again, move into place or delete so that the copied tree equals its source."""
+    return ops.copy_repair_plan(read_table(spark, data_dir, "file_listing"))

@@ -23,6 +23,7 @@ from opslake.plans import access_logs, audits, cells, http_requests, inventory,
 from opslake.plans.reports import section_frame, write_headed_csv, write_sectioned_csv
 from opslake.session import fresh_dir
 from opslake.sources.api_exports import KIND_FIELDS, documents_of_kind
+from opslake.sources.tables import read_table
 from opslake.sources.text_files import write_one_file, write_text_files
 
 
@@ -191,6 +192,13 @@ def cell_purge_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/survivors")
 
 
+def cell_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every value that each wide-column cell has held, as a table from which any earlier state can be restored."""
+    out = _out(spark, "cell_history", out_dir)
+    cell_ops.cell_history(read_table(spark, data_dir, "cell_mutations")).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
 # ---------------------------------------------------------------------------
 # Captured requests.
 

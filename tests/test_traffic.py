@@ -98,6 +98,17 @@ def test_errors_per_hour_and_domain(spark):
     assert got == {(START, "h.example.com", 7, 3, 3), (START + dt.timedelta(hours=1), "h.example.com", 1, 0, 0)}
 
 
+def test_visitors_within_a_week_and_a_month(spark):
+    rng = random.Random(6)
+    seen = {(rng.choice("ab"), f"10.0.0.{rng.randrange(12)}", rng.choice([0, 1, 6, 7, 8, 29, 30, 31, 60])) for _ in range(70)}
+    lines = [log_line(START + dt.timedelta(days=d), ip, f"http://{host}/") for host, ip, d in seen] * 2
+    within = lambda host, d, length: {ip for h, ip, at in seen if h == host and d - length < at <= d}
+    want = {((START + dt.timedelta(days=d)).date(), host, len(within(host, d, 1)), len(within(host, d, 7)), len(within(host, d, 30)),
+             len(within(host, d, 99) - within(host, d - 1, 99))) for host, _, d in seen}
+    got = traffic.unique_visitors(logs.parsed_rows(classified(spark, lines), logs.LB_COLUMNS)).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 def test_folder_totals_add_up_at_every_depth(spark):
     keys = ["top.txt", "a/one", "a/b//two", "a/b/three", "a/b/", "/lead", "A/one", "x/" * 300 + "deep"]
     day = lambda i: dt.datetime(2026, 1, 1) + dt.timedelta(days=i)

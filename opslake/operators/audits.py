@@ -259,15 +259,19 @@ def copy_repair_plan(listing: DataFrame, source: str = "src", copy: str = "dst")
 
     Content that lies at a wrong path of the copy is moved instead of transferred:
     among paths of equal checksum, the first wanted one takes the first spare one,
-    and so on.  Places within a checksum come from a distributed numbering, as
-    very many files may share one, such as that of empty files.
+    and so on.  All paths are numbered in one distributed sort, and a path's place
+    among those of its checksum is its distance from the first of them, as very
+    many files may share a checksum, such as that of empty files.
     """
     wrong = _compared(listing, source, copy).where("status <> 'match'")
     spare = F.col("status") == "extra"
     sides = wrong.select("path", spare.alias("spare"), F.when(spare, F.col("dst_checksum")).otherwise(F.col("src_checksum")).alias("checksum"),
                          F.when(spare, 0).otherwise(F.col("size")).alias("size"))
-    side = F.concat(F.when(F.col("spare"), "spare ").otherwise("wanted "), F.col("checksum")).alias("side")
-    placed = with_position(sides.select("*", side), [F.col("path")], "place", group="side")
+    side = ["checksum", "spare"]
+    numbered = with_position(sides.where("checksum is not null"), [F.col(c) for c in (*side, "path")], "number")
+    first = numbered.groupBy(*side).agg(F.min("number").alias("first"))
+    placed = numbered.join(first, side).select(*sides.columns, (F.col("number") - F.col("first")).alias("place")).unionAll(
+        sides.where("checksum is null").withColumn("place", F.lit(None).cast("bigint")))
     wanted, spares = placed.where(~F.col("spare")), placed.where("spare").select(F.col("path").alias("from_path"), "checksum", "place")
     paired = wanted.join(spares, ["checksum", "place"], "full_outer")
     action = F.when(F.col("path").isNull(), "delete").when(F.col("from_path").isNull(), "copy").otherwise("move")

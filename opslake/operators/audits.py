@@ -47,6 +47,21 @@ def export_status(exports: DataFrame) -> DataFrame:
     return joined.select("doc_id", "kind", status.alias("status"))
 
 
+def text_digests(exports: DataFrame) -> DataFrame:
+    """doc_id, kind and the SHA-256 of each document's text."""
+    return exports.select("doc_id", "kind", F.sha2(F.col("doc"), 256).alias("digest"))
+
+
+def repeated_documents(digests: DataFrame) -> DataFrame:
+    """Ids of documents whose kind and text a lower doc_id has already.
+
+    The first of each group is found by its own id, so a document exported many
+    times never meets in one task.
+    """
+    firsts = digests.groupBy("kind", "digest").agg(F.min("doc_id").alias("doc_id"))
+    return digests.join(firsts, "doc_id", "left_anti").select("doc_id")
+
+
 # ---------------------------------------------------------------------------
 # Virtual machines and monitoring clients.
 

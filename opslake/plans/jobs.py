@@ -22,7 +22,7 @@ from opslake.operators import reports as report_ops
 from opslake.plans import access_logs, audits, cells, http_requests, inventory, keyvalue, loads, metrics
 from opslake.plans.reports import section_frame, write_headed_csv, write_sectioned_csv
 from opslake.session import fresh_dir
-from opslake.sources.api_exports import KIND_FIELDS, documents_of_kind
+from opslake.sources.api_exports import read_status, write_loaded
 from opslake.sources.tables import read_table
 from opslake.sources.text_files import write_one_file, write_text_files
 
@@ -241,21 +241,19 @@ def http_phase_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def api_export_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Status of every document, one typed table per kind from loaded documents,
-    and the invalid documents quarantined with their text."""
+    """Load every exported document into typed tables, one per kind; returns each document's status.
+
+    The first pass finds repeated documents by digests of their text.  The second
+    parses each document once and writes it under its outcome and kind.  Read the
+    tables with ``read_kind`` and the broken documents with ``read_invalid``.
+    """
     out = _out(spark, "api_load", out_dir)
     docs = audits.exports(spark, data_dir)
-    status = audit_ops.export_status(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        status.write.parquet(f"{out}/status")
-        loaded = docs.join(status.where(F.col("status") == "loaded").select("doc_id"), "doc_id", "left_semi")
-        for kind in KIND_FIELDS:
-            documents_of_kind(loaded, kind).write.parquet(f"{out}/kind={kind}")
-        docs.join(status.where(F.col("status") == "invalid").select("doc_id"), "doc_id", "left_semi").write.parquet(
-            f"{out}/quarantine")
-    finally:
-        status.unpersist()
-    return spark.read.parquet(f"{out}/status")
+    audit_ops.text_digests(docs).write.parquet(f"{out}/digests")
+    # Written first, so that Spark knows how few they are when it joins them with the documents.
+    audit_ops.repeated_documents(spark.read.parquet(f"{out}/digests")).write.parquet(f"{out}/repeats")
+    write_loaded(docs, spark.read.schema("doc_id bigint").parquet(f"{out}/repeats"), f"{out}/documents")
+    return read_status(spark, f"{out}/documents")
 
 
 def unmonitored_instances_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

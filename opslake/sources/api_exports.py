@@ -7,8 +7,9 @@ and a field of an unexpected type reads as NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslake.operators.ranking import latest_by_key
 
@@ -125,3 +126,53 @@ def current_documents(exports: DataFrame, kind: str) -> DataFrame:
     docs = documents_of_kind(exports, kind)
     keys = KIND_IDENTITY.get(kind)
     return latest_by_identity(docs, keys) if keys else docs
+
+
+# ---------------------------------------------------------------------------
+# Loaded exports: one table of typed documents, partitioned by outcome and kind.
+
+ENVELOPE = "doc_id bigint, account string, fetched_at timestamp"
+
+
+def write_loaded(exports: DataFrame, repeats: DataFrame, path: str) -> None:
+    """Write every document once, typed, under its outcome (loaded, duplicate or invalid) and kind.
+
+    ``repeats`` holds the doc_ids of repeated documents.  Each document is parsed
+    once.  It fills the fields of its own kind; an invalid one keeps its text.
+    """
+    value = F.col("_v")
+    places: dict[str, Column] = {}
+    for kind, fields in KIND_FIELDS.items():
+        for name, (place, dtype) in fields.items():
+            field = F.try_variant_get(value, place, dtype)
+            is_kind = F.col("kind") == F.lit(kind)
+            places[name] = places[name].when(is_kind, field) if name in places else F.when(is_kind, field)
+    outcome = F.when(value.isNull(), "invalid").when(F.col("_repeat").isNotNull(), "duplicate").otherwise("loaded")
+    marked = exports.join(repeats.select("doc_id", F.lit(True).alias("_repeat")), "doc_id", "left")
+    parsed = marked.select("*", F.explode(F.array(parsed_json(F.col("doc")))).alias("_v"))
+    typed = parsed.select("doc_id", "account", "fetched_at", *[c.alias(name) for name, c in places.items()],
+                          F.when(value.isNull(), F.col("doc")).alias("doc"), outcome.alias("outcome"), "kind")
+    # Few files per outcome and kind; one with very many documents is split again.
+    typed.hint("rebalance", F.col("outcome"), F.col("kind")).write.partitionBy("outcome", "kind").parquet(path)
+
+
+def _read_loaded(spark: SparkSession, path: str, fields: str, outcome: str | None = None) -> DataFrame:
+    schema = StructType.fromDDL(f"{fields}, outcome string, kind string")
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col("outcome") == outcome) if outcome else rows
+
+
+def read_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The typed table of one kind among the loaded documents; reads no other kind's files."""
+    fields = [f"{name} {dtype}" for name, (_, dtype) in KIND_FIELDS[kind].items()]
+    return _read_loaded(spark, path, ", ".join([ENVELOPE, *fields]), "loaded").where(F.col("kind") == kind).drop("outcome", "kind")
+
+
+def read_invalid(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine: documents that are not one complete JSON object, with their text."""
+    return _read_loaded(spark, path, f"{ENVELOPE}, doc string", "invalid").drop("outcome")
+
+
+def read_status(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, kind and status (loaded, duplicate or invalid) of every document."""
+    return _read_loaded(spark, path, "doc_id bigint").select("doc_id", "kind", F.col("outcome").alias("status"))

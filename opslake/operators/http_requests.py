@@ -68,11 +68,12 @@ _INSTANTS = ["dns_start", "dns_done", "connect_start", "connect_done", "tls_star
              "headers_sent", "request_sent", "first_byte", "returned"]
 
 
-def http_phase_timings(traces: DataFrame) -> DataFrame:
+def http_phase_timings(traces: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Phase durations and offsets from the call start in whole milliseconds (truncated).
 
     The start is the DNS start, or the connect start when there was no lookup.
     A phase that did not happen lasts 0; an offset with no start or no instant is NULL.
+    Columns of the call named in ``keep`` are added at the end.
     """
     calls = traces.dropDuplicates(["call_id"])
     us = {c: instant_micros(calls, c) for c in _INSTANTS}
@@ -98,7 +99,7 @@ def http_phase_timings(traces: DataFrame) -> DataFrame:
         after(us["first_byte"]).alias("first_byte_after"),
         after(us["first_byte"]).alias("time_starttransfer"),
         after(us["returned"]).alias("time_total"),
-        "num_connects",
+        "num_connects", *keep,
     )
 
 
@@ -107,7 +108,7 @@ def _truncated_ms(micros):
     return ((micros - micros % F.lit(1000)) / F.lit(1000)).cast("bigint")
 
 
-def target_latency(timings: DataFrame, traces: DataFrame) -> DataFrame:
+def target_latency(traces: DataFrame) -> DataFrame:
     """Per call target: calls, and the minimum, median and maximum total time in milliseconds.
 
     The median is exact (interpolated between the two middle calls when their
@@ -115,9 +116,7 @@ def target_latency(timings: DataFrame, traces: DataFrame) -> DataFrame:
     Percentiles keep one count per distinct millisecond value, so the state
     per target stays small however many calls it has.
     """
-    targets = traces.select("call_id", "target").dropDuplicates(["call_id"])
-    joined = timings.select("call_id", "time_total").join(targets, "call_id")
-    return joined.groupBy("target").agg(
+    return http_phase_timings(traces, keep=["target"]).groupBy("target").agg(
         F.count(F.lit(1)).alias("calls"), F.min("time_total").alias("min_total_ms"),
         F.percentile(F.col("time_total"), F.lit(0.5)).alias("median_total_ms"),
         F.max("time_total").alias("max_total_ms"))

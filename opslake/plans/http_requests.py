@@ -53,5 +53,4 @@ def http_phase_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_target_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and min/median/max total time per target, from the timed calls."""
-    traces = read_table(spark, data_dir, "call_traces")
-    return ops.target_latency(ops.http_phase_timings(traces), traces)
+    return ops.target_latency(read_table(spark, data_dir, "call_traces"))

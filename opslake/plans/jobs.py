@@ -7,8 +7,10 @@ table it reports, so the result can be checked or queried further.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators import access_logs as log_ops
@@ -44,6 +46,21 @@ def lb_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return report.select("section", "position", "key_1", "key_2", "key_3", "nbrcalls")
 
 
+def lb_parse_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, parsed requests, seconds and lines per second of one parse of all load-balancer lines.
+
+    Every column is computed and nothing is written, so the figure is the parser's
+    own.  Run it over the same table before and after a change of the log grammar.
+    """
+    lines = access_logs.lb_lines(spark, data_dir)
+    parsed, seen = access_logs.lb_parse_lines(spark, data_dir), Observation()
+    start = time.monotonic()
+    parsed.observe(seen, F.count(F.lit(1)).alias("requests")).write.format("noop").mode("overwrite").save()
+    seconds, total = time.monotonic() - start, lines.count()
+    return spark.createDataFrame([(total, seen.get["requests"], seconds, total / seconds)],
+                                 "lines bigint, requests bigint, seconds double, lines_per_second double")
+
+
 def report_log_table(table: DataFrame, out: str, ignore_case: bool = True) -> DataFrame:
     """The thirteen sections over a loaded log table, whichever loads filled it; no log line is parsed.
 
@@ -230,7 +247,8 @@ HTTP_PHASE_HEADER = ["DNS step duration", "DNS connection shared", "time_nameloo
 def http_phase_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-call phase timings, also written as a headed CSV in call order."""
     out = _out(spark, "http_phases", out_dir)
-    timings = http_requests.http_phase_timings(spark, data_dir)
+    http_requests.http_phase_timings(spark, data_dir).write.parquet(f"{out}/table")
+    timings = spark.read.parquet(f"{out}/table")
     # The call id orders the rows; the CSV holds the timing columns only.
     write_headed_csv(timings, f"{out}/timings.csv", HTTP_PHASE_HEADER, ["call_id"], columns=timings.columns[1:])
     return timings

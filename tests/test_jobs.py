@@ -366,3 +366,10 @@ def test_expire_and_purge_jobs_write_their_plans(spark, sf001):
     assert deleted.count() == summary[False]
     assert survivors.join(deleted, "row_key", "left_semi").count() == 0
     assert survivors.select("row_key").distinct().count() == cell_jobs.classify_row_keys(spark, sf001).count() - summary[False]
+
+
+def test_parse_throughput_covers_every_line(spark, sf0001):
+    from opslake.plans import access_logs, jobs
+    row = jobs.lb_parse_throughput(spark, sf0001).first()
+    assert row.lines == lb_lines(spark, sf0001).count() and row.seconds > 0
+    assert row.requests == access_logs.lb_parse_lines(spark, sf0001).count() < row.lines

@@ -62,3 +62,10 @@ def test_spread_only_small_inputs(spark, sf001):
     lines = read_table(spark, sf001, "lb_log_lines")
     assert spread_small_input(lines).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert spread_small_input(lines, few=1).rdd.getNumPartitions() == lines.rdd.getNumPartitions()
+
+
+def test_call_latency_reads_the_calls_once(spark, sf001):
+    text = plan_text(http_requests.http_target_latency(spark, sf001))
+    assert text.count("FileScan") == 1 and "Join" not in text
+    # The start of a call and its end are needed, the other instants are not read.
+    assert "tls_start" not in text and "first_byte" not in text

@@ -21,8 +21,8 @@ FOLDS, HELD_OUT = 4, 2
 # Labelled documents the field is fitted on, at most.
 SAMPLE_ROWS = 3_000
 CONTENT_SHARE = 0.5
-# Lines of a labelled document that the field is fitted on; all lines are judged.
-SAMPLE_LINES = 200
+# Labelled texts are fitted in stretches of at most so many lines, so a long one does not stretch the arrays of all.
+STRETCH_LINES = 200
 LEAST_WORDS, MOST_REPEATED_PERCENT, REPEAT_WINDOW = 10, 20, 5
 STEPS, RATE, PENALTY = 80, 0.3, 1e-3
 
@@ -47,13 +47,15 @@ class LineField:
         self.looks[0, 1] = 0.1  # with nothing learned, lines are content
         if not texts:
             return
-        longest, count = max(len(x) for x, _ in texts), len(texts)
-        x, inside = np.zeros((count, longest, 10)), np.zeros((count, longest), bool)
-        for i, (looks, _) in enumerate(texts):
+        stretches = [(looks[k:k + STRETCH_LINES], y, len(looks)) for looks, y in texts for k in range(0, len(looks), STRETCH_LINES)]
+        longest, count = max(len(x) for x, _, _ in stretches), len(texts)
+        x, inside = np.zeros((len(stretches), longest, 10)), np.zeros((len(stretches), longest), bool)
+        for i, (looks, _, _) in enumerate(stretches):
             x[i, :len(looks)], inside[i, :len(looks)] = looks, True
-        label = np.array([y for _, y in texts])
-        weight = 1 / inside.sum(1)[inside.nonzero()[0]]  # every text counts the same, however many lines it has
+        label, lines = (np.array(c) for c in list(zip(*stretches))[1:])
+        weight = 1 / lines[inside.nonzero()[0]]  # every text counts the same, however many lines it has
         truth = np.eye(2)[label]
+        found = []
         for _ in range(STEPS):
             scores = x @ self.looks
             ahead, behind = scores.copy(), np.zeros_like(scores)
@@ -68,9 +70,12 @@ class LineField:
             miss = (truth[:, None] - chance)[inside] * weight[:, None]
             pairs = np.exp(ahead[:, :-1, :, None] + self.change + (scores + behind)[:, 1:, None] - whole[..., None])
             both = np.eye(4)[label * 3].reshape(-1, 1, 2, 2) - pairs
-            share = inside[:, 1:, None, None] / inside.sum(1)[:, None, None, None]
+            share = inside[:, 1:, None, None] / lines[:, None, None, None]
             self.looks += RATE * (10 * x[inside].T @ miss / count - PENALTY * self.looks)
             self.change += RATE * ((both * share).sum((0, 1)) / count - PENALTY * self.change)
+            found.append((self.looks.copy(), self.change.copy()))
+        # The last weights may swing around the best ones, so the second half's mean counts.
+        self.looks, self.change = (np.mean(c, axis=0) for c in zip(*found[STEPS // 2:]))
 
     def labels(self, looks: np.ndarray) -> list[int]:
         """The likeliest labels of a text's lines (Viterbi)."""
@@ -134,7 +139,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     line counts as content, so only the counts reject.
     """
     sample = labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT, SAMPLE_ROWS)
-    lines = [(text_lines(text)[0][:SAMPLE_LINES], int(label > 0)) for text, label in sample]
+    lines = [(text_lines(text)[0], int(label > 0)) for text, label in sample]
     field = LineField([(looks, label) for looks, label in lines if len(looks)])
 
     def prepare():

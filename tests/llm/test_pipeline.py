@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole, on small made-up tables."""
 
 import hashlib
+import zlib
 
 import pytest
 
@@ -55,3 +56,15 @@ def test_stages_accept_an_empty_table(spark, folder):
 def test_whole_pipeline_packs_what_is_left(spark, folder):
     packed = {r.doc_id for r in pipeline.run(spark, folder).collect()}
     assert packed == {i for i in range(200) if i % 4} | {1000, 1001, 1002, 1006, None}
+
+
+def test_documents_with_rare_insults_are_dropped(spark, tmp_path):
+    # Made-up words stand for insults; each is used by 5 of 20,000 labelled texts.
+    insults = ["gromble", "snarfud", "wexitor", "plunkab", "drovish", "quaffen", "zibbert", "mofflar"]
+    learned = [i for i in range(0, 20_000, 300) if zlib.crc32(str(i).encode()) % 4 != 2][:40]
+    used = {i: insults[k % 8] for k, i in enumerate(learned)}
+    rows = [(i, f"the quiet mill {used.get(i, 'river')} and the stone", int(i in used)) for i in range(20_000)]
+    spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    kept = {r.doc_id for r in pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(range(20_000)) - set(used)

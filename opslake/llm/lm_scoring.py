@@ -3,173 +3,236 @@
 After a word the automaton is in that word's state.  A state has an arc for
 every word seen next at least ``PAIR_COUNT`` times, and a failure arc, with a
 weight, to the state without context, which knows every word by its own
-probability.  A text's score is that of its words taken alone, with the failure
-weight of each, plus what every arc that it passes gains over that.
-
-Words and arcs are tables that grow with the corpus, joined with the texts.
-Every task also holds the most frequent ones, words that make up at least
-``WORD_SHARE`` and pairs that make up at least ``PAIR_SHARE`` of all words, so
-that these skip the join.  All words never seen in training share one "unknown
-word" symbol, so probabilities are over the known words and that one.
+probability.  A text's score is the sum of the weights on its way.
+
+Texts are kept in blocks of bounded size, in which words are numbers.  To learn
+how often a word or a pair of words occurs in the whole corpus, each block sends
+its distinct ones as packed, sorted hashes, cut into ranges; whoever adds up a
+range answers each block in the order of its keys.  So a pair costs a few bytes
+however many texts use it, frequent words need no special way, and no task holds
+the vocabulary.  All words never seen in training share one "unknown word"
+symbol, so probabilities are over the known words and that one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from opslake.llm.frames import ROWS_AT_ONCE, in_fold, staged
 
 FOLDS, HELD_OUT = 10, 0
-WORD_SHARE, PAIR_SHARE = 1e-6, 5e-6
 # A pair of words seen so often in training has an arc.
 PAIR_COUNT = 2
 # What each arc gives up to the failure arc.
 DISCOUNT = 0.75
 PSEUDO_COUNT = 0.1
-# Distinct keys counted in a task before they are passed on.
-COUNTED_AT_ONCE = 500_000
-PAIRS_AT_ONCE = 2_000_000
+# Tokens in a block, and keys in a range, about.
+TOKENS_AT_ONCE = 2_000_000
 END = b"\n"  # the token that ends a text; no word holds a line break
 
+_LONG, _LONGS, _BYTES = pa.int64(), pa.list_(pa.int64()), pa.binary()
+BLOCK = from_arrow_schema(pa.schema({
+    "block": _LONG, "doc_id": _LONGS, "trained": pa.list_(pa.bool_()), "sizes": _LONGS, "hashes": _BYTES, "codes": _BYTES}))
+SENT = from_arrow_schema(pa.schema({"pairs": pa.bool_(), "part": _LONG, "block": _LONG, "keys": _BYTES, "amounts": pa.list_(_BYTES)}))
+ANSWER = from_arrow_schema(pa.schema({"pairs": pa.bool_(), "part": _LONG, "block": _LONG, "sums": pa.list_(_BYTES), "frequencies": _LONGS}))
+WALKED = from_arrow_schema(pa.schema({
+    "block": _LONG, "doc_id": _LONGS, "n_tokens": _LONGS, "n_known": _LONGS, "base_score": pa.list_(pa.float64()), "score": pa.list_(pa.float64()),
+    "failed_texts": _BYTES, "failed_words": _BYTES, "keys": _BYTES, "amounts": pa.list_(_BYTES)}))
+SCORED = from_arrow_schema(pa.schema({"doc_id": _LONG, "n_tokens": _LONG, "n_known": _LONG, "base_score": pa.float64(), "score": pa.float64()}))
+
 
 def tokens(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A to Z lower-cased, and the end."""
     return [*(text or "").encode().lower().split(), END]
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows as tuples, a bounded number at a time."""
+def _rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[list[dict]]:
+    """Rows, a bounded number at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield list(zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)))
+        for at in range(0, batch.num_rows, at_once):
+            yield batch.slice(at, at_once).to_pylist()
 
 
-def _counted(counts: Counter, key: pa.DataType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), key), pa.array(counts.values(), pa.int64())], names=["key", "n"])
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers: their count, then the first bytes of all, the second bytes of all, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word and its count in training texts, for every word of the corpus (0: in held-out texts only)."""
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:4], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], n * size, "zstd", asbytes=True), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(n)
 
-    def count(batches):
-        seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
-        for rows in _texts(batches):
-            for held_out, text in rows:
-                seen[held_out].update(tokens(text))
-            if len(seen[False]) + len(seen[True]) > COUNTED_AT_ONCE:
-                yield from flush(seen)
-        yield from flush(seen)
 
-    def flush(seen):
-        yield _counted(seen[False], pa.binary())
-        yield _counted(Counter(dict.fromkeys(seen[True].keys() - seen[False].keys(), 0)), pa.binary())
-        seen[True].clear()
-        seen[False].clear()
+def index_texts(docs: DataFrame) -> DataFrame:
+    """Blocks of texts: the hashes of a block's distinct words, and for every token the place of its word among them."""
 
-    rows = docs.select(in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"), "text").mapInArrow(count, "key binary, n bigint")
-    return rows.groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n"))
+    def index(batches):
+        block, words, held, size = TaskContext.get().partitionId() << 33, {}, [], 0
+        for rows in _rows(batches, ROWS_AT_ONCE):
+            found = [tokens(r["text"]) for r in rows]
+            codes = np.array([words.setdefault(w, len(words)) for each in found for w in each], np.int32)
+            held.append(([r["doc_id"] for r in rows], [r["trained"] for r in rows], [len(each) for each in found], codes))
+            size += len(codes)
+            if size >= TOKENS_AT_ONCE:
+                yield made(block, words, held)
+                block, words, held, size = block + 1, {}, [], 0
+        if held:
+            yield made(block, words, held)
 
+    def made(block, words, held):
+        *lists, codes = zip(*held)
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+        values = [block, *([v for part in parts for v in part] for parts in lists), pack(hashes), pack(np.concatenate(codes))]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-class _WordHashes(dict):
-    """The same hashes as Spark's ``xxhash64``."""
+    schema = to_arrow_schema(BLOCK)
+    return docs.select(F.col("doc_id").cast("bigint"), (~in_fold("doc_id", FOLDS, HELD_OUT)).alias("trained"), "text").mapInArrow(index, BLOCK)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= COUNTED_AT_ONCE:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word, 42)
-        return value
 
+class Block:
+    """The tokens of a block, with sorted keys for its words and for its pairs of neighbouring words."""
 
-def _neighbours(found: list[list[bytes]], hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word and the next one in its text, and the places of the first words."""
-    codes = np.array([hashes[w] for words in found for w in words], np.uint64).view(np.int64)
-    inner = np.ones(len(codes), bool)
-    inner[np.cumsum([len(words) for words in found]) - 1] = False
-    places = np.flatnonzero(inner)
-    return codes[places], codes[places + 1], places
+    def __init__(self, row: dict):
+        self.sizes, self.codes, self.hashes = np.array(row["sizes"]), unpack(row["codes"], np.int32), unpack(row["hashes"], np.uint64)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.trained = np.array(row["trained"])[self.text]
+        followed = np.ones(len(self.codes), bool)
+        followed[np.cumsum(self.sizes) - 1] = False
+        self.places = np.flatnonzero(followed)
+        self.first, self.second = self.codes[self.places], self.codes[self.places + 1]
+        self.order = np.argsort(self.hashes)
+        self.pairs, self.pair = np.unique(self.hashes[self.first] << np.uint64(1) ^ self.hashes[self.second], return_inverse=True)
 
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often the training texts have each word and each pair, in the order of the keys."""
+        return (np.bincount(self.codes, self.trained, len(self.hashes))[self.order],
+                np.bincount(self.pair, self.trained[self.places], len(self.pairs)))
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """Hashes of two neighbouring words (first, second) and their count n in training texts."""
 
-    def count(batches):
-        hashes, held, size = _WordHashes(), [], 0
-        for rows in _texts(batches):
-            first, second, _ = _neighbours([tokens(text) for (text,) in rows], hashes)
-            held.append((first, second))
-            size += len(first)
-            if size > PAIRS_AT_ONCE:
-                yield flush(held)
-                held, size = [], 0
-        if held:
-            yield flush(held)
+def _sent(block: int, pairs: bool, keys: np.ndarray, amounts: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """A row for each range of the sorted keys, which are sent as differences."""
+    edges = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
+    rows = [{"pairs": pairs, "part": part, "block": block, "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "amounts": [pack(v[a:b]) for v in amounts]}
+            for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])) if a < b]
+    return pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(SENT))
+
+
+def send_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    def send(batches):
+        for (row,) in _rows(batches, 1):
+            block = Block(row)
+            words, pairs = block.counts()
+            yield _sent(row["block"], False, block.hashes[block.order], [words], parts)
+            yield _sent(row["block"], True, block.pairs, [pairs], parts)
+
+    return blocks.mapInArrow(send, SENT)
+
+
+def add_up(sent: DataFrame) -> DataFrame:
+    """For each row, the sums of its keys' amounts over all blocks.
+
+    One row of each range also says how many distinct keys have a first sum of
+    0, 1, 2, 3, 4, and more.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        keys = [np.cumsum(unpack(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = [np.bincount(place, np.concatenate([unpack(v, np.float64) for v in amounts])) for amounts in zip(*(r["amounts"] for r in rows))]
+        frequencies = np.bincount(np.minimum(sums[0], 5).astype(int), minlength=6)
+        answers = zip(*(np.split(s[place], ends) for s in sums))
+        return pa.Table.from_pylist([{"pairs": r["pairs"], "part": r["part"], "block": r["block"], "sums": [pack(s) for s in answer],
+                                      "frequencies": None if i else frequencies} for i, (r, answer) in enumerate(zip(rows, answers))], schema=to_arrow_schema(ANSWER))
+
+    return sent.groupBy("pairs", "part").applyInArrow(add, ANSWER)
 
-    def flush(held):
-        first, second = map(np.concatenate, zip(*held))
-        _, at, n = np.unique(first << 1 ^ second, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (first[at], second[at], n.astype(np.int64))], names=["first", "second", "n"])
 
-    train = docs.where(~in_fold("doc_id", FOLDS, HELD_OUT)).select("text")
-    return train.mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
+def _answer(answers: list[dict], pairs: bool, column: int = 0) -> np.ndarray:
+    """A block's sums, in the order of its keys."""
+    found = sorted((r for r in answers if r["pairs"] == pairs), key=lambda r: r["part"])
+    return np.concatenate([np.zeros(0), *(unpack(r["sums"][column], np.float64) for r in found)])
 
 
-def discounts(words: DataFrame) -> list[float]:
+def discounts(frequencies: list[int]) -> list[float]:
     """What words counted once, twice, and more often give up for unseen ones (modified Kneser-Ney discounts).
 
     Estimated from how many words occur one to four times in training.
     """
-    few = dict(words.where("n between 1 and 4").groupBy("n").count().collect())
-    once, twice, thrice, four = (few.get(k, 0) + 1 for k in (1, 2, 3, 4))
+    once, twice, thrice, four = (n + 1 for n in frequencies[1:5])
     share = once / (once + 2 * twice)
     found = (1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice)
     return [min(max(d, 0.05), most) for d, most in zip(found, (0.95, 1.5, 2.0))]
 
 
-def weigh(words: DataFrame, pairs: DataFrame, total: int, distinct: int) -> tuple[DataFrame, DataFrame]:
-    """The automaton's weights, all log10.
+def walk(blocks: DataFrame, counted: DataFrame, total: int, frequencies: list[int]) -> DataFrame:
+    """Score texts up to the weights of the failure arcs that they take, which are listed.
 
-    States: word, n, plain (its probability with a small constant added to its
-    count, as a plain yardstick), and weight (its own probability and its failure
-    arc).  Arcs: key of the pair, n, and gain over the way without context.
+    A failure arc's weight depends on all arcs of its state.  Each training
+    token that passes an arc brings its share of that arc's probability, and of
+    the next word's own one, so that the sums over all blocks are right.
     """
-    given, n = discounts(words), F.col("n")
+    given, distinct = discounts(frequencies), sum(frequencies[1:])
     # The words' discounts add up to the probability of the unknown word.
-    once, twice, more = (words.where(c).count() for c in ("n = 1", "n = 2", "n > 2"))
-    unknown = max(PSEUDO_COUNT, given[0] * once + given[1] * twice + given[2] * more)
-    left = F.when(n == 0, unknown).when(n == 1, 1 - given[0]).when(n == 2, 2 - given[1]).otherwise(n - given[2])
-    single = words.select("word", "n", F.xxhash64("word").alias("hash"), (left / max(1, total)).alias("single"))
-    arcs = pairs.where(n >= PAIR_COUNT).join(single.select(F.col("hash").alias("first"), F.col("n").alias("seen")), "first").join(
-        single.select(F.col("hash").alias("second"), "single"), "second").select(
-        "first", "second", "n", "single", ((n - DISCOUNT) / F.col("seen")).alias("p"))
-    arcs = staged(arcs, "word-pairs")
-    rest = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-6))
-    failures = staged(arcs.groupBy("first").agg(F.log10(rest("p") / rest("single")).alias("failure")), "failure-arcs")
-    states = single.join(failures.withColumnRenamed("first", "hash"), "hash", "left").select(
-        "word", "n", F.log10((n + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1))).alias("plain"),
-        (F.log10("single") + F.coalesce("failure", F.lit(0.0))).alias("weight"))
-    gains = arcs.join(failures, "first").select(
-        F.shiftleft("first", 1).bitwiseXOR(F.col("second")).alias("key"), "n", (F.log10("p") - F.log10("single") - F.col("failure")).alias("gain"))
-    return staged(states, "states"), staged(gains, "arcs")
-
-
-def _pair_symbol(key: Column) -> Column:
-    """A pair's key as a symbol that no word equals, as it starts with spaces."""
-    return F.concat(F.lit(bytearray(b"  ")), F.unhex(F.lpad(F.hex(key), 16, "0")))
-
-
-def _pair_symbols(keys: np.ndarray) -> pa.Array:
-    data = np.full((len(keys), 10), ord(" "), np.uint8)
-    data[:, 2:] = keys.astype(">i8").view(np.uint8).reshape(-1, 8)
-    offsets = np.arange(0, data.size + 1, 10, dtype=np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    unknown = max(PSEUDO_COUNT, given[0] * frequencies[1] + given[1] * frequencies[2] + given[2] * sum(frequencies[3:]))
+    left_out = np.array([-unknown, *given])
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,), answers = table.to_pylist(), answers.to_pylist()
+        block = Block(row)
+        n, add = np.zeros(len(block.hashes)), lambda where, values: np.bincount(where, values, len(block.sizes))
+        n[block.order] = _answer(answers, False)
+        seen = _answer(answers, True)[block.pair]
+        single = (n - left_out[np.minimum(n, 3).astype(int)]) / max(1, total)
+        plain = np.log10((n + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1)))
+        text, arc = block.text[block.places], seen >= PAIR_COUNT
+        first, second, times = block.first[arc], block.second[arc], seen[arc]
+        p = (times - DISCOUNT) / n[first]
+        scores = add(block.text, np.log10(single)[block.codes]) + add(text[arc], np.log10(p) - np.log10(single)[second])
+        share = block.trained[block.places][arc] / times
+        amounts = [np.bincount(first, share * v, len(n)) for v in (p, single[second])]
+        # A word seen once has no arcs, and its failure arc no weight.
+        failed = ~arc & (n[block.first] >= PAIR_COUNT)
+        wanted = amounts[0] > 0
+        wanted[block.first[failed]] = True
+        sent = block.order[wanted[block.order]]
+        place = np.zeros(len(n), np.int32)
+        place[sent] = np.arange(len(sent))
+        return pa.Table.from_pylist([{
+            "block": row["block"], "doc_id": row["doc_id"], "n_tokens": block.sizes, "n_known": add(block.text, n[block.codes] > 0).astype(np.int64),
+            "base_score": add(block.text, plain[block.codes]), "score": scores, "failed_texts": pack(text[failed].astype(np.int32)),
+            "failed_words": pack(place[block.first[failed]]), "keys": pack(block.hashes[sent]), "amounts": [pack(v[sent]) for v in amounts]}], schema=to_arrow_schema(WALKED))
+
+    return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, WALKED)
+
+
+def add_failures(walked: DataFrame, parts: int) -> DataFrame:
+    """Complete the scores by the weights of the failure arcs taken; a row per text."""
+
+    def send(batches):
+        for (row,) in _rows(batches, 1):
+            yield _sent(row["block"], False, unpack(row["keys"], np.uint64), [unpack(v, np.float64) for v in row["amounts"]], parts)
+
+    def complete(table: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,), answers = table.to_pylist(), answers.to_pylist()
+        rest, rest_single = (np.maximum(1 - _answer(answers, False, k), 1e-6) for k in (0, 1))
+        failure = np.log10(rest / rest_single)[unpack(row["failed_words"], np.int32)]
+        row["score"] = np.array(row["score"]) + np.bincount(unpack(row["failed_texts"], np.int32), failure, len(row["score"]))
+        return pa.Table.from_arrays([pa.array(row[f.name], f.type) for f in to_arrow_schema(SCORED)], schema=to_arrow_schema(SCORED))
+
+    sums = add_up(walked.select("block", "keys", "amounts").mapInArrow(send, SENT))
+    return walked.drop("keys", "amounts").groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(complete, SCORED)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -179,54 +242,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (single words with a pseudo-count) and score, both
     log10 probabilities of the text.  A null text counts as empty: its end alone.
     """
-    words = staged(count_words(docs), "word-counts")
-    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    states, arcs = weigh(words, count_pairs(docs), total, distinct)
-    often, often_paired = (F.col("n") > 0) & (F.col("n") >= total * WORD_SHARE), F.col("n") >= total * PAIR_SHARE
-    frequent = states.where(often).select("word", "plain", "weight").toArrow()
-    passed = arcs.where(often_paired).select("key", "gain").orderBy("key").toArrow()
-    held = docs.sparkSession.sparkContext.broadcast((
-        {w: i for i, w in enumerate(frequent["word"].to_pylist())},
-        *[np.append(c.to_numpy(), 0.0) for c in (frequent["plain"], frequent["weight"])],
-        np.append(passed["key"].to_numpy(), np.iinfo(np.int64).max), np.append(passed["gain"].to_numpy(), 0.0)))
-
-    def score(batches):
-        ids, plain, weight, keys, gain = held.value
-        hashes, row = _WordHashes(), TaskContext.get().partitionId() << 33
-        for rows in _texts(batches):
-            found = [tokens(text) for _, text in rows]
-            sizes = np.array([len(words) for words in found])
-            text = np.repeat(np.arange(len(found)), sizes)
-            numbers = np.array([ids.get(w, -1) for words in found for w in words])
-            first, second, places = _neighbours(found, hashes)
-            pairs, text_of_pair = first << 1 ^ second, text[places]
-            at = np.searchsorted(keys[:-1], pairs)
-            met = keys[at] == pairs
-            add = lambda where, values: np.bincount(where, values, len(found))
-            own = range(row, row + len(found))
-            yield batch(own, [b" %d" % r for r in own], doc_id=[i for i, _ in rows], n_tokens=sizes, n_known=add(text, numbers >= 0).astype(np.int64),
-                        base_score=add(text, plain[numbers]), score=add(text, weight[numbers]) + add(text_of_pair[met], gain[at[met]]))
-            # The others get their weights by the join below.
-            rare = [(row + i, w) for i, words in enumerate(found) for w in words if w not in ids]
-            yield batch([r for r, _ in rare], [w for _, w in rare])
-            yield batch(row + text_of_pair[~met], _pair_symbols(pairs[~met]))
-            row += len(found)
-
-    def batch(row, symbol, **values):
-        given = {"row": row, "symbol": symbol} | values
-        columns = [pa.array(given[f.name], f.type) if f.name in given else pa.nulls(len(row), f.type) for f in schema]
-        return pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    schema = pa.schema({"row": pa.int64(), "symbol": pa.binary(), "doc_id": pa.int64(), "n_tokens": pa.int64(),
-                        "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        score, "row bigint, symbol binary, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    rare = states.where(~often).select(F.col("word").alias("symbol"), (F.col("n") > 0).cast("bigint").alias("seen"), "plain", "weight").unionAll(
-        arcs.where(~often_paired).select(_pair_symbol(F.col("key")), F.lit(0).cast("bigint"), F.lit(0.0), "gain"))
-    # Pairs without an arc add nothing and go no further.
-    joined = scored.join(rare, "symbol", "left").where("n_tokens is not null or weight is not null")
-    sums = lambda own, other: F.sum(F.coalesce(own, other)).alias(own)
-    return joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), sums("n_known", "seen"), sums("base_score", "plain"), sums("score", "weight")).select(
+    blocks = staged(index_texts(docs), "indexed-texts")
+    sizes = blocks.select(F.explode(F.arrays_zip("trained", "sizes")).alias("t")).select("t.*")
+    size, total = sizes.agg(F.coalesce(F.sum("sizes"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("trained"), F.col("sizes"))), F.lit(0))).first()
+    parts = size // TOKENS_AT_ONCE + 1
+    counted = staged(add_up(send_counts(blocks, parts)), "counted-words")
+    few = dict(counted.where("not pairs").select(F.posexplode("frequencies")).groupBy("pos").agg(F.sum("col")).collect())
+    walked = staged(walk(blocks, counted, total, [few.get(k, 0) for k in range(6)]), "walked-texts")
+    return add_failures(walked, parts).select(
         "doc_id", in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"), "n_tokens", "n_known",
         F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -21,7 +21,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"))
+    """Documents like those labelled toxic go; every label is learned from, as none is needed to measure the scores."""
+    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), fold=None)
     return _without(docs, scored.where("predicted = 1"))
 
 

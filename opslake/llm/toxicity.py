@@ -6,8 +6,8 @@ Viterbi search over these readings under a character language model finds the
 likeliest plain word.  The restored text is then scored by its words.
 
 The character model counts the words of all documents outside the held-out
-fold; the weights of words, and the line that turns them into a score, come from
-all labelled ones.
+fold, if there is one; the weights of words, and the line that turns them into a
+score, come from all labelled ones.
 """
 
 from __future__ import annotations
@@ -256,16 +256,18 @@ def strong_forms(counts: DataFrame) -> dict[bytes, tuple[float, float, float]]:
     return dict(zip(found["form"].to_pylist(), zip(*(found[c].to_pylist() for c in ("all", "but_toxic", "but_clean")))))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, fold: int | None = HELD_OUT) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1: toxic) for every document.
 
-    Null texts are scored as empty ones.  Without labels no text is toxic.
+    Nothing is learned from documents of the held-out ``fold``; with None all are
+    learned from.  Null texts are scored as empty ones.  Without labels no text is toxic.
     """
     context = docs.sparkSession.sparkContext
+    held_out = F.lit(False) if fold is None else in_fold("doc_id", FOLDS, fold)
     # Labels may cover a few files only; a shuffled join spreads the labelled texts over all tasks.
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~in_fold("doc_id", FOLDS, HELD_OUT)).hint("merge")
-    train = docs.select("doc_id", "text").where(~in_fold("doc_id", FOLDS, HELD_OUT))
+        F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out).hint("merge")
+    train = docs.select("doc_id", "text").where(~held_out)
     restorer = context.broadcast(learn_letters(train))
     strong = context.broadcast(strong_forms(count_forms(train.join(known, "doc_id"), restorer)))
 
@@ -279,5 +281,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fitted = found.join(known, "doc_id").groupBy(F.round(own, 1), "label").count().collect() or [(0.0, 0, 1)]
     start, slope = _fit_logistic(*np.array(sorted(fitted), float).T).tolist()
     score = 1 / (1 + F.exp(-start - slope * F.col("evidence")))
-    return found.select("doc_id", in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"), score.alias("score"),
+    return found.select("doc_id", held_out.alias("held_out"), score.alias("score"),
                         (score >= TOXIC_SCORE).cast("int").alias("predicted"))

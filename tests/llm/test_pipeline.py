@@ -68,3 +68,13 @@ def test_documents_with_rare_insults_are_dropped(spark, tmp_path):
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
     kept = {r.doc_id for r in pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
     assert kept == set(range(20_000)) - set(used)
+
+
+def test_every_label_counts_when_toxic_documents_are_dropped(spark, tmp_path):
+    # A made-up word stands for an insult; all labelled texts with it are in the fold that is held out to measure scores.
+    toxic = {i for i in range(2000) if zlib.crc32(str(i).encode()) % 4 == 2 and i % 5 == 0}
+    spark.createDataFrame([(i, int(i in toxic)) for i in range(2000)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(i, f"the quiet mill {'gromble' if i in toxic else 'river'} and the stone") for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (5000, "a gromble at the mill")], "doc_id bigint, text string")
+    kept = {r.doc_id for r in pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(range(2000)) - toxic
